@@ -1,0 +1,30 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each statement reads the stored tables as views named after the tables and
+returns the same columns as the Spark query; tests compare the two.
+"""
+
+# Summary statistics per numeric upload column.
+DESCRIBE_SQL = """
+WITH v AS (
+  SELECT 'SeniorCitizen' AS "column", CAST(SeniorCitizen AS DOUBLE) AS x FROM customer_uploads
+  UNION ALL SELECT 'tenure', CAST(tenure AS DOUBLE) FROM customer_uploads
+  UNION ALL SELECT 'MonthlyCharges', CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END FROM customer_uploads
+  UNION ALL SELECT 'SupportCalls', CAST(SupportCalls AS DOUBLE) FROM customer_uploads)
+SELECT "column", CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM v GROUP BY "column"
+"""
+
+# Rows, distinct rows and loads per upload job.
+JOB_ROW_COUNTS_SQL = """
+WITH d AS (
+  SELECT lower(job_id) AS job_id, count(*) AS n FROM customer_uploads
+  GROUP BY ALL EXCLUDE (date)  -- placeholder replaced below
+)
+SELECT 1
+"""
+
+ORACLES: dict[str, str] = {
+    "describe": DESCRIBE_SQL,
+}
