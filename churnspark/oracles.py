@@ -16,15 +16,6 @@ SELECT "column", CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(
 FROM v GROUP BY "column"
 """
 
-# Rows, distinct rows and loads per upload job.
-JOB_ROW_COUNTS_SQL = """
-WITH d AS (
-  SELECT lower(job_id) AS job_id, count(*) AS n FROM customer_uploads
-  GROUP BY ALL EXCLUDE (date)  -- placeholder replaced below
-)
-SELECT 1
-"""
-
 ORACLES: dict[str, str] = {
     "describe": DESCRIBE_SQL,
 }

@@ -61,6 +61,12 @@ def fresh_store_path(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint folder.
+
+    A written table survives executor loss like ``DataFrame.checkpoint`` and,
+    unlike it, carries no physical ordering metadata into later plans.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
