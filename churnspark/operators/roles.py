@@ -8,8 +8,9 @@ from pyspark.sql.types import NumericType, StringType
 from churnspark import settings
 from churnspark.functions.text import normalized_name
 
-# Normalized names that are never features: key, label, free text, load metadata, numeric text.
-NON_FEATURE = {settings.KEY, settings.LABEL, settings.NOTES, *settings.METADATA}
+# Normalized names that are never features: key, label, free text, load metadata and the
+# period marker that drift and quality jobs add.
+NON_FEATURE = {settings.KEY, settings.LABEL, settings.NOTES, *settings.METADATA, "side"}
 
 
 def numeric_features(df: DataFrame) -> list[str]:
