@@ -125,9 +125,13 @@ def dedupe_rows(df: DataFrame, ignore=("date", "uploaded_at"), date_col: str = "
     """
     ignore_set = {c.lower() for c in ignore}
     keys = [c for c in df.columns if c.lower() not in ignore_set]
-    aggs = [F.min(date_col).alias(date_col)]
+    if date_col not in df.columns:
+        date_col = None
+    aggs = [F.min(date_col).alias(date_col)] if date_col else []
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
+    if not aggs:
+        return df.select(*keys).distinct()
     out = df.groupBy(*keys).agg(*aggs)
     order = [c for c in df.columns if c.lower() not in ignore_set or c == date_col]
     return out.select(*order, *([count_col] if count_col else []))

@@ -111,7 +111,10 @@ def typed_scan(parsed: DataFrame) -> DataFrame:
     decision are one small aggregate each (one value per column).
     """
     lowered = parsed.withColumn("_hdr", F.transform("header", lambda h: F.lower(h)))
-    names = [r[0] for r in lowered.select(F.explode("_hdr").alias("n")).distinct().orderBy("n").collect()]
+    # column names in order of first appearance (a handful of names, one per column)
+    first_seen = (lowered.select("batch_id", F.posexplode("_hdr").alias("pos", "n"))
+                  .groupBy("n").agg(F.min(F.struct("batch_id", "pos")).alias("first")))
+    names = [r[0] for r in first_seen.orderBy("first").select("n").collect()]
     cells = lowered.select("batch_id", "line_no", *[null_tokens(field(n)).alias(n) for n in names])
     checks = cells.agg(*[F.count_if(F.col(n).isNotNull() & ~F.col(n).rlike(_INTEGER)).alias(f"i{k}")
                          for k, n in enumerate(names)],
@@ -161,7 +164,7 @@ def upload_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
         if isinstance(f.dataType, StringType):
             cols.append(raw.alias(f.name))
         else:
-            cols.append(F.try_cast(F.trim(raw), f.dataType.simpleString()).alias(f.name))
+            cols.append(F.trim(raw).try_cast(f.dataType).alias(f.name))
     return hdr.select("batch_id", "line_no", *cols)
 
 
