@@ -147,17 +147,24 @@ def clean_uploads(raw: DataFrame, label: str = "Churn", charges: str = "TotalCha
     """Clean uploaded customer rows into the training table.
 
     Steps: rows equal in every column except the load date count once and keep
-    their earliest date; names are normalized (fails on collisions); every
-    text column except notes is normalized without trimming; blank charges
-    remove the row, other charges become double and junk goes to the
-    quarantine; the label becomes 1 for a trimmed, case-free 'yes', else 0;
-    NaN becomes null.  Upload time is dropped unless listed in ``keep``.
+    their earliest date; then ``clean_rows``.  Returns ``(clean, quarantine)``.
+    """
+    deduped = dedupe_rows(raw, ignore=(settings.LOAD_DATE,), count_col=None)
+    return clean_rows(deduped, label, charges, keep)
+
 
-    Returns ``(clean, quarantine)``.
+def clean_rows(rows: DataFrame, label: str = "Churn", charges: str = "TotalCharges",
+               keep: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """Row-level cleaning (usable on a stream): names, text, charges, label, NaN.
+
+    Names are normalized (fails on collisions); every text column except
+    notes is normalized without trimming; blank charges remove the row, other
+    charges become double and junk goes to the quarantine with a reason; the
+    label becomes 1 for a trimmed, case-free 'yes', else 0; NaN becomes null.
+    Upload time is dropped unless listed in ``keep``.
     """
     keep_norm = {normalized_name(k) for k in keep}
-    deduped = dedupe_rows(raw, ignore=(settings.LOAD_DATE,), count_col=None)
-    named = normalize_names(deduped)
+    named = normalize_names(rows)
     charges_n, label_n = normalized_name(charges), normalized_name(label)
     text = set(string_columns(named))
     doubles = {f.name for f in named.schema.fields if f.dataType.simpleString() in ("double", "float")}
