@@ -215,3 +215,100 @@ def ingest_and_clean(spark: SparkSession, data_dir: str, store_path: str | None
     store = TableStore(spark, store_path or fresh_store_path(spark, "ingest"))
     return job(uploads(spark, data_dir), store)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UPLOAD_COLUMNS = ("customerID", "SeniorCitizen", "Partner", "Dependents", "tenure", "PhoneService",
+                  "InternetService", "Contract", "PaperlessBilling", "PaymentMethod", "MonthlyCharges",
+                  "TotalCharges", "SupportCalls", "Notes", "Churn", "job_id", "uploaded_at", "date")
+_DATA = ", ".join(c for c in UPLOAD_COLUMNS if c not in ("uploaded_at", "date"))
+
+# Summary statistics per numeric upload column (NaN as missing, interpolated quartiles).
+DESCRIBE_SQL = """
+WITH v AS (
+  SELECT 'SeniorCitizen' AS "column", CAST(SeniorCitizen AS DOUBLE) AS x FROM customer_uploads
+  UNION ALL SELECT 'tenure', CAST(tenure AS DOUBLE) FROM customer_uploads
+  UNION ALL SELECT 'MonthlyCharges', CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END
+            FROM customer_uploads
+  UNION ALL SELECT 'SupportCalls', CAST(SupportCalls AS DOUBLE) FROM customer_uploads)
+SELECT "column", CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       max(x) AS max
+FROM v GROUP BY "column"
+"""
+
+# Missing values per upload column (NaN counts as missing for the charges).
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c == "MonthlyCharges" else "")
+    + ") AS BIGINT) AS missing, CAST(count(*) AS BIGINT) AS rows FROM customer_uploads"
+    for c in UPLOAD_COLUMNS)
+
+# Rows, distinct rows (ignoring the load date), loads and first/last load per job.
+JOB_ROW_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_DATA}, uploaded_at FROM customer_uploads),
+dr AS (SELECT lower(job_id) AS job_id, count(*) AS distinct_rows FROM d GROUP BY 1),
+r AS (SELECT lower(job_id) AS job_id, count(*) AS rows, count(DISTINCT date) AS loads,
+             min(date) AS first_date, max(date) AS last_date FROM customer_uploads GROUP BY 1)
+SELECT r.job_id, CAST(r.rows AS BIGINT) AS rows, CAST(dr.distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(r.loads AS BIGINT) AS loads, r.first_date, r.last_date
+FROM r JOIN dr USING (job_id)
+"""
+
+# Distinct upload rows (ignoring load date and upload time), earliest date and number of copies.
+DEDUPE_ROWS_SQL = f"""
+SELECT {_DATA}, min(date) AS date, CAST(count(*) AS BIGINT) AS copies
+FROM customer_uploads GROUP BY {_DATA}
+"""
+
+# Columns kept and unknown names of each request's drop list (names normalized).
+DROP_COLUMNS_SQL = """
+WITH r AS (
+  SELECT request_id,
+         list_transform(coalesce(drop_cols, []::VARCHAR[]), lambda x: lower(replace(x, ' ', '_'))) AS dr,
+         ['customerid', 'seniorcitizen', 'partner', 'dependents', 'tenure', 'phoneservice', 'internetservice',
+          'contract', 'paperlessbilling', 'paymentmethod', 'monthlycharges', 'totalcharges', 'supportcalls',
+          'notes', 'churn', 'job_id', 'uploaded_at', 'date'] AS cols
+  FROM preprocess_requests)
+SELECT request_id,
+       list_filter(cols, lambda c: NOT list_contains(dr, c)) AS kept,
+       list_sort(list_distinct(list_filter(dr, lambda x: NOT list_contains(cols, x)))) AS unknown,
+       len(list_filter(dr, lambda x: NOT list_contains(cols, x))) = 0 AS strict_ok
+FROM r
+"""
+
+# Task type per request from its job's target column.
+INFER_TASK_TYPE_SQL = """
+WITH req AS (
+  SELECT request_id, lower(job_id) AS job, lower(replace(target_column, ' ', '_')) AS target
+  FROM preprocess_requests),
+jobs AS (SELECT lower(job_id) AS job, count(*) AS n FROM customer_uploads GROUP BY 1),
+cells AS (
+  SELECT lower(job_id) AS job, t.name AS target, lower(replace(t.v, ' ', '_')) AS v
+  FROM customer_uploads,
+       UNNEST([{'name': 'customerid', 'v': customerID}, {'name': 'partner', 'v': Partner},
+               {'name': 'dependents', 'v': Dependents}, {'name': 'phoneservice', 'v': PhoneService},
+               {'name': 'internetservice', 'v': InternetService}, {'name': 'contract', 'v': Contract},
+               {'name': 'paperlessbilling', 'v': PaperlessBilling}, {'name': 'paymentmethod', 'v': PaymentMethod},
+               {'name': 'totalcharges', 'v': TotalCharges}, {'name': 'notes', 'v': Notes},
+               {'name': 'churn', 'v': Churn}, {'name': 'job_id', 'v': job_id}]) AS u(t)),
+dist AS (SELECT job, target, count(DISTINCT v) AS k FROM cells GROUP BY 1, 2),
+j AS (
+  SELECT req.request_id, req.target, dist.k,
+         CASE WHEN jobs.n IS NULL THEN 'no_job'
+              WHEN req.target IS NULL OR req.target NOT IN ('customerid', 'seniorcitizen', 'partner', 'dependents',
+                   'tenure', 'phoneservice', 'internetservice', 'contract', 'paperlessbilling', 'paymentmethod',
+                   'monthlycharges', 'totalcharges', 'supportcalls', 'notes', 'churn', 'job_id', 'uploaded_at',
+                   'date') THEN 'no_target'
+              ELSE 'ok' END AS status,
+         req.target IN ('customerid', 'partner', 'dependents', 'phoneservice', 'internetservice', 'contract',
+                        'paperlessbilling', 'paymentmethod', 'totalcharges', 'notes', 'churn', 'job_id') AS is_text
+  FROM req LEFT JOIN jobs USING (job) LEFT JOIN dist ON dist.job = req.job AND dist.target = req.target)
+SELECT request_id, status,
+       CASE WHEN status <> 'ok' THEN NULL WHEN NOT is_text THEN 'regression'
+            WHEN coalesce(k, 0) = 2 THEN 'binary' WHEN coalesce(k, 0) BETWEEN 3 AND 10 THEN 'multiclass'
+            ELSE 'regression' END AS task_type,
+       CASE WHEN status = 'ok' AND is_text THEN CAST(coalesce(k, 0) AS BIGINT) END AS distinct_values
+FROM j
+"""

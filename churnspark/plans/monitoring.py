@@ -223,3 +223,76 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return (logs.groupBy(alias_name("model_name").alias("model_name"), utc_day("scored_at").alias("day"))
             .agg(F.approx_count_distinct(F.lower("customerid"), 0.01).alias("distinct_customers"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Labelled log rows once per log_id, with the alias normalized as reported.
+_LABELLED = """
+u AS (SELECT DISTINCT * FROM prediction_logs),
+l AS (SELECT *, CASE WHEN lower(trim(model_name)) = 'stagging' THEN 'staging' ELSE lower(trim(model_name)) END AS a
+      FROM u WHERE actual IS NOT NULL AND predicted IS NOT NULL),
+n AS (SELECT *, upper(substr(a, 1, 1)) || substr(a, 2) AS alias FROM l)
+"""
+
+# Accuracy and sample count per alias.
+MODEL_ACCURACY_SQL = f"""
+WITH {_LABELLED}
+SELECT alias AS model_name, avg(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy,
+       CAST(count(*) AS BIGINT) AS sample_count
+FROM n GROUP BY 1
+"""
+
+# Confusion counts and the four scores of class 1 per alias.
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_LABELLED},
+c AS (SELECT alias AS model_name, count(*) AS n,
+             count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS tp,
+             count(*) FILTER (WHERE predicted = 1 AND actual <> 1) AS fp,
+             count(*) FILTER (WHERE predicted <> 1 AND actual = 1) AS fn,
+             count(*) FILTER (WHERE predicted <> 1 AND actual <> 1) AS tn
+      FROM n GROUP BY 1)
+SELECT model_name, CAST(n AS BIGINT) AS n, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn,
+       coalesce((tp + tn) / nullif(n, 0), 0.0) AS accuracy_score,
+       coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision_score,
+       coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall_score,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1_score
+FROM c
+"""
+
+# Accuracy per alias and UTC day of scoring, with its threshold and alert.
+DAILY_MODEL_ACCURACY_SQL = f"""
+WITH {_LABELLED},
+th AS (SELECT upper(substr(a, 1, 1)) || substr(a, 2) AS model_name, accuracy AS threshold FROM (
+         SELECT CASE WHEN lower(trim(name)) = 'stagging' THEN 'staging' ELSE lower(trim(name)) END AS a, accuracy
+         FROM model_thresholds)),
+d AS (SELECT alias AS model_name, CAST(timezone('UTC', scored_at) AS DATE) AS day,
+             avg(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy, count(*) AS sample_count
+      FROM n GROUP BY 1, 2)
+SELECT d.model_name, d.day, d.accuracy, CAST(d.sample_count AS BIGINT) AS sample_count, th.threshold,
+       coalesce(d.accuracy < th.threshold, false) AS alert
+FROM d LEFT JOIN th USING (model_name)
+"""
+
+# Production against Staging on the customers both scored, latest labelled row per side.
+EVALUATE_PAIR_SQL = f"""
+WITH {_LABELLED},
+s AS (SELECT customerid, CASE WHEN alias = 'Production' THEN 'current' ELSE 'new' END AS side,
+             predicted, actual,
+             row_number() OVER (PARTITION BY customerid, alias ORDER BY scored_at DESC, log_id DESC) AS k
+      FROM n WHERE alias IN ('Production', 'Staging')),
+last AS (SELECT * FROM s WHERE k = 1),
+both_sides AS (SELECT customerid FROM last GROUP BY 1 HAVING count(DISTINCT side) = 2),
+c AS (SELECT side, count(*) AS n,
+             count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS tp,
+             count(*) FILTER (WHERE predicted = 1 AND actual <> 1) AS fp,
+             count(*) FILTER (WHERE predicted <> 1 AND actual = 1) AS fn,
+             count(*) FILTER (WHERE predicted <> 1 AND actual <> 1) AS tn
+      FROM last JOIN both_sides USING (customerid) GROUP BY 1)
+SELECT side, CAST(n AS BIGINT) AS n, coalesce((tp + tn) / nullif(n, 0), 0.0) AS accuracy_score,
+       coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision_score,
+       coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall_score,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1_score
+FROM c
+"""

@@ -181,3 +181,111 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnspark.operators.evaluation import metric_history as mh
     return mh(read_table(spark, data_dir, "run_metrics"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Shared CTEs: finished active runs, top three per model, registered versions, current stages, aliases.
+_STATE = """
+summary AS (
+  SELECT run_id, model_name, coalesce(f1_score, 0.0) AS f1_score, coalesce(accuracy_score, 0.0) AS accuracy_score,
+         (end_ms - start_ms) / 1000.0 AS duration_s
+  FROM runs WHERE lower(trim(lifecycle_stage)) = 'active' AND end_ms IS NOT NULL),
+top AS (
+  SELECT * FROM (
+    SELECT model_name, CAST(row_number() OVER (PARTITION BY model_name
+             ORDER BY f1_score DESC, duration_s ASC, run_id ASC) AS INTEGER) AS rank, run_id, f1_score, duration_s
+    FROM summary) WHERE rank <= 3),
+regs AS (
+  SELECT model_name, version, run_id FROM (
+    SELECT model_name, version, run_id,
+           row_number() OVER (PARTITION BY model_name, version ORDER BY event_ts DESC, event_id DESC) AS k
+    FROM model_events WHERE action = 'register') WHERE k = 1),
+known AS (SELECT DISTINCT model_name, version FROM model_events WHERE action IN ('register', 'set_stage')),
+staged AS (
+  SELECT model_name, version, s FROM (
+    SELECT model_name, version,
+           CASE WHEN lower(trim(stage)) = 'stagging' THEN 'staging' ELSE lower(trim(stage)) END AS s,
+           row_number() OVER (PARTITION BY model_name, version ORDER BY event_ts DESC, event_id DESC) AS k
+    FROM model_events WHERE action = 'set_stage') WHERE k = 1),
+stages AS (
+  SELECT known.model_name, known.version,
+         coalesce(upper(substr(s, 1, 1)) || substr(s, 2), 'None') AS stage
+  FROM known LEFT JOIN staged USING (model_name, version)),
+aliases AS (
+  SELECT model_name, alias, version FROM (
+    SELECT model_name, lower(trim(alias)) AS alias, version, action,
+           row_number() OVER (PARTITION BY model_name, lower(trim(alias)) ORDER BY event_ts DESC, event_id DESC) AS k
+    FROM model_events WHERE action IN ('set_alias', 'delete_alias')) WHERE k = 1 AND action = 'set_alias'),
+incumbent AS (
+  SELECT a.model_name, r.run_id AS inc_run_id, coalesce(x.f1_score, 0.0) AS inc_f1,
+         (x.end_ms - x.start_ms) / 1000.0 AS inc_duration
+  FROM aliases a LEFT JOIN regs r USING (model_name, version) LEFT JOIN runs x ON x.run_id = r.run_id
+  WHERE a.alias = 'production')
+"""
+
+# Best three runs of each model by F1, shorter duration first on ties.
+TOP_RUNS_SQL = f"WITH {_STATE} SELECT model_name, rank, run_id, f1_score, duration_s FROM top"
+
+# Runs outside the top three that no Staging or Production version needs.
+EXPIRE_RUNS_SQL = f"""
+WITH {_STATE},
+protected AS (SELECT DISTINCT r.run_id FROM stages s JOIN regs r USING (model_name, version)
+              WHERE s.stage IN ('Staging', 'Production'))
+SELECT run_id, model_name FROM summary
+WHERE run_id NOT IN (SELECT run_id FROM top) AND run_id NOT IN (SELECT run_id FROM protected WHERE run_id IS NOT NULL)
+"""
+
+# Next version numbers for top runs without a register event, best first.
+REGISTER_VERSIONS_SQL = f"""
+WITH {_STATE},
+m AS (SELECT model_name, max(version) AS m FROM model_events WHERE action = 'register' GROUP BY 1),
+cand AS (SELECT * FROM top WHERE run_id NOT IN (
+           SELECT run_id FROM model_events WHERE action = 'register' AND run_id IS NOT NULL))
+SELECT c.model_name, c.run_id, c.rank,
+       CAST(coalesce(m.m, 0) + row_number() OVER (PARTITION BY c.model_name ORDER BY c.rank) AS INTEGER) AS version
+FROM cand c LEFT JOIN m USING (model_name)
+"""
+
+# Highest version per current stage of each model, with its registered run.
+LATEST_VERSIONS_SQL = f"""
+WITH {_STATE},
+hi AS (SELECT model_name, stage, max(version) AS version FROM stages GROUP BY 1, 2)
+SELECT hi.model_name, hi.stage, hi.version, regs.run_id FROM hi LEFT JOIN regs USING (model_name, version)
+"""
+
+# Version, registered run and stored-model location behind each alias.
+RESOLVE_ALIAS_SQL = f"""
+WITH {_STATE}
+SELECT a.model_name, a.alias, a.version, r.run_id, x.artifact_uri
+FROM aliases a LEFT JOIN regs r USING (model_name, version) LEFT JOIN runs x ON x.run_id = r.run_id
+"""
+
+# Whether each model's rank-one run beats the run behind its production alias.
+IS_BETTER_SQL = f"""
+WITH {_STATE}
+SELECT t.model_name, t.run_id AS challenger_run_id, i.inc_run_id AS incumbent_run_id,
+       coalesce(i.inc_run_id IS NULL OR t.f1_score > i.inc_f1
+                OR (t.f1_score = i.inc_f1 AND coalesce(t.duration_s < i.inc_duration, false)), false) AS better
+FROM top t LEFT JOIN incumbent i USING (model_name) WHERE t.rank = 1
+"""
+
+# The production alias for the highest registered version of each model lacking one.
+ASSIGN_ALIAS_SQL = f"""
+WITH {_STATE}
+SELECT model_name, CAST(max(version) AS INTEGER) AS version, 'set_alias' AS action, 'Production' AS alias
+FROM model_events WHERE action = 'register'
+  AND model_name NOT IN (SELECT model_name FROM aliases WHERE alias = 'production')
+GROUP BY model_name
+"""
+
+# Finished runs whose F1 and accuracy both beat the previous finished run of the model.
+STRICT_IMPROVEMENT_SQL = """
+WITH r AS (
+  SELECT run_id, model_name, f1_score, accuracy_score,
+         lag(run_id) OVER w AS previous_run_id, lag(f1_score) OVER w AS pf1, lag(accuracy_score) OVER w AS pacc
+  FROM runs WHERE upper(trim(status)) = 'FINISHED' AND lower(trim(lifecycle_stage)) = 'active'
+  WINDOW w AS (PARTITION BY model_name ORDER BY start_ms, run_id))
+SELECT run_id, model_name, previous_run_id, coalesce(f1_score > pf1 AND accuracy_score > pacc, false) AS improved
+FROM r
+"""

@@ -210,3 +210,47 @@ def upload_job(spark: SparkSession, data_dir: str, store_path: str | None = None
     store = TableStore(spark, store_path or fresh_store_path(spark, "upload"))
     schema = uploads(spark, data_dir).schema
     return upload_files(read_table(spark, data_dir, "scoring_batches"), store, schema, _dt.date.today())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Unicode white space at either end of a text (Java's (?U)\s).
+_WS = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Baseline scorecard metrics on the test side of the cleaned rows (seed 11, 30% by key hash).
+EVALUATE_MODEL_SQL = rf"""
+WITH d AS (
+  SELECT customerID, SeniorCitizen, Partner, Dependents, tenure, PhoneService, InternetService, Contract,
+         PaperlessBilling, PaymentMethod, MonthlyCharges, TotalCharges, SupportCalls, Notes, Churn, job_id,
+         uploaded_at, min(date) AS date
+  FROM customer_uploads
+  GROUP BY customerID, SeniorCitizen, Partner, Dependents, tenure, PhoneService, InternetService, Contract,
+           PaperlessBilling, PaymentMethod, MonthlyCharges, TotalCharges, SupportCalls, Notes, Churn, job_id,
+           uploaded_at),
+t AS (
+  SELECT lower(replace(customerID, ' ', '_')) AS customerid, lower(replace(Contract, ' ', '_')) AS contract,
+         tenure, CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS monthlycharges,
+         SupportCalls AS supportcalls,
+         regexp_replace(TotalCharges, '^{_WS}+|{_WS}+$', '', 'g') AS tc,
+         CASE WHEN lower(regexp_replace(Churn, '^{_WS}+|{_WS}+$', '', 'g')) = 'yes' THEN 1 ELSE 0 END AS churn
+  FROM d),
+c AS (
+  SELECT * FROM t
+  WHERE tc IS NULL OR (tc <> '' AND regexp_matches(tc, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'))),
+s AS (
+  SELECT churn,
+         1.0 / (1.0 + exp(-(-1.5 + 1.6 * CASE WHEN contract = 'month-to-month' THEN 1 ELSE 0 END
+                            - 0.03 * coalesce(tenure, 0) + 0.02 * coalesce(monthlycharges, 0)
+                            + 0.25 * coalesce(supportcalls, 0)))) AS p
+  FROM c
+  WHERE CAST('0x' || substr(md5('11:' || customerid), 1, 8) AS BIGINT) < 0.3 * 4294967296),
+m AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE p >= 0.5 AND churn = 1) AS tp, count(*) FILTER (WHERE p >= 0.5 AND churn = 0) AS fp,
+             count(*) FILTER (WHERE p < 0.5 AND churn = 1) AS fn, count(*) FILTER (WHERE p < 0.5 AND churn = 0) AS tn
+      FROM s)
+SELECT CAST(n AS BIGINT) AS n, round_even(coalesce((tp + tn) / nullif(n, 0), 0.0), 4) AS accuracy_score,
+       round_even(coalesce(tp / nullif(tp + fp, 0), 0.0), 4) AS precision_score,
+       round_even(coalesce(tp / nullif(tp + fn, 0), 0.0), 4) AS recall_score,
+       round_even(coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0), 4) AS f1_score
+FROM m
+"""
