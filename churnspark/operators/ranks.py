@@ -28,8 +28,19 @@ def _keys_or_constant(df: DataFrame, keys):
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
+# Keys with at most this many distinct values are ordered by one window per key.
+DIRECT_LIMIT = 1_000_000
+
+
+def max_values_per_key(counts: DataFrame, keys) -> int:
+    """Largest number of rows (distinct values) of any key in a value-count table."""
+    keys = list(keys)
+    per_key = counts.groupBy(*keys).count() if keys else counts.groupBy().count()
+    return per_key.agg(F.max("count")).first()[0] or 0
+
+
 def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: int = 256,
-                   few_keys: bool = False, accuracy: int = 10_000) -> DataFrame:
+                   few_keys: bool = False, accuracy: int = 10_000, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Add inclusive running sums of ``weights`` ordered by ``order_col`` within ``keys``.
 
     ``counts`` holds one row per (keys, order_col) value.  Adds ``cum_<w>``
@@ -40,7 +51,18 @@ def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: in
     tables be broadcast.
     """
     weights = list(weights)
+    counts = reliable_checkpoint(counts)
     counts, keys = _keys_or_constant(counts, keys)
+    if max_values_per_key(counts, keys) <= direct_limit:
+        # every key's value list is bounded: one window per key holds at most direct_limit rows
+        w = Window.partitionBy(*keys).orderBy(order_col)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        out = counts.select(*counts.columns,
+                            *[F.sum(x).over(upto).alias(f"cum_{x}") for x in weights],
+                            *[F.sum(x).over(whole).alias(f"total_{x}") for x in weights],
+                            F.lead(order_col).over(w).alias("next_value"))
+        return out.drop(_ALL) if _ALL in out.columns else out
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
@@ -71,17 +93,26 @@ def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: in
 
 
 def exact_quantiles(values: DataFrame, keys, value_col: str, probs, few_keys: bool = False,
-                    prefix: str = "q") -> DataFrame:
+                    prefix: str = "q", direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Quantiles interpolated linearly at position p*(n-1) of the sorted values, per key.
 
-    Nulls and NaN are ignored.  Returns one row per key with ``n`` and a
-    column ``{prefix}{i}`` per probability (null when the key has no values).
+    Nulls and NaN are ignored.  Repeats are first collapsed into a value-count
+    table (combined map-side).  When every key has a bounded number of
+    distinct values the quantiles come from ``percentile`` weighted by the
+    counts; otherwise from bucketed running totals.  Both are exact.
+    Returns one row per key with ``n`` and a column ``{prefix}{i}`` per
+    probability (null when the key has no values).
     """
     keys = list(keys)
     v = F.col(value_col)
-    counts = (values.where(v.isNotNull() & ~F.isnan(v))
-              .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("n")))
-    ecdf = running_totals(counts, keys, value_col, ["n"], few_keys=few_keys)
+    counts = reliable_checkpoint(values.where(v.isNotNull() & ~F.isnan(v))
+                                 .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("n")))
+    if max_values_per_key(counts, keys) <= direct_limit:
+        aggs = [F.sum("n").alias("n"),
+                F.percentile(value_col, [float(p) for p in probs], F.col("n")).alias("_q")]
+        grouped = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
+        return grouped.select(*keys, "n", *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
+    ecdf = running_totals(counts, keys, value_col, ["n"], few_keys=few_keys, direct_limit=0)
     total = F.col("total_n")
     aggs = [F.max("total_n").alias("n")]
     for i, p in enumerate(probs):

@@ -55,21 +55,21 @@ def auto_deploy(reg: Registry, top_n: int = settings.DEFAULTS.top_n) -> DataFram
     either records all of its decisions or none.  Returns one outcome row per
     model name in ``runs``: no_models, no_change, staging or production.
     """
-    events = reliable_checkpoint(reg.events)
-    runs = reliable_checkpoint(reg.runs)
+    events, runs = reg.events, reg.runs
     summary = R.run_summary(runs, events)
     top = reliable_checkpoint(R.top_runs(summary, top_n))
+    # each step's events are materialized before the next step reads them
     new_versions = R.register_versions(top, events)
     reg_events = reliable_checkpoint(R.as_events(
         new_versions.select("model_name", "version", "run_id", "rank", F.lit("register").alias("action"),
                             F.lit("None").alias("stage")), events, order_cols=("model_name", "rank")))
-    ev1 = reliable_checkpoint(events.unionByName(reg_events))
+    ev1 = events.unionByName(reg_events)
     staged = reliable_checkpoint(R.promote_staging(top, ev1, runs))
     st_events = reliable_checkpoint(R.as_events(staged, ev1))
-    ev2 = reliable_checkpoint(ev1.unionByName(st_events))
+    ev2 = ev1.unionByName(st_events)
     promoted = reliable_checkpoint(R.promote_production(ev2, runs, models=staged))
     pr_events = reliable_checkpoint(R.as_events(promoted, ev2))
-    ev3 = reliable_checkpoint(ev2.unionByName(pr_events))
+    ev3 = ev2.unionByName(pr_events)
     expired = R.expire_runs(summary, top, ev3)
     tomb = R.as_events(expired.select("model_name", F.lit(None).cast("int").alias("version"), "run_id",
                                       F.lit(R.EXPIRE).alias("action")), ev3, order_cols=("model_name", "run_id"))

@@ -160,27 +160,28 @@ def start_drift(stream: DataFrame, store: TableStore, columns, first_window: _dt
 def drift_result(store: TableStore, baseline: DataFrame, columns) -> DataFrame:
     """Per window: column drift against the fixed baseline, rolled up; retrain when the dataset drifts.
 
-    The baseline's value counts are computed once and cached; each weekly
-    window (one per calendar week, a bounded list) is then compared with them
-    in its own distributed aggregate, and only the per-window verdicts --
-    a dozen values each -- are gathered.
+    The baseline's value counts are compared with every weekly window in one
+    distributed pass: the list of window starts (one per calendar week, a
+    bounded list) is attached to each baseline count, and all windows' tests
+    are computed together, keyed by window.
     """
-    spark = baseline.sparkSession
     cur = store.read("drift_counts").groupBy("_w", "column", "is_num", "d", "s").agg(
-        F.sum("n_cur").alias("n_cur")).persist()
+        F.sum("n_cur").alias("n_cur"))
     rows = store.read("drift_rows").groupBy("_w").agg(F.sum("rows").alias("rows"))
+    windows = [r[0] for r in rows.select("_w").orderBy("_w").collect()]
+    spark = baseline.sparkSession
+    if not windows:
+        return spark.createDataFrame([], "window_start timestamp, rows bigint, n_drifted bigint, "
+                                         "drift_detected boolean, drifted_columns array<string>, retrain boolean")
     base_cells = D.cells(baseline.withColumn("side", F.lit(D.REF)), columns, "side")
-    base = D.value_counts(base_cells).select("column", "is_num", "d", "s", "n_ref").persist()
-    n_base = baseline.count()
-    verdicts = []
-    for (window,) in rows.select("_w").orderBy("_w").collect():
-        counts = (base.withColumn("n_cur", F.lit(0).cast("long"))
-                  .unionByName(cur.where(F.col("_w") == F.lit(window)).drop("_w").withColumn("n_ref", F.lit(0).cast("long")))
-                  .groupBy("column", "is_num", "d", "s").agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur")))
-        sizes = spark.createDataFrame([(n_base,)], "rows_ref long")
-        ds = D.dataset_drift(D.choose_test(D.drift_statistics(counts), sizes)).first()
-        verdicts.append((window, int(ds["n_drifted"]), bool(ds["drift_detected"]), list(ds["drifted_columns"])))
-    out = spark.createDataFrame(verdicts, "_w timestamp, n_drifted long, drift_detected boolean, "
-                                          "drifted_columns array<string>")
-    return (out.join(rows, "_w").select(F.col("_w").alias("window_start"), "rows", "n_drifted", "drift_detected",
-                                        "drifted_columns", F.col("drift_detected").alias("retrain")))
+    base = D.value_counts(base_cells).select("column", "is_num", "d", "s", "n_ref")
+    base_w = base.withColumn("_w", F.explode(F.array(*[F.lit(w).cast("timestamp") for w in windows])))
+    counts = (base_w.withColumn("n_cur", F.lit(0).cast("long"))
+              .unionByName(cur.withColumn("n_ref", F.lit(0).cast("long")))
+              .groupBy("_w", "column", "is_num", "d", "s").agg(F.sum("n_ref").alias("n_ref"),
+                                                              F.sum("n_cur").alias("n_cur")))
+    stats = D.drift_statistics(counts, ["_w"])
+    sizes = rows.select("_w", F.lit(baseline.count()).cast("long").alias("rows_ref"))
+    ds = D.dataset_drift(D.choose_test(stats, sizes, ["_w"]), ["_w"])
+    return (ds.join(rows, "_w").select(F.col("_w").alias("window_start"), "rows", "n_drifted", "drift_detected",
+                                       "drifted_columns", F.col("drift_detected").alias("retrain")))
