@@ -29,8 +29,10 @@ def strict_improvement(runs: DataFrame) -> DataFrame:
 
 def metric_history(metrics: DataFrame) -> DataFrame:
     """All values of each (run, metric) as a list sorted by step, time, value; with its last value."""
-    hist = metrics.groupBy("run_id", "key").agg(F.sort_array(F.collect_list(
-        F.struct(F.col("step").cast("long").alias("step"), F.col("value").cast("double").alias("value"),
-                 F.col("timestamp_ms").cast("long").alias("timestamp_ms")))).alias("history"))
+    ordered = metrics.groupBy("run_id", "key").agg(F.sort_array(F.collect_list(
+        F.struct(F.col("step").cast("long").alias("step"), F.col("timestamp_ms").cast("long").alias("timestamp_ms"),
+                 F.col("value").cast("double").alias("value")))).alias("_h"))
+    hist = ordered.select("run_id", "key", F.transform("_h", lambda e: F.struct(
+        e["step"].alias("step"), e["value"].alias("value"), e["timestamp_ms"].alias("timestamp_ms"))).alias("history"))
     return hist.select("run_id", "key", F.size("history").cast("long").alias("points"),
                        F.element_at("history", -1)["value"].alias("last_value"), "history")

@@ -289,3 +289,11 @@ WITH r AS (
 SELECT run_id, model_name, previous_run_id, coalesce(f1_score > pf1 AND accuracy_score > pacc, false) AS improved
 FROM r
 """
+
+# Logged values of each metric of each run, sorted by step, then time, then value.
+METRIC_HISTORY_SQL = """
+SELECT run_id, key, CAST(count(*) AS BIGINT) AS points,
+       arg_max(value, (step, timestamp_ms, value)) AS last_value,
+       list({'step': step, 'value': value, 'timestamp_ms': timestamp_ms} ORDER BY step, timestamp_ms, value) AS history
+FROM run_metrics GROUP BY run_id, key
+"""

@@ -183,6 +183,8 @@ def train_logistic(spark: SparkSession, data_dir: str, c: float = 1.0, store_pat
     store = TableStore(spark, store_path or fresh_store_path(spark, "train_logistic"))
     model.write().overwrite().save(f"{store.root}/models/logistic")
     names = T.feature_names(model, data.spec)
+    if len(names) != lr.numFeatures:
+        raise ValueError(f"{len(names)} feature names for {lr.numFeatures} coefficients")
     rows = [(n, float(w)) for n, w in zip(names, lr.coefficients.toArray())] + [("(intercept)", float(lr.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 

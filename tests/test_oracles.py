@@ -28,6 +28,7 @@ CASES = {
     "is_better": (registry.is_better, registry.IS_BETTER_SQL),
     "assign_alias": (registry.assign_alias, registry.ASSIGN_ALIAS_SQL),
     "strict_improvement": (registry.strict_improvement, registry.STRICT_IMPROVEMENT_SQL),
+    "metric_history": (registry.metric_history, registry.METRIC_HISTORY_SQL),
     "model_accuracy": (monitoring.model_accuracy, monitoring.MODEL_ACCURACY_SQL),
     "classification_metrics": (monitoring.classification_metrics, monitoring.CLASSIFICATION_METRICS_SQL),
     "daily_model_accuracy": (monitoring.daily_model_accuracy, monitoring.DAILY_MODEL_ACCURACY_SQL),
@@ -45,6 +46,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
