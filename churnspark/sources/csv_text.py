@@ -168,11 +168,33 @@ def upload_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     return hdr.select("batch_id", "line_no", *cols)
 
 
+def _absent_marker(df: DataFrame, columns) -> str:
+    """A string that no value of ``columns`` equals, checked with one filtered scan per candidate."""
+    for i in range(64):
+        marker = f"\u0000empty-{i}\u0000"
+        hit = F.lit(False)
+        for c in columns:
+            hit = hit | (F.col(c) == F.lit(marker))
+        if not columns or df.where(hit).limit(1).count() == 0:
+            return marker
+    raise ValueError("no free marker for empty text values")
+
+
 def export_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as headed CSV (RFC 4180 quoting, null as an empty field) and read it back."""
-    opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+    """Write ``df`` as headed CSV (RFC 4180 quoting, null as an empty field) and read it back.
+
+    Spark writes an empty text value as a quoted ``""`` and a null as an empty
+    field; its reader turns both into null unless the quoted form maps to a
+    distinct read-side value. That value is a marker proven absent from the
+    written text columns, so mapping it back to ``""`` restores every row exactly.
+    """
+    opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
     df.write.mode("errorifexists").options(**opts).csv(folder)
-    return (df.sparkSession.read.schema(df.schema).options(**opts).option("multiLine", "true")
-            .csv(folder))
+    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    marker = _absent_marker(df, text_cols)
+    back = (df.sparkSession.read.schema(df.schema).options(**opts).option("emptyValue", marker)
+            .option("multiLine", "true").csv(folder))
+    return back.select(*[F.when(F.col(f.name) == F.lit(marker), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                         if f.name in text_cols else F.col(f.name) for f in df.schema.fields])
 
 
