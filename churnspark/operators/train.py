@@ -54,7 +54,9 @@ def feature_stages(spec: FeatureSpec) -> list:
         vec = [f"{c}__v" for c in spec.categorical]
         stages.append(StringIndexer(inputCols=list(spec.categorical), outputCols=idx,
                                     stringOrderType="alphabetAsc", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
+        # the indexer's last category is its slot for nulls and unseen values;
+        # dropping it leaves one indicator per training value and all zeros otherwise
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error"))
         inputs += vec
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep"))
     return stages
