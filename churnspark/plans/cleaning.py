@@ -20,6 +20,12 @@ from churnspark.session import fresh_store_path
 from churnspark.sources.tables import TableStore, read_table
 from churnspark.sources import tables as T
 
+# Columns the per-row jobs report: the row's key and load columns, then the
+# columns the step changed (all numeric columns, or representative text ones).
+KEYS = ("customerID", "job_id", "date")
+NUMBER_REPORT = (*KEYS, "SeniorCitizen", "tenure", "MonthlyCharges", "SupportCalls")
+TEXT_REPORT = ("customerID", "Contract", "PaymentMethod", "TotalCharges", "Churn", "job_id", "date")
+
 
 # ---------------------------------------------------------------- profiling
 
@@ -53,12 +59,12 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text value except notes: spaces to '_', lower case, untrimmed."""
-    return C.normalize_strings(uploads(spark, data_dir), trim=False)
+    return C.normalize_strings(uploads(spark, data_dir), trim=False).select(*TEXT_REPORT)
 
 
 def normalize_strings_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``normalize_strings`` after stripping surrounding white space."""
-    return C.normalize_strings(uploads(spark, data_dir), trim=True)
+    return C.normalize_strings(uploads(spark, data_dir), trim=True).select(*TEXT_REPORT)
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,77 +76,82 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges text as numbers; blank rows removed, junk quarantined (not returned)."""
     rows, _ = C.coerce_numeric(uploads(spark, data_dir), "TotalCharges")
-    return rows
+    return rows.select(*KEYS, "totalcharges")
 
 
 def binarize_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label as 1 for a normalized 'yes', else 0."""
-    return C.binarize_target(uploads(spark, data_dir), "Churn", "churn")
+    return C.binarize_target(uploads(spark, data_dir), "Churn", "churn").select(*KEYS, "churn")
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct upload rows (ignoring load date and upload time) with copies and earliest date."""
-    return C.dedupe_rows(uploads(spark, data_dir))
+    return C.dedupe_rows(uploads(spark, data_dir)).select("customerID", "job_id", "TotalCharges", "Churn", "date", "copies")
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload rows without any missing value."""
-    return C.drop_missing(uploads(spark, data_dir))
+    return C.drop_missing(uploads(spark, data_dir)).select(
+        "customerID", "tenure", "MonthlyCharges", "TotalCharges", "job_id", "date")
 
 
 # ---------------------------------------------------------------- per-job statistics
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.impute_mean(df, numeric_features(df))
+    return FE.impute_mean(df, numeric_features(df)).select(*NUMBER_REPORT)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.impute_median(df, numeric_features(df))
+    return FE.impute_median(df, numeric_features(df)).select(*NUMBER_REPORT)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
     cols = [c for c in df.columns if c not in ("job_id", "uploaded_at", "date")]
-    return FE.impute_mode(df, cols)
+    return FE.impute_mode(df, cols).select(*KEYS, "tenure", "Contract", "MonthlyCharges", "TotalCharges", "Churn")
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.impute_constant(uploads(spark, data_dir))
+    return FE.impute_constant(uploads(spark, data_dir)).select(
+        *KEYS, "tenure", "Contract", "MonthlyCharges", "TotalCharges", "Notes", "Churn")
 
 
 def scale_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.scale(df, numeric_features(df), "standard")
+    return FE.scale(df, numeric_features(df), "standard").select(*NUMBER_REPORT)
 
 
 def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.scale(df, numeric_features(df), "minmax")
+    return FE.scale(df, numeric_features(df), "minmax").select(*NUMBER_REPORT)
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.scale(df, numeric_features(df), "robust")
+    return FE.scale(df, numeric_features(df), "robust").select(*NUMBER_REPORT)
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.encode_label(df, categorical_features(df))
+    cats = categorical_features(df)
+    return FE.encode_label(df, cats).select(*KEYS, *[c.lower() for c in cats])
 
 
 def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
     df = uploads(spark, data_dir)
-    return FE.encode_target(df, categorical_features(df), "Churn")
+    return FE.encode_target(df, categorical_features(df), "Churn").select(
+        *KEYS, "partner", "contract", "internetservice", "paymentmethod")
 
 
 def encode_binary_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.encode_binary_target(uploads(spark, data_dir), "Churn", "label")
+    return FE.encode_binary_target(uploads(spark, data_dir), "Churn", "label").select(*KEYS, "label")
 
 
 def encode_multiclass_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.encode_multiclass_target(uploads(spark, data_dir), "Contract", "contract")
+    return FE.encode_multiclass_target(uploads(spark, data_dir), "Contract", "contract").select(
+        *KEYS, "contract", "code", "classes")
 
 
 def encode_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +184,15 @@ def job_scan(spark: SparkSession, data_dir: str, job_id: str | None = None) -> D
     """Rows of one upload job, id compared in lower case; an unknown id is an error."""
     from churnspark.operators.tables import job_rows
     job_id = job_id or first_request_job(spark, data_dir)
-    return job_rows(uploads(spark, data_dir), job_id)
+    return job_rows(uploads(spark, data_dir), job_id).select("customerID", "job_id", "uploaded_at", "date")
 
 
 def preview(spark: SparkSession, data_dir: str, job_id: str | None = None, n: int = 5) -> DataFrame:
     """First ``n`` rows of a job in a fixed order (customer id, date, then all columns)."""
     from churnspark.operators.tables import preview as head
     job_id = job_id or first_request_job(spark, data_dir)
-    return head(uploads(spark, data_dir), job_id, n)
+    return head(uploads(spark, data_dir), job_id, n).select(
+        "customerID", "tenure", "Contract", "TotalCharges", "Churn", "job_id", "date")
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +209,7 @@ def append_table(spark: SparkSession, data_dir: str, store_path: str | None = No
         last = df.agg(F.max("date")).first()[0]
         load_date = (last or _dt.date.today()) + _dt.timedelta(days=1)
     store = TableStore(spark, store_path or fresh_store_path(spark, "append_table"))
-    return T.append_table(store, df, "uploads", load_date)
+    return T.append_table(store, df, "uploads", load_date).select(*KEYS)
 
 
 def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -258,7 +270,7 @@ FROM r JOIN dr USING (job_id)
 
 # Distinct upload rows (ignoring load date and upload time), earliest date and number of copies.
 DEDUPE_ROWS_SQL = f"""
-SELECT {_DATA}, min(date) AS date, CAST(count(*) AS BIGINT) AS copies
+SELECT customerID, job_id, TotalCharges, Churn, min(date) AS date, CAST(count(*) AS BIGINT) AS copies
 FROM customer_uploads GROUP BY {_DATA}
 """
 
@@ -312,3 +324,59 @@ SELECT request_id, status,
        CASE WHEN status = 'ok' AND is_text THEN CAST(coalesce(k, 0) AS BIGINT) END AS distinct_values
 FROM j
 """
+
+NUMERIC_UPLOAD_COLUMNS = ("SeniorCitizen", "tenure", "MonthlyCharges", "SupportCalls")
+
+
+def _clean_number(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+def _per_job_numbers(expr) -> str:
+    """Upload rows with each numeric column rewritten by ``expr(value, column)`` over per-job statistics."""
+    stats = ", ".join(
+        f"avg(x_{c}) OVER j AS mean_{c}, stddev_pop(x_{c}) OVER j AS sd_{c}, "
+        f"min(x_{c}) OVER j AS min_{c}, max(x_{c}) OVER j AS max_{c}" for c in NUMERIC_UPLOAD_COLUMNS)
+    values = ", ".join(f"{_clean_number(c)} AS x_{c}" for c in NUMERIC_UPLOAD_COLUMNS)
+    outs = ", ".join(f"{expr(c)} AS {c}" for c in NUMERIC_UPLOAD_COLUMNS)
+    return f"""
+WITH v AS (SELECT customerID, job_id, date, {values} FROM customer_uploads),
+s AS (SELECT *, {stats} FROM v WINDOW j AS (PARTITION BY lower(job_id)))
+SELECT customerID, job_id, date, {outs} FROM s
+"""
+
+
+# Numeric nulls and NaN filled with the mean of the row's job.
+IMPUTE_MEAN_SQL = _per_job_numbers(lambda c: f"coalesce(x_{c}, mean_{c})")
+
+# Per job: (x - mean) / population std; a constant column gives 0.
+SCALE_STANDARD_SQL = _per_job_numbers(
+    lambda c: f"CASE WHEN x_{c} IS NULL THEN NULL WHEN sd_{c} = 0 THEN 0.0 ELSE (x_{c} - mean_{c}) / sd_{c} END")
+
+# Per job: (x - min) / (max - min); a constant column gives 0.
+SCALE_MINMAX_SQL = _per_job_numbers(
+    lambda c: f"CASE WHEN x_{c} IS NULL THEN NULL WHEN max_{c} = min_{c} THEN 0.0 "
+              f"ELSE (x_{c} - min_{c}) / (max_{c} - min_{c}) END")
+
+# The yes/no label as 1/0 after spaces become '_' and lower case; anything else is 0.
+BINARIZE_TARGET_SQL = """
+SELECT customerID, job_id, date,
+       CAST(coalesce(lower(replace(Churn, ' ', '_')) = 'yes', false) AS INTEGER) AS churn
+FROM customer_uploads
+"""
+
+# Rows without any missing value (NaN charges count as missing).
+DROP_MISSING_SQL = f"""
+SELECT customerID, tenure, MonthlyCharges, TotalCharges, job_id, date FROM customer_uploads
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in UPLOAD_COLUMNS)} AND NOT isnan(MonthlyCharges)
+"""
+
+# Text nulls become 'missing', numeric nulls and NaN become 0.
+IMPUTE_CONSTANT_SQL = """
+SELECT coalesce(customerID, 'missing') AS customerID, coalesce(job_id, 'missing') AS job_id, date,
+       coalesce(tenure, 0) AS tenure, coalesce(Contract, 'missing') AS Contract,
+       CASE WHEN MonthlyCharges IS NULL OR isnan(MonthlyCharges) THEN 0.0 ELSE MonthlyCharges END AS MonthlyCharges,
+       coalesce(TotalCharges, 'missing') AS TotalCharges, coalesce(Notes, 'missing') AS Notes,
+       coalesce(Churn, 'missing') AS Churn
+FROM customer_uploads
+"""

@@ -128,7 +128,8 @@ def _logs(spark, data_dir):
 
 def model_logs(spark: SparkSession, data_dir: str, alias: str = "Production") -> DataFrame:
     """Prediction log rows of one alias."""
-    return M.model_logs(_logs(spark, data_dir), alias)
+    return M.model_logs(_logs(spark, data_dir), alias).select(
+        "log_id", "scored_at", "customerid", "model_name", "predicted", "actual")
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,19 +153,28 @@ def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.daily_accuracy(_logs(spark, data_dir), read_table(spark, data_dir, "model_thresholds"))
 
 
+WINDOW_REPORT = ("customerid", "contract", "monthlycharges", "predicted", "actual", "scored_at")
+
+
+def _joined(spark: SparkSession, data_dir: str, alias: str = "Production") -> DataFrame:
+    return M.join_predictions(cleaned_customers(spark, data_dir), _logs(spark, data_dir), alias)
+
+
 def join_predictions(spark: SparkSession, data_dir: str, alias: str = "Production") -> DataFrame:
     """Cleaned feature rows with the customer's latest prediction of an alias."""
-    return M.join_predictions(cleaned_customers(spark, data_dir), _logs(spark, data_dir), alias)
+    return _joined(spark, data_dir, alias).select(
+        "customerid", "contract", "monthlycharges", "churn", "predicted", "actual", "scored_at")
 
 
 def reference_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 1000 joined rows by scoring time: the drift baseline."""
-    return M.window_rows(join_predictions(spark, data_dir), DEFAULTS.monitor.window_rows)
+    return M.window_rows(_joined(spark, data_dir), DEFAULTS.monitor.window_rows).select(*WINDOW_REPORT)
 
 
 def current_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last 1000 joined rows by scoring time."""
-    return M.window_rows(join_predictions(spark, data_dir), DEFAULTS.monitor.window_rows, last=True)
+    return M.window_rows(_joined(spark, data_dir), DEFAULTS.monitor.window_rows, last=True).select(
+        *WINDOW_REPORT)
 
 
 def _alerts(spark, data_dir):
@@ -296,3 +306,9 @@ SELECT side, CAST(n AS BIGINT) AS n, coalesce((tp + tn) / nullif(n, 0), 0.0) AS
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1_score
 FROM c
 """
+
+# Prediction-log rows of the production alias (name trimmed, case ignored), copies included.
+MODEL_LOGS_SQL = """
+SELECT log_id, scored_at, customerid, model_name, predicted, actual FROM prediction_logs
+WHERE lower(trim(model_name)) = 'production'
+"""

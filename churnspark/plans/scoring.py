@@ -50,20 +50,20 @@ class AliasNotFound(LookupError):
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, label and sorted feature list of the cleaned training rows."""
-    return select(cleaned_customers(spark, data_dir))
+    return select(cleaned_customers(spark, data_dir)).select(
+        "customerid", "churn", "feature_names", "tenure", "contract", "monthlycharges", "totalcharges")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's side of the seeded 30% holdout."""
-    return assign_split(cleaned_customers(spark, data_dir)).select(
-        "customerid", "job_id", "date", "churn", "split",
-        *[c for c in cleaned_customers(spark, data_dir).columns if c not in ("customerid", "job_id", "date", "churn")])
+    return assign_split(cleaned_customers(spark, data_dir)).select("customerid", "job_id", "date", "churn", "split")
 
 
 def prepare_scoring_input_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload rows cleaned for scoring, label set aside."""
     rows, _ = prepare_scoring_input(uploads(spark, data_dir))
-    return rows
+    return rows.select("customerid", "job_id", "tenure", "contract", "monthlycharges", "totalcharges",
+                       "supportcalls", "actual")
 
 
 def prediction_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring file's lines mapped onto the fixed scoring schema."""
-    return CSV.payload_rows(CSV.parse_payloads(read_table(spark, data_dir, "scoring_batches")), PAYLOAD_SCHEMA)
+    return CSV.payload_rows(CSV.parse_payloads(read_table(spark, data_dir, "scoring_batches")), PAYLOAD_SCHEMA).select(
+        "batch_id", "line_no", "malformed", "customerid", "seniorcitizen", "tenure", "contract", "monthlycharges",
+        "totalcharges", "churn")
 
 
 def upload_job(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

@@ -34,6 +34,13 @@ CASES = {
     "daily_model_accuracy": (monitoring.daily_model_accuracy, monitoring.DAILY_MODEL_ACCURACY_SQL),
     "evaluate_pair": (monitoring.evaluate_pair, monitoring.EVALUATE_PAIR_SQL),
     "evaluate_model": (scoring.evaluate_model, scoring.EVALUATE_MODEL_SQL),
+    "impute_mean": (cleaning.impute_mean, cleaning.IMPUTE_MEAN_SQL),
+    "scale_standard": (cleaning.scale_standard, cleaning.SCALE_STANDARD_SQL),
+    "scale_minmax": (cleaning.scale_minmax, cleaning.SCALE_MINMAX_SQL),
+    "binarize_target": (cleaning.binarize_target, cleaning.BINARIZE_TARGET_SQL),
+    "drop_missing": (cleaning.drop_missing, cleaning.DROP_MISSING_SQL),
+    "impute_constant": (cleaning.impute_constant, cleaning.IMPUTE_CONSTANT_SQL),
+    "model_logs": (monitoring.model_logs, monitoring.MODEL_LOGS_SQL),
 }
 
 
