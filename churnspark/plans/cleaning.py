@@ -336,7 +336,9 @@ def _per_job_numbers(expr) -> str:
     """Upload rows with each numeric column rewritten by ``expr(value, column)`` over per-job statistics."""
     stats = ", ".join(
         f"avg(x_{c}) OVER j AS mean_{c}, stddev_pop(x_{c}) OVER j AS sd_{c}, "
-        f"min(x_{c}) OVER j AS min_{c}, max(x_{c}) OVER j AS max_{c}" for c in NUMERIC_UPLOAD_COLUMNS)
+        f"min(x_{c}) OVER j AS min_{c}, max(x_{c}) OVER j AS max_{c}, "
+        f"quantile_cont(x_{c}, 0.25) OVER j AS q25_{c}, quantile_cont(x_{c}, 0.5) OVER j AS med_{c}, "
+        f"quantile_cont(x_{c}, 0.75) OVER j AS q75_{c}" for c in NUMERIC_UPLOAD_COLUMNS)
     values = ", ".join(f"{_clean_number(c)} AS x_{c}" for c in NUMERIC_UPLOAD_COLUMNS)
     outs = ", ".join(f"{expr(c)} AS {c}" for c in NUMERIC_UPLOAD_COLUMNS)
     return f"""
@@ -380,3 +382,53 @@ SELECT coalesce(customerID, 'missing') AS customerID, coalesce(job_id, 'missing'
        coalesce(Churn, 'missing') AS Churn
 FROM customer_uploads
 """
+
+# Numeric nulls and NaN filled with the interpolated median of the row's job.
+IMPUTE_MEDIAN_SQL = _per_job_numbers(lambda c: f"coalesce(x_{c}, med_{c})")
+
+# Per job: (x - median) / (q75 - q25), interpolated quartiles; a zero range counts as 1.
+SCALE_ROBUST_SQL = _per_job_numbers(
+    lambda c: f"(x_{c} - med_{c}) / CASE WHEN q75_{c} - q25_{c} = 0 THEN 1.0 ELSE q75_{c} - q25_{c} END")
+
+_TEXT = ("customerID", "Contract", "PaymentMethod", "TotalCharges", "Churn", "job_id")
+
+
+def _normalized_text(trim: bool) -> str:
+    def norm(c):
+        inner = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')" if trim else c
+        return f"lower(replace({inner}, ' ', '_')) AS {c}"
+    return f"SELECT {', '.join(norm(c) for c in _TEXT)}, date FROM customer_uploads"
+
+
+# Text columns with each space as '_' and lower case (untrimmed, then trimmed first).
+NORMALIZE_STRINGS_SQL = _normalized_text(trim=False)
+NORMALIZE_STRINGS_TRIM_SQL = _normalized_text(trim=True)
+
+# Yes/true/1 (trimmed, any case) as 1, anything else 0; rows without a label removed.
+ENCODE_BINARY_TARGET_SQL = """
+SELECT customerID, job_id, date,
+       CAST(lower(regexp_replace(Churn, '^\\s+|\\s+$', '', 'g')) IN ('yes', 'true', '1') AS INTEGER) AS label
+FROM customer_uploads WHERE Churn IS NOT NULL
+"""
+
+LABEL_COLUMNS = ("Partner", "Dependents", "PhoneService", "InternetService", "Contract", "PaperlessBilling",
+                 "PaymentMethod")
+
+
+def _label_codes() -> str:
+    norm = ", ".join(f"lower(replace({c}, ' ', '_')) AS {c.lower()}" for c in LABEL_COLUMNS)
+    vocab = ",\n".join(
+        f"v_{c.lower()} AS (SELECT j, v, CAST(dense_rank() OVER (PARTITION BY j ORDER BY v) - 1 AS INTEGER) AS code, "
+        f"CAST(count(*) OVER (PARTITION BY j) AS INTEGER) AS k FROM "
+        f"(SELECT DISTINCT j, {c.lower()} AS v FROM r WHERE {c.lower()} IS NOT NULL))" for c in LABEL_COLUMNS)
+    sizes = ",\n".join(
+        f"k_{c.lower()} AS (SELECT DISTINCT j, k FROM v_{c.lower()})" for c in LABEL_COLUMNS)
+    cols = ", ".join(
+        f"coalesce((SELECT code FROM v_{c.lower()} v WHERE v.j = r.j AND v.v = r.{c.lower()}), "
+        f"(SELECT k FROM k_{c.lower()} k WHERE k.j = r.j), 0) AS {c.lower()}" for c in LABEL_COLUMNS)
+    return (f"WITH r AS (SELECT customerID, job_id, date, lower(job_id) AS j, {norm} FROM customer_uploads),\n"
+            f"{vocab},\n{sizes}\nSELECT customerID, job_id, date, {cols} FROM r")
+
+
+# Per job, each category's 0-based rank among the sorted distinct values; null gets the count.
+ENCODE_LABEL_SQL = _label_codes()

@@ -41,6 +41,12 @@ CASES = {
     "drop_missing": (cleaning.drop_missing, cleaning.DROP_MISSING_SQL),
     "impute_constant": (cleaning.impute_constant, cleaning.IMPUTE_CONSTANT_SQL),
     "model_logs": (monitoring.model_logs, monitoring.MODEL_LOGS_SQL),
+    "impute_median": (cleaning.impute_median, cleaning.IMPUTE_MEDIAN_SQL),
+    "scale_robust": (cleaning.scale_robust, cleaning.SCALE_ROBUST_SQL),
+    "normalize_strings": (cleaning.normalize_strings, cleaning.NORMALIZE_STRINGS_SQL),
+    "normalize_strings_trim": (cleaning.normalize_strings_trim, cleaning.NORMALIZE_STRINGS_TRIM_SQL),
+    "encode_binary_target": (cleaning.encode_binary_target, cleaning.ENCODE_BINARY_TARGET_SQL),
+    "encode_label": (cleaning.encode_label, cleaning.ENCODE_LABEL_SQL),
 }
 
 
