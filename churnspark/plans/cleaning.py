@@ -432,3 +432,57 @@ def _label_codes() -> str:
 
 # Per job, each category's 0-based rank among the sorted distinct values; null gets the count.
 ENCODE_LABEL_SQL = _label_codes()
+
+_TRIMMED = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _target_means() -> str:
+    cols = ("Partner", "Contract", "InternetService", "PaymentMethod")
+    means = ", ".join(f"avg(y) OVER (PARTITION BY j, lower(replace({c}, ' ', '_'))) AS {c.lower()}" for c in cols)
+    return f"""
+WITH r AS (SELECT *, lower(job_id) AS j,
+                  CAST(coalesce(lower(replace(Churn, ' ', '_')) = 'yes', false) AS DOUBLE) AS y
+           FROM customer_uploads)
+SELECT customerID, job_id, date, {means} FROM r
+"""
+
+
+# Per job and column, each normalized category (null included) as the mean 0/1 label of its rows.
+ENCODE_TARGET_SQL = _target_means()
+
+
+def _modes() -> str:
+    cols = {"customerID": "customerID", "tenure": "tenure", "Contract": "Contract",
+            "MonthlyCharges": "CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END",
+            "TotalCharges": "TotalCharges", "Churn": "Churn"}
+    ctes = ",\n".join(
+        f"m_{c} AS (SELECT j, v FROM (SELECT j, v, row_number() OVER (PARTITION BY j ORDER BY count(*) DESC, v) AS rn "
+        f"FROM (SELECT lower(job_id) AS j, {e} AS v FROM customer_uploads) WHERE v IS NOT NULL GROUP BY j, v) "
+        f"WHERE rn = 1)" for c, e in cols.items())
+    outs = [f"coalesce({e}, (SELECT v FROM m_{c} m WHERE m.j = lower(u.job_id))) AS {c}" for c, e in cols.items()]
+    return f"""
+WITH {ctes}
+SELECT {outs[0]}, job_id, date, {", ".join(outs[1:])} FROM customer_uploads u
+"""
+
+
+# Each null (or NaN) replaced by its job's commonest value, smallest on ties.
+IMPUTE_MODE_SQL = _modes()
+
+# Trimmed, normalized contract type with its 0-based code among the job's sorted values, and the count.
+ENCODE_MULTICLASS_TARGET_SQL = f"""
+WITH r AS (SELECT customerID, job_id, date, lower(job_id) AS j,
+                  lower(replace({_TRIMMED.format(c="Contract")}, ' ', '_')) AS contract
+           FROM customer_uploads WHERE Contract IS NOT NULL)
+SELECT customerID, job_id, date, contract,
+       CAST(dense_rank() OVER (PARTITION BY j ORDER BY contract) - 1 AS INTEGER) AS code,
+       CAST(count(DISTINCT contract) OVER (PARTITION BY j) AS INTEGER) AS classes
+FROM r
+"""
+
+# Charges written as plain decimals become numbers; blank rows and anything else are not returned.
+COERCE_NUMERIC_SQL = f"""
+WITH r AS (SELECT customerID, job_id, date, {_TRIMMED.format(c="TotalCharges")} AS t FROM customer_uploads)
+SELECT customerID, job_id, date, CAST(t AS DOUBLE) AS totalcharges FROM r
+WHERE t IS NULL OR regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+"""

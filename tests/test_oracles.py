@@ -41,6 +41,10 @@ CASES = {
     "drop_missing": (cleaning.drop_missing, cleaning.DROP_MISSING_SQL),
     "impute_constant": (cleaning.impute_constant, cleaning.IMPUTE_CONSTANT_SQL),
     "model_logs": (monitoring.model_logs, monitoring.MODEL_LOGS_SQL),
+    "encode_target": (cleaning.encode_target, cleaning.ENCODE_TARGET_SQL),
+    "impute_mode": (cleaning.impute_mode, cleaning.IMPUTE_MODE_SQL),
+    "encode_multiclass_target": (cleaning.encode_multiclass_target, cleaning.ENCODE_MULTICLASS_TARGET_SQL),
+    "coerce_numeric": (cleaning.coerce_numeric, cleaning.COERCE_NUMERIC_SQL),
     "impute_median": (cleaning.impute_median, cleaning.IMPUTE_MEDIAN_SQL),
     "scale_robust": (cleaning.scale_robust, cleaning.SCALE_ROBUST_SQL),
     "normalize_strings": (cleaning.normalize_strings, cleaning.NORMALIZE_STRINGS_SQL),
