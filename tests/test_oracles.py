@@ -74,21 +74,27 @@ def canon(rows):
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+FOLDERS = ("sf0.01", "odd")
+
+
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_sql(spark, sf001, duck, name):
+def test_query_matches_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
     fn, sql = CASES[name]
-    df = fn(spark, sf001)
+    df = fn(spark, path)
     got = canon(tuple(r) for r in df.collect())
-    cur = duck.execute(sql)
+    cur = _duck(path).execute(sql)
     cols = [d[0] for d in cur.description]
     want = canon(cur.fetchall())
     assert cols == df.columns
