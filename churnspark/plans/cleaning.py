@@ -172,9 +172,9 @@ def infer_task_type(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- table access
 
 def first_request_job(spark: SparkSession, data_dir: str) -> str:
-    """The job id named by the earliest preprocessing request (as typed)."""
+    """The job id named by the earliest preprocessing request (by request time, then id; as typed)."""
     row = (read_table(spark, data_dir, "preprocess_requests")
-           .orderBy("request_id").select("job_id").first())
+           .orderBy(F.col("requested_at").asc_nulls_last(), "request_id").select("job_id").first())
     if row is None:
         raise LookupError("no preprocessing request")
     return row[0]
@@ -486,3 +486,10 @@ WITH r AS (SELECT customerID, job_id, date, {_TRIMMED.format(c="TotalCharges")}
 SELECT customerID, job_id, date, CAST(t AS DOUBLE) AS totalcharges FROM r
 WHERE t IS NULL OR regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
 """
+
+# Every upload row of the earliest request's job, ids compared in lower case.
+JOB_SCAN_SQL = """
+WITH first AS (SELECT job_id FROM preprocess_requests ORDER BY requested_at NULLS LAST, request_id LIMIT 1)
+SELECT customerID, job_id, uploaded_at, date FROM customer_uploads
+WHERE lower(job_id) = (SELECT lower(job_id) FROM first)
+"""

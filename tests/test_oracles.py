@@ -41,6 +41,7 @@ CASES = {
     "drop_missing": (cleaning.drop_missing, cleaning.DROP_MISSING_SQL),
     "impute_constant": (cleaning.impute_constant, cleaning.IMPUTE_CONSTANT_SQL),
     "model_logs": (monitoring.model_logs, monitoring.MODEL_LOGS_SQL),
+    "job_scan": (cleaning.job_scan, cleaning.JOB_SCAN_SQL),
     "encode_target": (cleaning.encode_target, cleaning.ENCODE_TARGET_SQL),
     "impute_mode": (cleaning.impute_mode, cleaning.IMPUTE_MODE_SQL),
     "encode_multiclass_target": (cleaning.encode_multiclass_target, cleaning.ENCODE_MULTICLASS_TARGET_SQL),
