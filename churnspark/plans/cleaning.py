@@ -493,3 +493,13 @@ WITH first AS (SELECT job_id FROM preprocess_requests ORDER BY requested_at NULL
 SELECT customerID, job_id, uploaded_at, date FROM customer_uploads
 WHERE lower(job_id) = (SELECT lower(job_id) FROM first)
 """
+
+# The first five rows of that job by customer id, load date, then every other column, nulls first.
+PREVIEW_SQL = f"""
+WITH first AS (SELECT job_id FROM preprocess_requests ORDER BY requested_at NULLS LAST, request_id LIMIT 1)
+SELECT customerID, tenure, Contract, TotalCharges, Churn, job_id, date FROM customer_uploads
+WHERE lower(job_id) = (SELECT lower(job_id) FROM first)
+ORDER BY customerID NULLS FIRST, date NULLS FIRST,
+         {", ".join(f"{c} NULLS FIRST" for c in UPLOAD_COLUMNS if c not in ("customerID", "date"))}
+LIMIT 5
+"""

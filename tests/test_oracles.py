@@ -42,6 +42,7 @@ CASES = {
     "impute_constant": (cleaning.impute_constant, cleaning.IMPUTE_CONSTANT_SQL),
     "model_logs": (monitoring.model_logs, monitoring.MODEL_LOGS_SQL),
     "job_scan": (cleaning.job_scan, cleaning.JOB_SCAN_SQL),
+    "preview": (cleaning.preview, cleaning.PREVIEW_SQL),
     "encode_target": (cleaning.encode_target, cleaning.ENCODE_TARGET_SQL),
     "impute_mode": (cleaning.impute_mode, cleaning.IMPUTE_MODE_SQL),
     "encode_multiclass_target": (cleaning.encode_multiclass_target, cleaning.ENCODE_MULTICLASS_TARGET_SQL),
