@@ -17,15 +17,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     both = reliable_checkpoint(links.select(F.col("a").alias("node"), F.col("b").alias("near"))
                                .union(links.select("b", "a")).where("node <> near").distinct())
-    names = both.groupBy("node").agg(F.least("node", F.min("near")).alias("component"))
+    names = reliable_checkpoint(both.groupBy("node").agg(F.least(F.col("node"), F.min("near")).alias("component")))
     while True:
-        names = reliable_checkpoint(names)
         of = names.select(F.col("node").alias("key"), F.col("component").alias("name"))
         near = both.join(of, F.col("near") == F.col("key")).groupBy("node").agg(F.min("name").alias("least"))
         closer = names.join(near, "node").withColumn("next", F.least("component", "least"))
-        jumped = closer.join(of, F.col("next") == F.col("key"), "left").select(
-            "node", F.least("next", "name").alias("next"), "component")
-        jumped = reliable_checkpoint(jumped)
-        names = jumped.select("node", F.col("next").alias("component"))
-        if jumped.where("next <> component").isEmpty():
+        moved = reliable_checkpoint(closer.join(of, F.col("next") == F.col("key"), "left").select(
+            "node", F.least("next", "name").alias("next"), "component"))
+        names = moved.select("node", F.col("next").alias("component"))
+        if moved.where("next <> component").isEmpty():
             return names

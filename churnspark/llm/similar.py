@@ -6,11 +6,14 @@ so regions are opened only around documents that may be close at all:
 
 * A set is cut into blocks by hash.  Two sets within the limit differ in fewer shingles than there
   are blocks, so they agree on a whole block; documents that share a block form a region.
-* A region's pivots are compared with all its members.  Those within the limit are linked.
+* A region's pivot is compared with all its members; those within the limit are linked.  The first
+  pivot is the member with the most shared blocks, as the source of edited copies has.
 * If the region then still lies in several components, it is joined again without those pivots.
   The members closest to the last first pivot are the next ones, and a member is compared with one
   only if their distances to that pivot differ by no more than the limit (the window that the
   triangle inequality leaves).
+* Two more bounds keep pairs from being compared: the sizes of the sets, which are their distances to
+  the empty set, and the parities of the sets over fixed subsets of all shingles.
 
 So no region lists its pairs, and links between all different texts count.  Equal sets are one
 node throughout.
@@ -31,7 +34,7 @@ from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
 
 GROWTH = 1.4  # between the size classes; at least 1 / similarity
-FIRST_PIVOTS = 4  # of a region; twice as many in every further round
+FIRST_PIVOTS, MORE_PIVOTS = 1, 32  # of a region, and times as many in every further round
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -82,6 +85,15 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else own[:0]
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """For each of 256 subsets of all shingles, whether the set holds an odd number of its members.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in at least as many
+    shingles as their parities do in bits.
+    """
+    return np.packbits(np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.uint64)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     """An Arrow list column of 64-bit hashes."""
     sizes = np.cumsum([0, *map(len, values)]).astype(np.int32)
@@ -90,20 +102,21 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the set; null if empty) and blocks of every document."""
+    """doc_id, n_shingles, node (hash of the set; null if empty), parity and blocks of every document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, node, blocks = [], [], []
+            count, node, parity, blocks = [], [], [], []
             for _, own in shingle_sets(batch.column("text"), size):
                 count.append(len(own))
                 node.append(int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None)
+                parity.append(parities(own))
                 blocks.append(block_keys(own, percent))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()), _lists(blocks)],
-                ["doc_id", "n_shingles", "node", "blocks"])
+                [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()), _lists(parity),
+                 _lists(blocks)], ["doc_id", "n_shingles", "node", "parity", "blocks"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, blocks array<long>")
+        read, "doc_id long, n_shingles long, node long, parity array<long>, blocks array<long>")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,25 +150,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rows = all_nodes.select(F.explode("blocks").alias("region"), "node")
     crowded = (rows.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"))
                .where("a <> b").select("region"))
-    members = reliable_checkpoint(rows.join(crowded, "region").distinct().withColumn("far", F.lit(None).cast("double")))
+    members = rows.join(crowded, "region").distinct()
+    shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
+        all_nodes.select("node", "n_shingles", "parity").dropDuplicates(["node"]), "node")
+    members = reliable_checkpoint(members.join(shared, "node").select(
+        "region", "node", "n_shingles", "parity", "rank", F.lit(None).cast("double").alias("far"), F.col("node").alias("component")))
     one = all_nodes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = reliable_checkpoint(sets_of(docs, one.join(members.select("node").distinct(), "node"), size).dropDuplicates(["node"]))
     links = names = None
     window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS
     while not members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("region").orderBy(F.col("far").asc_nulls_last(), "node"))
+        place = F.row_number().over(Window.partitionBy("region").orderBy("rank", "node"))
         pivots = members.withColumn("place", place).where(F.col("place") <= count).select(
-            "region", "place", F.col("node").alias("pivot"), F.col("far").alias("pivot_far"))
+            "region", "place", F.col("node").alias("pivot"), F.col("far").alias("pivot_far"),
+            F.col("component").alias("pivot_component"), F.col("n_shingles").alias("pivot_size"),
+            F.col("parity").alias("pivot_parity"))
         near = F.coalesce(F.abs(F.col("far") - F.col("pivot_far")) <= window, F.lit(True))
-        pairs = members.join(pivots, "region").where((F.col("node") != F.col("pivot")) & near)
+        bits = F.aggregate(F.zip_with("parity", "pivot_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                           F.lit(0), lambda n, x: n + x)
+        differ = F.greatest(bits.cast("long"), F.abs(F.col("n_shingles") - F.col("pivot_size")))
+        maybe = differ * (100 + percent) <= (F.col("n_shingles") + F.col("pivot_size")) * (100 - percent)
+        pairs = members.join(pivots, "region").where((F.col("component") != F.col("pivot_component")) & near & maybe)
         measured = reliable_checkpoint(distances(pairs.select(
             F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct(), sets))
         new = measured.where(f"100 * shared >= {percent} * total").select(
             F.col("node").alias("a"), F.col("pivot").alias("b"))
         links = new if links is None else links.union(new)
         names = components(links)
-        mixed = (members.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-                 .groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+        members = members.drop("component").join(names, "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        mixed = (members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
                  .where((F.col("a") != F.col("b")) & (F.col("n") > count + 1)).select("region"))
         far = measured.select(F.col("node").alias("a"), F.col("pivot").alias("b"),
                               (1 - F.col("shared") / F.col("total")).alias("far"))
@@ -164,8 +188,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 .join(pivots.where("place = 1").select("region", "pivot"), "region"))
         members = reliable_checkpoint(
             rest.join(far, (F.greatest("node", "pivot") == F.col("a")) & (F.least("node", "pivot") == F.col("b")), "left")
-            .select("region", "node", "far"))
-        count *= 2
+            .select("region", "node", "n_shingles", "parity", F.coalesce("far", F.lit(2.0)).alias("rank"), "far", "component"))
+        count *= MORE_PIVOTS
     found = all_nodes.select("doc_id", "n_shingles", "node")
     if names is None:
         names = found.where("false").select("node", F.col("node").alias("component"))
