@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from churnspark.functions.stats import chi2_p, ks_p, normal_p
 from churnspark.operators.ranks import running_totals
+from churnspark.session import reliable_checkpoint
 from churnspark.settings import DEFAULTS
 
 REF, CUR = "reference", "current"
@@ -68,17 +69,17 @@ def drift_statistics(counts: DataFrame, keys=(), few_keys: bool = True) -> DataF
         F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("_new"),
         F.min(F.struct("d", "s")).alias("_smallest"),
         # population std of the reference values, from weighted moments
-        (F.sum(F.col("n_ref") * F.col("d")) / F.sum("n_ref")).alias("_mean_ref"),
-        (F.sum(F.col("n_ref") * F.col("d") * F.col("d")) / F.sum("n_ref")).alias("_sq_ref"))
+        F.try_divide(F.sum(F.col("n_ref") * F.col("d")), F.sum("n_ref")).alias("_mean_ref"),
+        F.try_divide(F.sum(F.col("n_ref") * F.col("d") * F.col("d")), F.sum("n_ref")).alias("_sq_ref"))
     col = col.withColumn("ref_std", F.sqrt(F.greatest(F.col("_sq_ref") - F.col("_mean_ref") ** 2, F.lit(0.0))))
     per = _join(counts, col.select(*kc, "n_ref", "n_cur", "_smallest").withColumnRenamed("n_ref", "tot_ref")
                 .withColumnRenamed("n_cur", "tot_cur"), kc, few_keys)
-    pr, pc = F.col("n_ref") / F.col("tot_ref"), F.col("n_cur") / F.col("tot_cur")
+    pr, pc = F.try_divide("n_ref", "tot_ref"), F.try_divide("n_cur", "tot_cur")
     m = (pr + pc) / 2
     exp = pr * F.col("tot_cur")
     is_smallest = F.col("d").eqNullSafe(F.col("_smallest.d")) & F.col("s").eqNullSafe(F.col("_smallest.s"))
     cat = per.groupBy(*kc).agg(
-        F.sum(F.when(F.col("n_ref") > 0, (F.col("n_cur") - exp) ** 2 / exp)).alias("chi_statistic"),
+        F.sum(F.when(F.col("n_ref") > 0, F.try_divide((F.col("n_cur") - exp) ** 2, exp))).alias("chi_statistic"),
         F.sum(F.when(pr > 0, pr * F.ln(pr / m)).otherwise(0.0)).alias("_kl_p"),
         F.sum(F.when(pc > 0, pc * F.ln(pc / m)).otherwise(0.0)).alias("_kl_q"),
         F.sum(F.when(is_smallest, F.col("n_ref"))).alias("_x_ref"),
@@ -86,15 +87,15 @@ def drift_statistics(counts: DataFrame, keys=(), few_keys: bool = True) -> DataF
     numeric = counts.where(F.col("is_num"))
     ecdf = running_totals(numeric.select(*kc, "d", "n_ref", "n_cur"), kc, "d", ["n_ref", "n_cur"],
                           few_keys=few_keys)
-    gap = F.abs(F.col("cum_n_ref") / F.col("total_n_ref") - F.col("cum_n_cur") / F.col("total_n_cur"))
+    gap = F.abs(F.try_divide("cum_n_ref", "total_n_ref") - F.try_divide("cum_n_cur", "total_n_cur"))
     order = ecdf.groupBy(*kc).agg(
         F.max(gap).alias("ks_statistic"),
         F.sum(gap * F.coalesce(F.col("next_value") - F.col("d"), F.lit(0.0))).alias("_area"))
     out = _join(_join(col, cat, kc, few_keys), order, kc, few_keys)
     n_ref, n_cur = F.col("n_ref"), F.col("n_cur")
     pooled = (F.col("_x_ref") + F.col("_x_cur")) / (n_ref + n_cur)
-    se = F.sqrt(pooled * (1 - pooled) * (1 / n_ref + 1 / n_cur))
-    z = F.when((n_ref > 0) & (n_cur > 0) & (se > 0), (F.col("_x_ref") / n_ref - F.col("_x_cur") / n_cur) / se)
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n_ref) + F.try_divide(F.lit(1), n_cur)))
+    z = F.when((n_ref > 0) & (n_cur > 0) & (se > 0), F.try_divide(F.try_divide("_x_ref", n_ref) - F.try_divide("_x_cur", n_cur), se))
     both_one = (F.col("distinct_all") == 1) & (n_ref > 0) & (n_cur > 0)
     ks_ok = (n_ref > 0) & (n_cur > 0)
     return out.select(
@@ -141,8 +142,11 @@ def column_drift(df: DataFrame, columns, side_col: str = "side", keys=(), few_ke
     """Test, score and drift flag per (keys, column) between the reference and current sides."""
     keys = list(keys)
     counts = value_counts(cells(df, columns, side_col, keys), keys)
-    stats = drift_statistics(counts, keys, few_keys)
-    return choose_test(stats, side_rows(df, side_col, keys), keys)
+    rows = reliable_checkpoint(side_rows(df, side_col, keys))
+    # a column without any value has no counts, but still a row in the report
+    named = rows.select(*keys, F.explode(F.array(*map(F.lit, columns))).alias("column"))
+    stats = named.join(drift_statistics(counts, keys, few_keys), [*keys, "column"], "left")
+    return choose_test(stats, rows, keys)
 
 
 def dataset_drift(col_drift: DataFrame, keys=(), share: float | None = None) -> DataFrame:
@@ -152,15 +156,20 @@ def dataset_drift(col_drift: DataFrame, keys=(), share: float | None = None) ->
     grouped = col_drift.groupBy(*keys) if keys else col_drift.groupBy()
     out = grouped.agg(F.count(F.lit(1)).alias("n_columns"), F.count_if("drift").alias("n_drifted"),
                       F.array_sort(F.collect_list(F.when(F.col("drift"), F.col("column")))).alias("drifted_columns"))
-    return out.select(*keys, "n_columns", "n_drifted", (F.col("n_drifted") / F.col("n_columns")).alias("share"),
-                      ((F.col("n_drifted") / F.col("n_columns")) >= share).alias("drift_detected"),
+    return out.select(*keys, "n_columns", "n_drifted", F.try_divide("n_drifted", "n_columns").alias("share"),
+                      F.coalesce(F.try_divide("n_drifted", "n_columns") >= share, F.lit(False)).alias("drift_detected"),
                       "drifted_columns")
 
 
 def association(df: DataFrame, numeric, categorical, label: str, side_col: str = "side") -> DataFrame:
     """Per side: Pearson correlation of numeric features with the label; Cramer's V for categories."""
-    num = df.groupBy(side_col).agg(*[F.corr(F.col(c).cast("double"), F.col(label).cast("double")).alias(c)
-                                     for c in numeric])
+    def pearson(name: str):
+        """Null, not an error, when either side has no variance."""
+        y = F.when(F.col(name).isNotNull(), F.col(label)).cast("double")
+        x = F.when(F.col(label).isNotNull(), F.col(name)).cast("double")
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(name)
+
+    num = df.groupBy(side_col).agg(*map(pearson, numeric))
     num_long = num.select(side_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.lit("pearson").alias("method"),
                  F.when(~F.isnan(F.col(c)), F.col(c)).alias("value")) for c in numeric])).alias("kv")

@@ -167,7 +167,7 @@ def encode_label(df: DataFrame, columns) -> DataFrame:
         F.count_if(F.col("column") == c).cast("int").alias(f"k__{c}") for c in columns])
     maps = _vocab_maps(vocab, columns, "code").join(sizes, JOB_KEY)
     joined = df.join(maps, JOB_KEY, "left")
-    exprs = {c: F.coalesce(F.element_at(F.col(f"map__{c}"), F.col(c)), F.col(f"k__{c}")) for c in columns}
+    exprs = {c: F.coalesce(F.element_at(F.col(f"map__{c}"), F.col(c)), F.col(f"k__{c}"), F.lit(0)) for c in columns}
     out = joined.select(*[exprs[c].alias(c.lower()) if c in exprs else F.col(c)
                           for c in df.columns if c != JOB_KEY])
     return out

@@ -174,7 +174,7 @@ def promote_staging(top: DataFrame, events: DataFrame, runs: DataFrame,
     staging_alias = alias_targets(events).where(F.col("alias") == "staging") \
         .select("model_name", F.col("version").alias("_alias_v"))
     done = (target.join(stages, ["model_name", "version"], "left").join(staging_alias, "model_name", "left")
-            .where(~((F.col("stage") == "Staging") & (F.col("_alias_v") == F.col("version")))))
+            .where(~F.coalesce((F.col("stage") == "Staging") & (F.col("_alias_v") == F.col("version")), F.lit(False))))
     stage = done.select("model_name", "version", F.lit(1).alias("seq"), F.lit("set_stage").alias("action"),
                         F.lit("Staging").alias("stage"), F.lit(None).cast("string").alias("alias"))
     alias = done.select("model_name", "version", F.lit(2).alias("seq"), F.lit("set_alias").alias("action"),

@@ -74,8 +74,9 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charges text as numbers; blank rows removed, junk quarantined (not returned)."""
-    rows, _ = C.coerce_numeric(uploads(spark, data_dir), "TotalCharges")
+    """Charges text as numbers; blank rows removed, junk stored in a quarantine table."""
+    rows, junk = C.coerce_numeric(uploads(spark, data_dir), "TotalCharges")
+    TableStore(spark, fresh_store_path(spark, "coerce_numeric")).append(junk, "quarantine")
     return rows.select(*KEYS, "totalcharges")
 
 
@@ -202,14 +203,16 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_table(spark: SparkSession, data_dir: str, store_path: str | None = None,
-                 load_date: _dt.date | None = None) -> DataFrame:
-    """Append the upload rows, stamped with a load date, to a stored upload table."""
+                 load_date: _dt.date | None = None, job_id: str | None = None) -> DataFrame:
+    """Append the rows of one upload job, stamped with a load date, to a stored upload table."""
+    from churnspark.operators.tables import job_rows
     df = uploads(spark, data_dir)
     if load_date is None:
         last = df.agg(F.max("date")).first()[0]
         load_date = (last or _dt.date.today()) + _dt.timedelta(days=1)
     store = TableStore(spark, store_path or fresh_store_path(spark, "append_table"))
-    return T.append_table(store, df, "uploads", load_date).select(*KEYS)
+    rows = job_rows(df, job_id or first_request_job(spark, data_dir))
+    return T.append_table(store, rows, "uploads", load_date).select(*KEYS)
 
 
 def csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

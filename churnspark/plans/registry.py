@@ -105,6 +105,20 @@ def _reg(spark, data_dir):
     return Registry.from_dir(spark, data_dir)
 
 
+def _store(spark: SparkSession, path: str | None, name: str) -> TableStore:
+    """The registry's store; a fresh one unless a path is given."""
+    return TableStore(spark, path or fresh_store_path(spark, name))
+
+
+def _appended(reg: Registry, decisions: DataFrame, order: tuple[str, ...], **constant) -> DataFrame:
+    """Record the decisions as events in the registry's store, and return them."""
+    decisions = reliable_checkpoint(decisions)
+    rows = decisions.withColumns({name: F.lit(value) for name, value in constant.items()})
+    if not decisions.isEmpty():
+        reg.append_events(R.as_events(rows, reg.events, order_cols=order))
+    return decisions
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per finished active run with metrics, tags and duration."""
     return R.run_summary(read_table(spark, data_dir, "runs"))
@@ -115,17 +129,20 @@ def top_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_runs(R.run_summary(read_table(spark, data_dir, "runs")), settings.DEFAULTS.top_n)
 
 
-def expire_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tombstones to append: runs outside each model's top three not needed by a staged version."""
-    r = _reg(spark, data_dir)
-    summary = R.run_summary(r.runs)
-    return R.expire_runs(summary, R.top_runs(summary, settings.DEFAULTS.top_n), r.events)
+def expire_runs(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append tombstones for runs outside each model's top three that no staged version needs."""
+    r = Registry.from_dir(spark, data_dir, _store(spark, store_path, "expire_runs"))
+    summary = R.run_summary(r.runs, r.events)
+    expired = R.expire_runs(summary, R.top_runs(summary, settings.DEFAULTS.top_n), r.events)
+    return _appended(r, expired.withColumn("version", F.lit(None).cast("int")), ("model_name", "run_id"),
+                     action=R.EXPIRE).drop("version")
 
 
-def register_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next versions for unregistered top runs."""
-    r = _reg(spark, data_dir)
-    return R.register_versions(R.top_runs(R.run_summary(r.runs), settings.DEFAULTS.top_n), r.events)
+def register_versions(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Register unregistered top runs under their next versions."""
+    r = Registry.from_dir(spark, data_dir, _store(spark, store_path, "register_versions"))
+    new = R.register_versions(R.top_runs(R.run_summary(r.runs), settings.DEFAULTS.top_n), r.events)
+    return _appended(r, new, ("model_name", "version"), action="register", stage="None")
 
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,23 +162,24 @@ def is_better(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.is_better(R.top_runs(R.run_summary(r.runs), settings.DEFAULTS.top_n), r.events, r.runs)
 
 
-def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage and alias events for models whose best run beats production."""
-    r = _reg(spark, data_dir)
+def promote_staging(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append stage and alias events for models whose best run beats production."""
+    r = Registry.from_dir(spark, data_dir, _store(spark, store_path, "promote_staging"))
     top = R.top_runs(R.run_summary(r.runs), settings.DEFAULTS.top_n)
-    return R.promote_staging(top, r.events, r.runs, R.register_versions(top, r.events))
+    return _appended(r, R.promote_staging(top, r.events, r.runs, R.register_versions(top, r.events)), ("model_name", "seq"))
 
 
-def promote_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and promote events for models whose latest Staging version beats production."""
-    r = _reg(spark, data_dir)
-    return R.promote_production(r.events, r.runs).select(
-        "model_name", "seq", "version", "action", "stage", "alias")
+def promote_production(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append archive and promote events for models whose latest Staging version beats production."""
+    r = Registry.from_dir(spark, data_dir, _store(spark, store_path, "promote_production"))
+    return _appended(r, R.promote_production(r.events, r.runs).select(
+        "model_name", "seq", "version", "action", "stage", "alias"), ("model_name", "seq"))
 
 
-def assign_alias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Production alias events for models without one."""
-    return R.assign_alias(_reg(spark, data_dir).events)
+def assign_alias(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Append production alias events for models without one."""
+    r = Registry.from_dir(spark, data_dir, _store(spark, store_path, "assign_alias"))
+    return _appended(r, R.assign_alias(r.events), ("model_name",))
 
 
 def auto_deploy_job(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

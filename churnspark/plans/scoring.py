@@ -60,8 +60,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_scoring_input_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload rows cleaned for scoring, label set aside."""
-    rows, _ = prepare_scoring_input(uploads(spark, data_dir))
+    """Upload rows cleaned for scoring, label set aside; rows with unreadable values go to a table of rejects."""
+    rows, rejects = prepare_scoring_input(uploads(spark, data_dir))
+    TableStore(spark, fresh_store_path(spark, "prepare_scoring_input")).append(rejects, "rejects")
     return rows.select("customerid", "job_id", "tenure", "contract", "monthlycharges", "totalcharges",
                        "supportcalls", "actual")
 

@@ -15,7 +15,8 @@ from churnspark.streaming import jobs as S
 
 def _stream(spark, data_dir, name, max_files=None):
     schema = read_table(spark, data_dir, name).schema
-    return S.file_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+    # a pattern, as only patterns may name a single file as well as a folder of files
+    return S.file_stream(spark, f"{data_dir.rstrip('/')}/{{{name}}}.parquet", schema, max_files=max_files)
 
 
 def stream_accuracy(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

@@ -48,13 +48,13 @@ class TrainingData:
         self.test = split.where(F.col("split") == "test")
         # boosting stops early on a seeded slice of the training rows
         train = self.train.withColumn(
-            "_valid", split_hash(settings.KEY, DEFAULTS.split.seed + 1) < F.lit(0.2 * 4294967296))
+            "_valid", F.coalesce(split_hash(settings.KEY, DEFAULTS.split.seed + 1) < F.lit(0.2 * 4294967296), F.lit(False)))
         self.features = T.fit_features(train, self.spec)
         self.n_train = self.train.count()
         # iterative fits run one job per iteration: size partitions by rows, not by cores
         parts = max(1, -(-self.n_train // ROWS_PER_PARTITION))
-        self.train_vec = T.vectors(self.features, train.coalesce(parts), extra=("_valid",))
-        self.test_vec = T.vectors(self.features, self.test.coalesce(parts))
+        self.train_vec = T.vectors(self.features, train.repartition(parts), extra=("_valid",))
+        self.test_vec = T.vectors(self.features, self.test.repartition(parts))
         self.train_vec.count()
 
     @classmethod

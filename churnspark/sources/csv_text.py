@@ -41,6 +41,7 @@ def _records(text: str):
     if text.startswith("\ufeff"):
         text = text[1:]
     text = text.replace("\r\n", "\n")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # an unclosed quote makes one long field
     for rec in csv.reader(io.StringIO(text, newline=""), strict=False):
         if rec:
             yield rec
@@ -188,7 +189,8 @@ def export_csv(df: DataFrame, folder: str) -> DataFrame:
     distinct read-side value. That value is a marker proven absent from the
     written text columns, so mapping it back to ``""`` restores every row exactly.
     """
-    opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+    opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df.write.mode("errorifexists").options(**opts).csv(folder)
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     marker = _absent_marker(df, text_cols)
