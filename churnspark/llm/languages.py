@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnspark.llm.words import SPACES, Slice, slices
+from churnspark.llm.words import SPACES, Slice, forget_powers, slices
 from churnspark.sources.tables import read_table
 
 STRETCH = 64
@@ -99,6 +99,7 @@ def fit(texts: list[str], labels: list[str]) -> Chain:
     chain = Chain(names, np.zeros((1 << BITS, len(names)), np.float32), np.zeros((1 << BITS, len(names)), np.float32),
                   np.zeros((len(names), len(names))))
     parts = [(part.first_row, part, *word_features(part)) for part in slices(pa.array(texts, pa.string()), 64 << 20)]
+    forget_powers()  # else the tables of so large a slice would go to the tasks with the functions
     if not names or not parts:
         return chain
     _, part, gram, bounds, word, letters = parts[0]

@@ -38,6 +38,10 @@ def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
     return have[:size]
 
 
+def forget_powers() -> None:
+    _powers.clear()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (the finalizer of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
