@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.components import components
+from churnspark.llm.expressions import row_key
 from churnspark.llm.words import mix, shingles, slices
 from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
@@ -102,7 +103,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the set; null if empty), parity and blocks of every document."""
+    """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty), parity and blocks of every row."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count, node, parity, blocks = [], [], [], []
@@ -112,30 +113,30 @@ def nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 parity.append(parities(own))
                 blocks.append(block_keys(own, percent))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()), _lists(parity),
-                 _lists(blocks)], ["doc_id", "n_shingles", "node", "parity", "blocks"])
+                [batch.column("key"), batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()),
+                 _lists(parity), _lists(blocks)], ["key", "doc_id", "n_shingles", "node", "parity", "blocks"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, parity array<long>, blocks array<long>")
+    return docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "key long, doc_id long, n_shingles long, node long, parity array<long>, blocks array<long>")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (node, pivot) with shared and total, the sizes of intersection and union."""
+    """``pairs`` (node, pivot and more) with shared and total, the sizes of intersection and union."""
     other = sets.select(F.col("node").alias("pivot"), F.col("own").alias("other"))
     return (pairs.join(sets, "node").join(other, "pivot")
             .withColumn("shared", F.size(F.array_intersect("own", "other")))
-            .select("node", "pivot", "shared", (F.size("own") + F.size("other") - F.col("shared")).alias("total")))
+            .withColumn("total", F.size("own") + F.size("other") - F.col("shared")).drop("own", "other"))
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, own) with the shingle set of every wanted (doc_id, node)."""
+    """(node, own) with the shingle set of every wanted (key, node)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = _lists([x for _, x in shingle_sets(batch.column("text"), size)])
             yield pa.RecordBatch.from_arrays([batch.column("node"), own], ["node", "own"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text")
-    return texts.mapInArrow(read, "node long, own array<long>")
+    texts = docs.select(row_key("doc_id", "text").alias("key"), "text").join(wanted, "key").select("node", "text")
+    return texts.mapInArrow(read, "node long, own array<long>").dropDuplicates(["node"])
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -147,17 +148,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     belong to their group without naming it.
     """
     all_nodes = reliable_checkpoint(nodes(docs, size, percent))
-    rows = all_nodes.select(F.explode("blocks").alias("region"), "node")
-    crowded = (rows.groupBy("region").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-               .where("a <> b").select("region"))
-    members = rows.join(crowded, "region").distinct()
+    one = reliable_checkpoint(all_nodes.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("key").alias("key"),
+        *[F.first(c).alias(c) for c in ("n_shingles", "parity", "blocks")]))
+    rows = one.select(F.explode("blocks").alias("region"), "node")
+    crowded = rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
+    members = reliable_checkpoint(rows.join(crowded, "region"))
     shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
-        all_nodes.select("node", "n_shingles", "parity").dropDuplicates(["node"]), "node")
-    members = reliable_checkpoint(members.join(shared, "node").select(
-        "region", "node", "n_shingles", "parity", "rank", F.lit(None).cast("double").alias("far"), F.col("node").alias("component")))
-    one = all_nodes.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = reliable_checkpoint(sets_of(docs, one.join(members.select("node").distinct(), "node"), size).dropDuplicates(["node"]))
-    links = names = None
+        one.select("node", "n_shingles", "parity"), "node")
+    members = reliable_checkpoint(members.join(shared, "node").withColumns(
+        {"far": F.lit(None).cast("double"), "component": F.col("node")}))
+    merges = []  # of every round: the components that became part of another
     window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("region").orderBy("rank", "node"))
@@ -170,15 +171,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                            F.lit(0), lambda n, x: n + x)
         differ = F.greatest(bits.cast("long"), F.abs(F.col("n_shingles") - F.col("pivot_size")))
         maybe = differ * (100 + percent) <= (F.col("n_shingles") + F.col("pivot_size")) * (100 - percent)
-        pairs = members.join(pivots, "region").where((F.col("component") != F.col("pivot_component")) & near & maybe)
-        measured = reliable_checkpoint(distances(pairs.select(
-            F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")).distinct(), sets))
-        new = measured.where(f"100 * shared >= {percent} * total").select(
-            F.col("node").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.union(new)
-        names = components(links)
-        members = members.drop("component").join(names, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
+        pairs = reliable_checkpoint(
+            members.join(pivots, "region").where((F.col("component") != F.col("pivot_component")) & near & maybe)
+            .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"),
+                    F.greatest("component", "pivot_component").alias("a"),
+                    F.least("component", "pivot_component").alias("b")).distinct())
+        compared = pairs.select("node").union(pairs.select("pivot")).distinct()
+        sets = reliable_checkpoint(sets_of(docs, reliable_checkpoint(one.select("key", "node").join(compared, "node")), size))
+        measured = reliable_checkpoint(distances(pairs, sets))
+        links = measured.where(f"100 * shared >= {percent} * total").select("a", "b")
+        if not links.isEmpty():
+            merges.append(components(links))
+            members = _renamed(members, merges[-1])
         mixed = (members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
                  .where((F.col("a") != F.col("b")) & (F.col("n") > count + 1)).select("region"))
         far = measured.select(F.col("node").alias("a"), F.col("pivot").alias("b"),
@@ -190,15 +194,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             rest.join(far, (F.greatest("node", "pivot") == F.col("a")) & (F.least("node", "pivot") == F.col("b")), "left")
             .select("region", "node", "n_shingles", "parity", F.coalesce("far", F.lit(2.0)).alias("rank"), "far", "component"))
         count *= MORE_PIVOTS
-    found = all_nodes.select("doc_id", "n_shingles", "node")
-    if names is None:
-        names = found.where("false").select("node", F.col("node").alias("component"))
-    named = one.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = one.select("node", "doc_id", F.col("node").alias("component"))
+    for merge in merges:
+        named = _renamed(named, merge)
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (found.join(named.join(least, "component").select("node", "component_id"), "node", "left")
+    return (all_nodes.select("doc_id", "n_shingles", "node")
+            .join(named.join(least, "component").select("node", "component_id"), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _renamed(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """``rows`` with the new names of their components."""
+    new = merge.select(F.col("node").alias("component"), F.col("component").alias("name"))
+    return rows.join(new, "component", "left").withColumn("component", F.coalesce("name", "component")).drop("name")
+
+
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of every group the one with the smallest doc_id stays."""
     first = similar_groups(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
