@@ -102,22 +102,44 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))
 
 
-def nodes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty), parity and blocks of every row."""
+def node_of(own: np.ndarray) -> int | None:
+    """A hash of the whole set."""
+    return int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None
+
+
+def nodes(docs: DataFrame, size: int) -> DataFrame:
+    """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty) and parity of every row."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, node, parity, blocks = [], [], [], []
+            count, node, parity = [], [], []
             for _, own in shingle_sets(batch.column("text"), size):
                 count.append(len(own))
-                node.append(int(mix(mix(own).sum(keepdims=True)).view(np.int64)[0]) if len(own) else None)
+                node.append(node_of(own))
                 parity.append(parities(own))
-                blocks.append(block_keys(own, percent))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()),
-                 _lists(parity), _lists(blocks)], ["key", "doc_id", "n_shingles", "node", "parity", "blocks"])
+                 _lists(parity)], ["key", "doc_id", "n_shingles", "node", "parity"])
 
     return docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "key long, doc_id long, n_shingles long, node long, parity array<long>, blocks array<long>")
+        read, "key long, doc_id long, n_shingles long, node long, parity array<long>")
+
+
+def regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(region, node) for the blocks of every set; a task gives those of equal sets once."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            keys, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for _, own in shingle_sets(batch.column("text"), size):
+                node = node_of(own)
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    keys.append(block_keys(own, percent))
+                    names.append(np.full(len(keys[-1]), node))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(names))], ["region", "node"])
+
+    return docs.select("text").mapInArrow(read, "region long, node long")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -147,13 +169,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     expected to be unique; rows that repeat it with one text are one node, and rows without it
     belong to their group without naming it.
     """
-    all_nodes = reliable_checkpoint(nodes(docs, size, percent))
+    all_nodes = reliable_checkpoint(nodes(docs, size))
     one = reliable_checkpoint(all_nodes.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"),
-        *[F.first(c).alias(c) for c in ("n_shingles", "parity", "blocks")]))
-    rows = one.select(F.explode("blocks").alias("region"), "node")
-    crowded = rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
-    members = reliable_checkpoint(rows.join(crowded, "region"))
+        *[F.first(c).alias(c) for c in ("n_shingles", "parity")]))
+    # the blocks are many times as many as the documents: found twice rather than stored
+    members = regions(docs, size, percent)
+    for _ in range(2):  # first without regions of one row, then without those of one set
+        crowded = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
+        members = reliable_checkpoint(members.join(reliable_checkpoint(crowded), "region").distinct())
     shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
         one.select("node", "n_shingles", "parity"), "node")
     members = reliable_checkpoint(members.join(shared, "node").withColumns(
