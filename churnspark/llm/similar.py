@@ -174,13 +174,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"),
         *[F.first(c).alias(c) for c in ("n_shingles", "parity")]))
     # the blocks are many times as many as the documents: found twice rather than stored
-    members = regions(docs, size, percent)
-    for _ in range(2):  # first without regions of one row, then without those of one set
-        crowded = members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
-        members = reliable_checkpoint(members.join(reliable_checkpoint(crowded), "region").distinct())
+    rows = regions(docs, size, percent)
+    crowded = reliable_checkpoint(rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region"))
+    members = reliable_checkpoint(rows.join(crowded, "region").distinct())
+    # close documents share many blocks: of the regions with the same members one is enough
+    different = (members.groupBy("region").agg(F.count("*").alias("n"), F.min("node").alias("least"),
+                                               F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
+                 .groupBy("n", "least", "all").agg(F.min("region").alias("region")).select("region"))
     shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
         one.select("node", "n_shingles", "parity"), "node")
-    members = reliable_checkpoint(members.join(shared, "node").withColumns(
+    members = reliable_checkpoint(members.join(reliable_checkpoint(different), "region").join(shared, "node").withColumns(
         {"far": F.lit(None).cast("double"), "component": F.col("node")}))
     merges = []  # of every round: the components that became part of another
     window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS
