@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -108,6 +110,13 @@ def score(rows: DataFrame, scorer: LinearScorer, threshold: float) -> DataFrame:
     return rows.withColumn("probability", prob).withColumn("predicted", predicted(F.col("probability"), threshold))
 
 
+def score_with_model(rows: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
+    """Add the trained model's probability of churn and the 0/1 prediction."""
+    scored = model.transform(rows).withColumn("_churn", vector_to_array("probability")[1])
+    return scored.select(*rows.columns, F.col("_churn").alias("probability")).withColumn(
+        "predicted", predicted(F.col("probability"), threshold))
+
+
 def prediction_log(scored: DataFrame, alias: str | Column = "Production", threshold: float | None = None,
                    extra=()) -> DataFrame:
     """Project scored rows to the log shape: key, alias, probability, 0/1 prediction, actual."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -12,7 +13,8 @@ from churnspark import settings
 from churnspark.functions.text import strip_space
 from churnspark.operators import registry as R
 from churnspark.operators.metrics import classification_metrics
-from churnspark.operators.scoring import BASELINE_SCORER, LinearScorer, prediction_log, prepare_scoring_input, score
+from churnspark.operators.scoring import (BASELINE_SCORER, LinearScorer, prediction_log, prepare_scoring_input, score,
+                                          score_with_model)
 from churnspark.operators.split import assign_split, select_features as select
 from churnspark.plans.common import cleaned_customers, uploads
 from churnspark.session import fresh_store_path
@@ -48,6 +50,10 @@ class AliasNotFound(LookupError):
     """The alias resolves to no model version."""
 
 
+class ModelNotSaved(LookupError):
+    """The run behind a model version saved no model."""
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, label and sorted feature list of the cleaned training rows."""
     return select(cleaned_customers(spark, data_dir)).select(
@@ -112,16 +118,19 @@ def score_table_job(rows: DataFrame, events: DataFrame, runs: DataFrame, store:
                     threshold: float | None = None) -> DataFrame:
     """Score cleaned rows with the model behind ``alias`` and append them to the prediction log.
 
-    The alias must resolve (else ``AliasNotFound``).  ``scorer`` overrides
-    the stored model.  An empty input writes nothing.  Every row carries the
+    The alias must resolve (else ``AliasNotFound``), and its saved model must be
+    readable.  A ``scorer`` passed in is used instead of that model.  An empty input writes nothing.  Every row carries the
     model version and the job's start time.
     """
     threshold = DEFAULTS.monitor.scoring_threshold if threshold is None else threshold
     version, _, uri = resolve_model(events, runs, model_name, alias)
-    scorer = scorer or load_scorer(rows.sparkSession, uri) or BASELINE_SCORER
+    if scorer is None and not uri:
+        raise ModelNotSaved(f"version {version} of {model_name!r} has no saved model")
+    model = PipelineModel.load(uri) if scorer is None else None
     started = rows.sparkSession.range(1).select(F.current_timestamp()).first()[0]
     prepared = rows.withColumn("actual", F.col(settings.LABEL)) if "actual" not in rows.columns else rows
-    log = prediction_log(score(prepared, scorer, threshold), alias, threshold).select(
+    scored = score(prepared, scorer, threshold) if model is None else score_with_model(prepared, model, threshold)
+    log = prediction_log(scored, alias, threshold).select(
         "customerid", "model_name", F.lit(version).cast("int").alias("model_version"), "probability", "predicted",
         "actual", F.lit(started).cast("timestamp").alias("scored_at"))
     if log.limit(1).count() == 0:
@@ -130,17 +139,6 @@ def score_table_job(rows: DataFrame, events: DataFrame, runs: DataFrame, store:
     return store.read(LOG_TABLE).where(F.col("scored_at") == F.lit(started).cast("timestamp")).select(*log.columns)
 
 
-def load_scorer(spark: SparkSession, uri: str | None) -> LinearScorer | None:
-    """A scorecard stored with a run (``scorer.json`` next to its artifacts), if any."""
-    if not uri:
-        return None
-    try:
-        text = spark.read.text(f"{uri.rstrip('/')}/scorer.json", wholetext=True).first()
-    except Exception:
-        return None
-    return LinearScorer.from_json(text[0]) if text else None
-
-
 def score_table(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Score the cleaned customer table with the production model (checked with the baseline scorecard)."""
     from churnspark.plans.registry import Registry
