@@ -10,10 +10,12 @@ so regions are opened only around documents that may be close at all:
   pivot is the member with the most shared blocks, as the source of edited copies has.
 * If the region then still lies in several components, it is joined again without those pivots.
   The members closest to the last first pivot are the next ones, and a member is compared with one
-  only if their distances to that pivot differ by no more than the limit (the window that the
-  triangle inequality leaves).
+  only if their distances to that pivot, or the bounds known of them, may differ by no more than the
+  limit (the window that the triangle inequality leaves).
 * Two more bounds keep pairs from being compared: the sizes of the sets, which are their distances to
-  the empty set, and the parities of the sets over fixed subsets of all shingles.
+  the empty set, and the parities of the sets over fixed subsets of all shingles.  Parities that
+  grow with the set rule out almost every pair beyond the limit, so whole sets travel only for pairs
+  that are close to it or within.
 
 So no region lists its pairs, and links between all different texts count.  Equal sets are one
 node throughout.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspark.llm.components import components
@@ -86,13 +88,30 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else own[:0]
 
 
-def parities(own: np.ndarray) -> np.ndarray:
-    """For each of 256 subsets of all shingles, whether the set holds an odd number of its members.
+def parities(own: np.ndarray, subsets: int = 256) -> np.ndarray:
+    """For each of ``subsets`` parts of all shingles, whether the set holds an odd number of its members.
 
     A shingle that only one of two sets has changes one bit, so sets differ in at least as many
-    shingles as their parities do in bits.
+    shingles as their parities do in bits.  ``subsets`` is a power of two from 64 up.
     """
-    return np.packbits(np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.uint64)
+    part = (own & np.uint64(subsets - 1)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=subsets) & 1).view(np.uint64)
+
+
+def own_parities(own: np.ndarray) -> np.ndarray:
+    """Parities over two to four times as many subsets as the set has shingles."""
+    return parities(own, 64 << max(0, (len(own) - 1) // 32).bit_length())
+
+
+def bits_apart(one: str, other: str) -> Column:
+    """In how many bits two columns of parities differ; 0 if one is over twice as long as the other."""
+    def as_long_as(name: str, least: str) -> Column:
+        half = (F.size(name) / 2).cast("int")
+        folded = F.zip_with(F.slice(name, 1, half), F.slice(name, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(name) > F.size(least), folded).otherwise(F.col(name))
+
+    bits = F.zip_with(as_long_as(one, other), as_long_as(other, one), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda n, x: n + x), F.lit(0)).cast("long")
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -108,20 +127,22 @@ def node_of(own: np.ndarray) -> int | None:
 
 
 def nodes(docs: DataFrame, size: int) -> DataFrame:
-    """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty) and parity of every row."""
+    """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty) and parities of every row."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, node, parity = [], [], []
+            count, node, parity, parity_long = [], [], [], []
             for _, own in shingle_sets(batch.column("text"), size):
                 count.append(len(own))
                 node.append(node_of(own))
                 parity.append(parities(own))
+                parity_long.append(own_parities(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(node, pa.int64()),
-                 _lists(parity)], ["key", "doc_id", "n_shingles", "node", "parity"])
+                 _lists(parity), _lists(parity_long)],
+                ["key", "doc_id", "n_shingles", "node", "parity", "parity_long"])
 
     return docs.select(row_key("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "key long, doc_id long, n_shingles long, node long, parity array<long>")
+        read, "key long, doc_id long, n_shingles long, node long, parity array<long>, parity_long array<long>")
 
 
 def regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -142,6 +163,16 @@ def regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(read, "region long, node long")
 
 
+def bounded(pairs: DataFrame, one: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with low, the least distance that their parities allow, and maybe: whether they may link."""
+    sizes = one.select("node", "n_shingles", "parity_long")
+    other = one.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("n_other"), F.col("parity_long").alias("other"))
+    both = F.col("n_shingles") + F.col("n_other")
+    return (pairs.join(sizes, "node").join(other, "pivot").withColumn("bits", bits_apart("parity_long", "other"))
+            .select(*pairs.columns, (2 * F.col("bits") / (both + F.col("bits"))).alias("low"),
+                    (F.col("bits") * (100 + percent) <= both * (100 - percent)).alias("maybe")))
+
+
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (node, pivot and more) with shared and total, the sizes of intersection and union."""
     other = sets.select(F.col("node").alias("pivot"), F.col("own").alias("other"))
@@ -172,7 +203,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     all_nodes = reliable_checkpoint(nodes(docs, size))
     one = reliable_checkpoint(all_nodes.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"),
-        *[F.first(c).alias(c) for c in ("n_shingles", "parity")]))
+        *[F.first(c).alias(c) for c in ("n_shingles", "parity", "parity_long")]))
     # the blocks are many times as many as the documents: found twice rather than stored
     rows = regions(docs, size, percent)
     crowded = reliable_checkpoint(rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region"))
@@ -184,25 +215,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
         one.select("node", "n_shingles", "parity"), "node")
     members = reliable_checkpoint(members.join(reliable_checkpoint(different), "region").join(shared, "node").withColumns(
-        {"far": F.lit(None).cast("double"), "component": F.col("node")}))
+        {"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"), "component": F.col("node")}))
     merges = []  # of every round: the components that became part of another
     window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("region").orderBy("rank", "node"))
         pivots = members.withColumn("place", place).where(F.col("place") <= count).select(
-            "region", "place", F.col("node").alias("pivot"), F.col("far").alias("pivot_far"),
+            "region", "place", F.col("node").alias("pivot"), F.col("low").alias("pivot_low"), F.col("high").alias("pivot_high"),
             F.col("component").alias("pivot_component"), F.col("n_shingles").alias("pivot_size"),
             F.col("parity").alias("pivot_parity"))
-        near = F.coalesce(F.abs(F.col("far") - F.col("pivot_far")) <= window, F.lit(True))
-        bits = F.aggregate(F.zip_with("parity", "pivot_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                           F.lit(0), lambda n, x: n + x)
-        differ = F.greatest(bits.cast("long"), F.abs(F.col("n_shingles") - F.col("pivot_size")))
+        near = F.coalesce((F.col("low") - F.col("pivot_high") <= window)
+                          & (F.col("pivot_low") - F.col("high") <= window), F.lit(True))
+        differ = F.greatest(bits_apart("parity", "pivot_parity"), F.abs(F.col("n_shingles") - F.col("pivot_size")))
         maybe = differ * (100 + percent) <= (F.col("n_shingles") + F.col("pivot_size")) * (100 - percent)
-        pairs = reliable_checkpoint(
+        candidates = (
             members.join(pivots, "region").where((F.col("component") != F.col("pivot_component")) & near & maybe)
             .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"),
                     F.greatest("component", "pivot_component").alias("a"),
                     F.least("component", "pivot_component").alias("b")).distinct())
+        checked = reliable_checkpoint(bounded(candidates, one, percent))
+        pairs = checked.where("maybe").drop("low", "maybe")
         compared = pairs.select("node").union(pairs.select("pivot")).distinct()
         sets = reliable_checkpoint(sets_of(docs, reliable_checkpoint(one.select("key", "node").join(compared, "node")), size))
         measured = reliable_checkpoint(distances(pairs, sets))
@@ -212,14 +244,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             members = _renamed(members, merges[-1])
         mixed = (members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
                  .where((F.col("a") != F.col("b")) & (F.col("n") > count + 1)).select("region"))
-        far = measured.select(F.col("node").alias("a"), F.col("pivot").alias("b"),
-                              (1 - F.col("shared") / F.col("total")).alias("far"))
-        rest = (members.drop("far").join(mixed, "region")
+        exact = 1 - F.col("shared") / F.col("total")
+        far = measured.select(F.col("node").alias("a"), F.col("pivot").alias("b"), exact.alias("low"), exact.alias("high")).union(
+            checked.where("not maybe").select("node", "pivot", "low", F.lit(1.0)))
+        rest = (members.drop("low", "high").join(mixed, "region")
                 .join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
                 .join(pivots.where("place = 1").select("region", "pivot"), "region"))
         members = reliable_checkpoint(
             rest.join(far, (F.greatest("node", "pivot") == F.col("a")) & (F.least("node", "pivot") == F.col("b")), "left")
-            .select("region", "node", "n_shingles", "parity", F.coalesce("far", F.lit(2.0)).alias("rank"), "far", "component"))
+            .select("region", "node", "n_shingles", "parity", F.coalesce("low", F.lit(2.0)).alias("rank"), "low", "high", "component"))
         count *= MORE_PIVOTS
     named = one.select("node", "doc_id", F.col("node").alias("component"))
     for merge in merges:
