@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from pyspark.sql.window import Window
 
 from churnspark.functions.text import nan_to_null, normalize_text
-from churnspark.operators.ranks import exact_quantiles
+from churnspark.operators.ranks import broadcast_if_small, exact_quantiles
+from churnspark.session import reliable_checkpoint
 
 JOB_KEY = "_job"
 
@@ -58,6 +59,11 @@ def job_quantiles(df: DataFrame, columns, probs, names) -> DataFrame:
     return _wide(q, columns, names)
 
 
+def _with_job_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """``df`` with its job's row of ``stats``; rows stay where they are unless there are very many jobs."""
+    return df.join(broadcast_if_small(reliable_checkpoint(stats)), JOB_KEY, "left")
+
+
 def _replace(df: DataFrame, exprs: dict) -> DataFrame:
     return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 
@@ -66,7 +72,7 @@ def impute_mean(df: DataFrame, columns) -> DataFrame:
     """Numeric columns become double; null and NaN take their job's mean."""
     df = with_job_key(df)
     stats = job_moments(df, columns)
-    joined = df.join(stats, JOB_KEY, "left")
+    joined = _with_job_stats(df, stats)
     out = _replace(joined, {c: F.coalesce(_num(joined, c), F.col(f"mean__{c}")) for c in columns})
     return out.select(*[c for c in df.columns if c != JOB_KEY])
 
@@ -75,7 +81,7 @@ def impute_median(df: DataFrame, columns) -> DataFrame:
     """Numeric columns become double; null and NaN take their job's interpolated median."""
     df = with_job_key(df)
     stats = job_quantiles(df, columns, [0.5], ["median"])
-    joined = df.join(stats, JOB_KEY, "left")
+    joined = _with_job_stats(df, stats)
     out = _replace(joined, {c: F.coalesce(_num(joined, c), F.col(f"median__{c}")) for c in columns})
     return out.select(*[c for c in df.columns if c != JOB_KEY])
 
@@ -97,7 +103,7 @@ def impute_mode(df: DataFrame, columns) -> DataFrame:
     wide = modes.groupBy(JOB_KEY).agg(*[
         F.max(F.when(F.col("column") == c, F.col("m.s" if c in text else "m.d"))).alias(f"mode__{c}")
         for c in columns])
-    joined = df.join(wide, JOB_KEY, "left")
+    joined = _with_job_stats(df, wide)
     exprs = {}
     for c in columns:
         current = _num(joined, c).cast(df.schema[c].dataType) if c in floating else F.col(c)
@@ -123,7 +129,7 @@ def scale(df: DataFrame, columns, method: str = "standard") -> DataFrame:
         stats = job_moments(df, columns)
     else:
         raise ValueError(f"unknown scaling {method!r}")
-    joined = df.join(stats, JOB_KEY, "left")
+    joined = _with_job_stats(df, stats)
     exprs = {}
     for c in columns:
         x = _num(joined, c)
@@ -220,7 +226,6 @@ def onehot_long(df: DataFrame, columns, ref_col: str = "row_ref") -> DataFrame:
     non-null value per column; each row gets every indicator of every
     column, 1 where it holds that value.
     """
-    from churnspark.operators.ranks import broadcast_if_small
     cells = df.select(ref_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("kv")
     ).select(ref_col, "kv.*")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnspark import settings
-from churnspark.operators.clean import clean_uploads
+from churnspark.functions.text import normalize_text
+from churnspark.operators.clean import clean_rows, dedupe_rows
+from churnspark.session import reliable_checkpoint
 from churnspark.sources.csv_text import accepted, parse_payloads, upload_rows
 from churnspark.sources.tables import TableStore
 
@@ -21,14 +23,21 @@ def ingest_and_clean(raw: DataFrame, store: TableStore) -> DataFrame:
     """Clean ``raw`` and write the training table, replacing the rows of every job it holds.
 
     Rows whose charges are not a number go to the quarantine table with a
-    reason.  Reruns over the same input give the same table.  Returns the
-    stored table.
+    reason.  Reruns over the same input give the same table.  A job left
+    without rows in one of the tables is stored there as one row without a
+    label or reason, which takes the place of its earlier rows; readers skip
+    such rows.  Returns the stored table.
     """
-    clean, bad = clean_uploads(raw)
-    store.replace_partitions(clean, CLEAN_TABLE, [settings.JOB])
-    store.replace_partitions(bad.withColumn(settings.JOB, F.lower(settings.JOB)), QUARANTINE_TABLE,
-                             [settings.JOB])
-    return store.read(CLEAN_TABLE, clean.schema).select(*clean.columns)
+    deduped = reliable_checkpoint(dedupe_rows(raw, ignore=(settings.LOAD_DATE,), count_col=None))
+    clean, bad = clean_rows(deduped)
+    bad = bad.withColumn(settings.JOB, normalize_text(settings.JOB))
+    jobs = deduped.select(normalize_text(settings.JOB).alias(settings.JOB)).distinct()
+    for rows, name in ((clean, CLEAN_TABLE), (bad, QUARANTINE_TABLE)):
+        without = jobs.join(rows.select(F.col(settings.JOB).alias("_job")).distinct(),
+                            F.col(settings.JOB).eqNullSafe(F.col("_job")), "left_anti")
+        store.replace_partitions(rows.unionByName(without, allowMissingColumns=True).hint("rebalance", settings.JOB),
+                                 name, [settings.JOB])
+    return store.read(CLEAN_TABLE, clean.schema).where(F.col(settings.LABEL).isNotNull()).select(*clean.columns)
 
 
 def upload_files(files: DataFrame, store: TableStore, upload_schema, load_date: _dt.date) -> DataFrame:
@@ -40,7 +49,6 @@ def upload_files(files: DataFrame, store: TableStore, upload_schema, load_date:
     Returns one report row per file: batch_id, file_name, accepted, job_id,
     row_count.
     """
-    from churnspark.session import reliable_checkpoint
     listed = files.select("batch_id", "file_name", "submitted_at", accepted(files).alias("accepted"))
     ids = reliable_checkpoint(listed.withColumn(
         "job_id", F.when(F.col("accepted"), F.expr("uuid()"))))

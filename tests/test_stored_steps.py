@@ -5,9 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 from churnspark.operators import drift as D
-from churnspark.plans import cleaning, registry, streams
+from churnspark.plans import cleaning, ingest, preprocess, registry, streams
 from churnspark.session import fresh_store_path
 from churnspark.sources.csv_text import export_csv, parse_payloads
+from churnspark.sources.tables import TableStore, read_table
 
 STEPS = {"register_versions": "register", "promote_production": "set_stage", "assign_alias": "set_alias"}
 
@@ -51,3 +52,22 @@ def test_stream_reads_a_folder_of_files(spark, sf0001):
         spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(f"{folder}/{name}.parquet")
     key = lambda df: sorted(map(str, df.collect()))
     assert key(streams.stream_accuracy(spark, folder)) == key(streams.stream_accuracy(spark, sf0001))
+
+
+def test_a_job_without_clean_rows_loses_its_earlier_ones(spark, sf0001):
+    store = TableStore(spark, fresh_store_path(spark, "clean"))
+    raw = read_table(spark, sf0001, "customer_uploads")
+    first = ingest.ingest_and_clean(raw, store).groupBy("job_id").count().collect()
+    gone = first[0]["job_id"]
+    broken = F.when(F.lower("job_id") == gone, F.lit("no number")).otherwise(F.col("TotalCharges"))
+    again = ingest.ingest_and_clean(raw.withColumn("TotalCharges", broken), store).groupBy("job_id").count().collect()
+    assert sorted(again) == sorted(r for r in first if r["job_id"] != gone)
+    assert store.read(ingest.QUARANTINE_TABLE).where((F.col("job_id") == gone) & F.col("reason").isNotNull()).count() > 0
+
+
+def test_onehot_holds_any_number_of_categories(spark):
+    df = spark.range(12_000).select("id", F.col("id").cast("string").alias("a"),
+                                    F.when(F.col("id") > 0, "x").alias("b"))
+    rows = preprocess.onehot_sparse(df, ["a", "b"]).where("id < 2").orderBy("id").collect()
+    assert [r["indicators"] for r in rows] == [["a=0"], ["a=1", "b=x"]]
+    assert preprocess.onehot_sparse(df, []).first()["indicators"] == []
