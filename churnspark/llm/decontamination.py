@@ -1,10 +1,10 @@
 """Finding benchmark items in training text, also where a copy was edited or paraphrased.
 
-The items are taken in blocks of bounded size, and every block is held against all documents.  A
-first pass counts in how many documents each three-word sequence of the items occurs.  The rarer
-half of an item's sequences are its seeds.  Where a document holds a seed, the words around it are
-aligned with the item (Smith-Waterman over words, in batches), and the score is the best alignment
-as a share of a perfect one.  Nothing but the finds leaves a task, so no key can become hot.
+The items are taken in blocks of bounded size, and every block is held against all documents.  Every
+three-word sequence of an item is a seed, as edits may have left any of them.  Where a document holds
+a seed, the words around it are aligned with the item (Smith-Waterman over words, in batches), and the
+score is the best alignment as a share of a perfect one.  Places that lack too many of the item's words
+to reach the limit are passed over first.  Nothing but the finds leaves a task, so no key can become hot.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ ITEMS = 2_000  # of a block
 SEED_WORDS = 3
 MIN_SCORE = 0.5
 CELLS = 4 << 20  # of the alignments computed at a time
+PLACES = 1 << 20  # of seeds in items looked up at a time
 
 
 @dataclass
@@ -63,15 +64,6 @@ class Items:
         hit = self.seeds[seed] == keys[near]
         return near[hit], seed[hit]
 
-    def rarest(self, documents: np.ndarray) -> Items:
-        """The block with the rarer half of each item's sequences as its seeds."""
-        order = np.lexsort((self.at, documents[self.seed], self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        rank = np.arange(len(order)) - first[self.item[order]]
-        keep = np.sort(order[rank < (np.diff(first)[self.item[order]] + 1) // 2])
-        used, seed = np.unique(self.seed[keep], return_inverse=True)
-        return Items(self.ids, self.words, self.bounds, self.seeds[used], seed, self.item[keep], self.at[keep])
-
 
 def word_keys(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased word hashes of a slice, and where each document's words begin."""
@@ -106,36 +98,63 @@ def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return best, last
 
 
-def compare(block: Items, words: np.ndarray, bounds: np.ndarray, min_score: float) -> Iterator[tuple]:
-    """(document, item, score, last word) for the documents of a slice that hold an item of the block."""
+def reachable(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The most that ``align`` can give for each row: words of the item that the text lacks cost 1.
+
+    Words are looked up by some of their bits, so a word may pass for another; that only raises the bound.
+    """
+    width = 1 << int(8 * texts.shape[1]).bit_length()
+    row, mask = np.arange(len(texts))[:, None] * width, np.uint64(width - 1)
+    held = np.zeros(len(texts) * width, bool)
+    held[row + (texts & mask).astype(np.int64)] = True
+    worth = np.where(held[row + (items & mask).astype(np.int64)] & (items != 0), 1, -1)
+    total = np.pad(np.cumsum(worth, axis=1), ((0, 0), (1, 0)))
+    return (total - np.minimum.accumulate(total, axis=1)).max(axis=1)
+
+
+def places(block: Items, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of text, item and region (in half item lengths) where a text holds a seed of an item."""
     place, text = sequences(words, bounds)
     hit, seed = block.find(shingles(words, SEED_WORDS)[place])
     first, until = np.searchsorted(block.seed, seed), np.searchsorted(block.seed, seed, "right")
-    many = until - first
-    use = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-    hit, item, size = np.repeat(hit, many), block.item[use], np.diff(block.bounds)
-    begin = place[hit] - block.at[use]
-    region = (begin - bounds[text[hit]]) // np.maximum(size[item] // 2, 1)
-    found = np.unique(np.stack([text[hit], item, region]), axis=1) if len(hit) else np.zeros((3, 0), np.int64)
-    order = np.argsort(size[found[1]], kind="stable")
-    text, item, region = found[:, order]
-    while len(text):
-        longest = size[item[:max(1, min(len(item), CELLS // (3 * int(size[item[0]]) + 1)))]].max()
-        some = max(1, int(CELLS // (3 * longest + 1)))
-        t, i, r = text[:some], item[:some], region[:some]
-        text, item, region = text[some:], item[some:], region[some:]
-        longest = int(size[i].max())
-        half = np.maximum(size[i] // 2, 1)
-        at = bounds[t] + (r - 1) * half
-        spot = at[:, None] + np.arange(3 * longest)
-        inside = (spot >= bounds[t][:, None]) & (spot < np.minimum(bounds[t + 1], at + 3 * size[i] + 3)[:, None])
-        near = np.where(inside, words[np.clip(spot, 0, len(words) - 1)], np.uint64(1))
-        own = block.bounds[i][:, None] + np.arange(longest)
-        want = np.where(own < block.bounds[i + 1][:, None], block.words[np.minimum(own, len(block.words) - 1)], np.uint64(0))
-        best, last = align(want, near)
-        score = best / size[i]
-        for k in np.flatnonzero(score >= min_score):
-            yield int(t[k]), int(i[k]), float(score[k]), int(at[k] + last[k] - 1 - bounds[t[k]])
+    total, size = np.cumsum(until - first), np.diff(block.bounds)
+    start = 0
+    while start < len(hit):
+        before = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, before + PLACES, "right")))
+        many = (until - first)[start:stop]
+        use = np.repeat(first[start:stop] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        at, item = np.repeat(hit[start:stop], many), block.item[use]
+        region = (place[at] - block.at[use] - bounds[text[at]]) // np.maximum(size[item] // 2, 1)
+        order = np.lexsort((region, item, text[at]))
+        found = np.stack([text[at], item, region])[:, order]
+        yield found[:, np.concatenate([[True], (found[:, 1:] != found[:, :-1]).any(axis=0)])]
+        start = stop
+
+
+def compare(block: Items, words: np.ndarray, bounds: np.ndarray, min_score: float) -> Iterator[tuple]:
+    """(document, item, score, last word) for the documents of a slice that hold an item of the block."""
+    size = np.diff(block.bounds)
+    for found in places(block, words, bounds):
+        text, item, region = found[:, np.argsort(size[found[1]], kind="stable")]
+        while len(text):
+            longest = size[item[:max(1, min(len(item), CELLS // (3 * int(size[item[0]]) + 1)))]].max()
+            some = max(1, int(CELLS // (24 * longest + 1)))
+            t, i, r = text[:some], item[:some], region[:some]
+            text, item, region = text[some:], item[some:], region[some:]
+            longest = int(size[i].max())
+            at = bounds[t] + (r - 1) * np.maximum(size[i] // 2, 1)
+            spot = at[:, None] + np.arange(3 * longest)
+            inside = (spot >= bounds[t][:, None]) & (spot < np.minimum(bounds[t + 1], at + 3 * size[i] + 3)[:, None])
+            near = np.where(inside, words[np.clip(spot, 0, len(words) - 1)], np.uint64(1))
+            own = block.bounds[i][:, None] + np.arange(longest)
+            want = np.where(own < block.bounds[i + 1][:, None], block.words[np.minimum(own, len(block.words) - 1)], np.uint64(0))
+            able = np.flatnonzero(reachable(want, near) >= min_score * size[i])
+            best, last = align(want[able], near[able])
+            score = best / size[i[able]]
+            for k in np.flatnonzero(score >= min_score):
+                of = able[k]
+                yield int(t[of]), int(i[of]), float(score[k]), int(at[of] + last[k] - 1 - bounds[t[of]])
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -159,29 +178,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCO
 
 
 def _find_block(texts: DataFrame, block: Items, min_score: float) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    whole = context.broadcast(astuple(block))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(*whole.value)
-        total = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                words, bounds = word_keys(part)
-                place, text = sequences(words, bounds)
-                hit, seed = items.find(shingles(words, SEED_WORDS)[place])
-                once = np.unique(text[hit] * len(total) + seed)
-                total += np.bincount(once % max(len(total), 1), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
-
-    documents = np.zeros(len(block.seeds), np.int64)
-    for seed, n in texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-        documents[seed] = n
-    rare = context.broadcast(astuple(block.rarest(documents)))
+    whole = texts.sparkSession.sparkContext.broadcast(astuple(block))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = Items(*rare.value)
+        items = Items(*whole.value)
         for batch in batches:
             for part in slices(batch.column("text")):
                 finds = list(compare(items, *word_keys(part), min_score))

@@ -134,6 +134,19 @@ def test_benchmark_items_are_found_where_edited(spark):
     assert decontamination.find_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [5, 6])
+@pytest.mark.parametrize("copies", [0, 30])
+def test_benchmark_items_are_found_where_often_edited(spark, every, copies):
+    dice = random.Random(every)
+    words = lambda n: [f"v{dice.randrange(4000)}" for _ in range(n)]
+    item = words(40)
+    edited = [w if k % every else f"new{k}" for k, w in enumerate(item)]
+    texts = [" ".join(words(90) + edited + words(90)), " ".join(words(300))] + [" ".join(item)] * copies
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.find_items(documents(spark, texts), benchmark).collect()}
+    assert set(found) == {0, *range(2, copies + 2)} and 0.5 <= found[0] < 0.75
+
+
 def test_personal_data(spark):
     key = "ab12" * 10
     texts = ["a@b.c_d@e.f x@.y 𝒳 q@w.e", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111 +1 (375) 555-4393", None, "",
