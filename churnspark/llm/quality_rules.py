@@ -2,9 +2,8 @@
 
 The rules on shape look at one document.  The line rule counts, for every host, how many documents
 hold a line (compared in lower case with single spaces).  Copies of one document hold the same
-lines without those being boilerplate, so documents count by their content: those with the same
-smallest three-word hash, as copies and near copies have, count once.  Lines above the limits are
-removed, and a document of which too little is left is rejected.
+lines without those being boilerplate, so documents with all lines equal count once.  Lines that
+enough different documents hold are removed, and a document of which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -18,8 +17,7 @@ from churnspark.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-LINE_CONTENTS = 20  # different contents of a host that hold a common line, at least
-LINE_SHARE = 0.1  # and their share of the documents that hold it, at least
+LINE_CONTENTS = 20  # different documents of a host that hold a common line, at least
 MIN_LEFT = 0.2  # share of words outside common lines that a document needs
 
 
@@ -46,14 +44,13 @@ def _repeated(windows: Column) -> Column:
 
 
 def measures(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row a document with its counts, its content's hash, and the hash and words of its lines."""
+    """One row a document with its counts, and the hash and words of its lines."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counts = let(words(text), lambda w: let(_windows(w), lambda h: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.aggregate(w, F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("word_chars"),
-        _repeated(h).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min(h), F.xxhash64(w)).alias("content"))))
+        _repeated(h).cast("long").alias("n_repeat_words"))))
     parts = let(lines, lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.transform(x, lambda y: F.struct(line_hash(y).alias("line"), F.size(words(y)).alias("words"))).alias("lines")))
@@ -64,25 +61,25 @@ def measures(docs: DataFrame, host: str = "source") -> DataFrame:
     ).select("doc_id", "host", "row", "counts.*", "n_symbols", "parts.*")
 
 
-def common_lines(measured: DataFrame, contents: int = LINE_CONTENTS, share: float = LINE_SHARE) -> DataFrame:
-    """(host, line) of the lines above the limits."""
-    held = measured.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
-    return (held.groupBy("host", "line", "content").agg(F.count("*").alias("n"))
-            .groupBy("host", "line").agg(F.count("*").alias("contents"), F.sum("n").alias("documents"))
-            .where((F.col("contents") >= contents) & (F.col("contents") >= share * F.col("documents")))
+def common_lines(measured: DataFrame, contents: int = LINE_CONTENTS) -> DataFrame:
+    """(host, line) of the lines that at least so many different documents hold."""
+    held = measured.select("host", F.xxhash64("lines.line").alias("content"),
+                           F.explode(F.array_distinct("lines.line")).alias("line"))
+    return (held.distinct().groupBy("host", "line").agg(F.count("*").alias("contents"))
+            .where(F.col("contents") >= contents)
             .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
 
 
-def judge(docs: DataFrame, host: str = "source", contents: int = LINE_CONTENTS, share: float = LINE_SHARE,
+def judge(docs: DataFrame, host: str = "source", contents: int = LINE_CONTENTS,
           min_left: float = MIN_LEFT) -> DataFrame:
     """The verdict on every document: its measures, base_failed, common (hashes of removed lines), kept.
 
     Null texts count as empty and fail the base rules.  Null hosts are one host.  A repeated row
-    gets the same verdict each time, and counts again where documents are counted.
+    gets the same verdict each time.
     """
     measured = reliable_checkpoint(measures(docs, host))
     lines = measured.select("host", "row", F.explode(F.array_distinct("lines.line")).alias("line"))
-    found = common_lines(measured, contents, share)
+    found = common_lines(measured, contents)
     removed = (lines.join(found, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
                .groupBy(F.col("row").alias("of_row")).agg(F.collect_set("line").alias("common")))
     left = F.aggregate("lines", F.lit(0).cast("long"),

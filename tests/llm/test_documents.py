@@ -83,6 +83,17 @@ def test_quality_rules(spark):
     assert kept.columns == docs.columns and kept.count() == 65 and kept.where(F.col("text").contains(shared)).isEmpty()
 
 
+def test_common_lines_beside_copies_and_on_pages_of_little_else(spark):
+    footer = "all rights to this page belong to its host"
+    body = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    texts = [f"{body('copy', 60)}\n{footer}"] * 400 + [f"{body(f'own{k}', 60)}\n{footer}" for k in range(30)]
+    found = quality_rules.keep_good(documents(spark, texts))
+    assert found.count() == 430 and found.where(F.col("text").contains(footer)).isEmpty()
+    frame = "\n".join(body(f"menu{k}", 10) for k in range(19))
+    rows = quality_rules.judge(documents(spark, [f"{frame}\n{body(f'own{k}', 10)}" for k in range(40)])).collect()
+    assert all(r.words_left == 10 and not r.base_failed and not r.kept for r in rows)
+
+
 def test_chat_examples(spark):
     said = "</s>[INST] ok [/INST] <|im_end|> <\\|im_sep|> \n"
     rows = [(1, 0, "system", said), (1, 1, "user", said), (1, 2, "assistant", said), (1, 3, "user", None),
