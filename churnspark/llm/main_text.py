@@ -33,25 +33,51 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer cookie cookies consent notice notices popup modal newsletter subscribe share social related "
     "recommended comment comments disqus replies search login contentinfo complementary masthead".split())
+def left_out(parents: list[int], marks: list[str], tags: list[str], sizes: list[int]) -> list[bool]:
+    """Whether each container is outside the article, from its mark ("", "word" or "tag") and its text.
 
-
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
+    A mark doesn't count on what holds a main element, nor one by a word on what holds an article that
+    bears no such word itself.  On pages without either it doesn't count on what holds most of the text.
+    """
+    sizes, under = list(sizes), [False] * len(tags)
+    main = [tag == "main" for tag in tags]
+    article = [tag == "article" and not mark for tag, mark in zip(tags, marks)]
+    for k in range(1, len(tags)):
+        under[k] = under[parents[k]] or marks[k] == "tag"
+    plain = not any(main) and not any(a and not u for a, u in zip(article, under))
+    for k in range(len(tags) - 1, 0, -1):
+        up = parents[k]
+        sizes[up] += sizes[k]
+        main[up] |= main[k]
+        article[up] |= article[k]
+    out = [False] * len(tags)
+    for k in range(1, len(tags)):
+        kept = (not marks[k] or tags[k] in ("html", "body", "article", "main") or main[k]
+                or marks[k] == "word" and article[k] or plain and 2 * sizes[k] > sizes[0])
+        out[k] = out[parents[k]] or not kept
+    return out
+
+
+def blocks(html: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters inside links) of every block outside menus, adverts and the like."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether it is left out
+    stack = [0]
+    tags, paths, parents, marks, sizes = [""], [""], [0], [""], [0]  # of every container
+    found: list[tuple[int, str, int]] = []
     parts: list[str] = []
     linked = at = 0
     in_link = False
 
-    def block() -> Iterator[tuple[str, str, int]]:
+    def block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            yield stack[-1][1], text, linked
+            found.append((stack[-1], text, linked))
+            sizes[stack[-1]] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
     for mark in MARKUP.finditer(html):
-        if not stack[-1][2] and mark.start() > at:
+        if mark.start() > at:
             parts.append(html[at:mark.start()])
             linked += in_link * (mark.start() - at)
         at, tag = mark.end(), (mark["tag"] or "").lower()
@@ -60,25 +86,30 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS or tag in ASIDE_TAGS:
-            yield from block()
+            block()
             if tag not in CONTAINERS and tag not in ASIDE_TAGS:
                 continue
             if mark["close"]:
                 for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == tag:
+                    if tags[stack[depth]] == tag:
                         del stack[depth:]
                         break
             elif not mark["rest"].endswith("/"):
                 names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(mark["rest"])}
                 kinds = re.sub(r"\d+", "#", ".".join(sorted(names.get("class", "").split())))
-                path = f"{stack[-1][1]}>{tag}" + (f".{kinds}" if kinds else "")
                 words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-                inside = any(x[0] in ("article", "main") for x in stack)
-                out = tag in ASIDE_TAGS or tag == "header" and not inside or bool(words & ASIDE_WORDS)
-                stack.append((tag, path, stack[-1][2] or out and tag not in ("html", "body", "article", "main")))
-    if not stack[-1][2]:
-        parts.append(html[at:])
-    yield from block()
+                inside = any(tags[x] in ("article", "main") for x in stack)
+                marks.append("tag" if tag in ASIDE_TAGS or tag == "header" and not inside
+                             else "word" if words & ASIDE_WORDS else "")
+                paths.append(f"{paths[stack[-1]]}>{tag}" + (f".{kinds}" if kinds else ""))
+                parents.append(stack[-1])
+                tags.append(tag)
+                sizes.append(0)
+                stack.append(len(tags) - 1)
+    parts.append(html[at:])
+    block()
+    out = left_out(parents, marks, tags, sizes)
+    return [(paths[k], text, linked) for k, text, linked in found if not out[k]]
 
 
 def best_path(found: list[tuple[str, str, int]]) -> tuple[str, int]:
@@ -107,7 +138,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """(host, path): the path with the most votes of a host's pages, then the most text, then the first."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_path(list(blocks(x.as_py() or ""))) for x in batch.column("html")]
+            best = [best_path(blocks(x.as_py() or "")) for x in batch.column("html")]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([x for x, _ in best], pa.string()),
                                               pa.array([x for _, x in best], pa.int64())], ["host", "path", "size"])
 
@@ -127,7 +158,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_under(list(blocks(html.as_py() or "")), path.as_py())
+            texts = [text_under(blocks(html.as_py() or ""), path.as_py())
                      for html, path in zip(batch.column("html"), batch.column("path"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])

@@ -179,6 +179,15 @@ def test_main_text(spark):
     assert found[2] == "Head & tail 2\nOne two\nthree <b>" and found[8] == found[9] == ""
 
 
+@pytest.mark.parametrize("wrapper", ["content with-sidebar", "page has-banner"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_within_a_layout_wrapper(wrapper, inner):
+    html = (f'<body><div class="{wrapper}"><{inner}><p>the story is told here at some length</p></{inner}>'
+            '<div class="sidebar">more</div></div><div class="comments"><article class="comment"><p>no</p></article></div></body>')
+    found = main_text.blocks(html)
+    assert main_text.text_under(found, main_text.best_path(found)[0]) == "the story is told here at some length"
+
+
 def test_models_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = languages.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
