@@ -1,9 +1,10 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
 Every page names its containers by their path of tags and classes (digits as ``#``) and scores them
-by the text outside links that they hold directly.  The best path of each page is its vote; the
-votes of a host are added up in Spark, and every page is then read again from the winning path.  A
-page without that container uses its own best one.
+by the text outside links that they and the containers within them hold.  The innermost path that
+covers nearly all of a page's main text is its vote; the votes of a host are added up in Spark, and
+every page is then read again from the winning path.  A page without that container uses its own best
+one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTAINERS = frozenset("html body main article section div nav header footer aside form ul ol dl table td".split())
+#: A path up to its innermost article or main element.
+ARTICLE = re.compile(r".*>(?:article|main)(?![^.>])[^>]*")
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr th caption pre blockquote figure figcaption hr address fieldset details summary".split())
 ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
@@ -33,6 +36,9 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer cookie cookies consent notice notices popup modal newsletter subscribe share social related "
     "recommended comment comments disqus replies search login contentinfo complementary masthead".split())
+COVER = 0.9  # share of the main text that the best container holds, at least
+
+
 def left_out(parents: list[int], marks: list[str], tags: list[str], sizes: list[int]) -> list[bool]:
     """Whether each container is outside the article, from its mark ("", "word" or "tag") and its text.
 
@@ -113,11 +119,29 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
 
 
 def best_path(found: list[tuple[str, str, int]]) -> tuple[str, int]:
-    """The container with the most text of its own outside links, and how much; the first of equals."""
+    """The innermost container with nearly all main text, and how much text outside links it holds.
+
+    The main text is that in article and main elements where they hold most of the page's.  Inside such
+    an element the whole element is taken, so that short parts beside a long one stay.
+    """
     own: dict[str, int] = defaultdict(int)
     for path, text, linked in found:
         own[path] += max(0, len(text) - 2 * linked)
-    return max(own.items(), key=lambda x: x[1], default=("", 0))
+    marked = {path: n for path, n in own.items() if ARTICLE.match(path)}
+    if 2 * sum(marked.values()) >= sum(own.values()):
+        own = marked
+    held: dict[str, int] = defaultdict(int)
+    for path, n in own.items():
+        while path:
+            held[path] += n
+            path = path.rpartition(">")[0]
+        held[""] += n
+    if not held[""]:
+        return "", 0
+    best = max((path for path, n in held.items() if n >= COVER * held[""]), key=lambda x: x.count(">"))
+    whole = ARTICLE.match(best)
+    best = whole[0] if whole else best
+    return best, held[best]
 
 
 def text_under(found: list[tuple[str, str, int]], path: str | None) -> str:

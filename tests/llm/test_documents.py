@@ -179,6 +179,17 @@ def test_main_text(spark):
     assert found[2] == "Head & tail 2\nOne two\nthree <b>" and found[8] == found[9] == ""
 
 
+@pytest.mark.parametrize("outer", ["article", 'div class="post"'])
+def test_main_text_has_all_parts_of_an_article(outer):
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    parts = [say("head", 4), say("lead", 30), say("first", 60), say("second", 90), *(say(f"item{k}x", 40) for k in range(5))]
+    html = (f"<body><nav><p>menu</p></nav><{outer}><h1>{parts[0]}</h1><p>{parts[1]}</p><section class=a><p>{parts[2]}</p></section>"
+            f"<section class=b><p>{parts[3]}</p></section><ul>{''.join(f'<li>{x}</li>' for x in parts[4:])}</ul>"
+            f"</{outer.split()[0]}><footer>end</footer></body>")
+    found = main_text.blocks(html)
+    assert main_text.text_under(found, main_text.best_path(found)[0]) == "\n".join(parts)
+
+
 @pytest.mark.parametrize("wrapper", ["content with-sidebar", "page has-banner"])
 @pytest.mark.parametrize("inner", ["article", "main", "div"])
 def test_main_text_within_a_layout_wrapper(wrapper, inner):
