@@ -2,8 +2,8 @@
 
 Four kinds have fixed forms: email, ip, card and phone.  Identifiers without one are found by
 bootstrapping.  Candidates are tokens of at least eight characters with a digit.  Those that look
-like keys (long hex strings, access key ids) are the seeds; the label before a token (``password=``,
-``token = "``) is its pattern.  A pattern's confidence is the share of known values among the
+like keys (long hex strings, access key ids) and all values of a fixed form are the seeds; the label
+before a value (``password=``, ``ssn: ``) is its pattern.  A pattern's confidence is the share of known values among the
 different values that follow it; patterns above the limit make their other values known, which
 again raises the patterns those values have elsewhere.  The graph of patterns and values is scored
 with joins and sums, so it may be as large as the corpus.
@@ -88,15 +88,25 @@ def fixed_forms(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Tokens that may be identifiers: start, end, value, before."""
-    return F.when(text.rlike("[0-9]"), F.filter(
-        occurrences(text, TOKEN), lambda x: (F.length(x["value"]) >= 8) & x["value"].rlike("[A-Za-z]"))
-    ).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike("[0-9]"), F.filter(occurrences(text, TOKEN), lambda x: F.length(x["value"]) >= 8)
+                  ).otherwise(F.array().cast(_SPANS))
+
+
+def labelled(text: Column, spans: Column) -> Column:
+    """The value of every span and the text before it."""
+    return F.transform(spans, lambda x: F.struct(
+        F.substring(text, x["start"] + 1, x["end"] - x["start"]).alias("value"),
+        F.substring(text, F.greatest(x["start"] - 63, F.lit(1)), F.least(x["start"], F.lit(64))).alias("before")))
+
+
+def label_of(before: Column) -> Column:
+    return F.lower(F.regexp_extract(before, LABEL, 1))
 
 
 def known_values(tokens: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE,
                  support: int = SUPPORT) -> DataFrame:
-    """The values (column ``known``) that seeds and confident patterns mark, from (value, label) rows."""
-    edges = reliable_checkpoint(tokens.groupBy("value", "label").agg(F.max(F.col("value").rlike(SEED)).alias("seed")))
+    """The values (column ``known``) that seeds and confident patterns mark, from (value, label, seed) rows."""
+    edges = reliable_checkpoint(tokens.groupBy("value", "label").agg(F.max("seed").alias("seed")))
     known = edges.where("seed").select(F.col("value").alias("known")).distinct()
     for _ in range(rounds):
         scored = edges.where("label <> ''").join(known, F.col("value") == F.col("known"), "left")
@@ -116,13 +126,18 @@ def find_spans(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     read = reliable_checkpoint(docs.select(
-        "doc_id", row_key("doc_id", "text").alias("row"), fixed_forms(text).alias("base"), candidates(text).alias("tokens")))
+        "doc_id", row_key("doc_id", "text").alias("row"), candidates(text).alias("tokens"),
+        let(fixed_forms(text), lambda x: F.struct(x.alias("base"), labelled(text, x).alias("fixed"))).alias("forms")
+    ).select("doc_id", "row", "tokens", "forms.*"))
     tokens = read.select("row", "base", F.explode("tokens").alias("token")).where(
         ~F.exists("base", lambda x: (x["start"] < F.col("token.end")) & (x["end"] > F.col("token.start")))
     ).select("row", "token.start", "token.end", "token.value",
-             F.lower(F.regexp_extract("token.before", LABEL, 1)).alias("label"))
+             label_of(F.col("token.before")).alias("label"))
+    seeds = read.select(F.explode("fixed").alias("form")).select(
+        "form.value", label_of(F.col("form.before")).alias("label"), F.lit(True).alias("seed"))
+    values = tokens.select("value", "label", F.col("value").rlike(SEED).alias("seed")).union(seeds)
     span = F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")
-    more = (tokens.join(known_values(tokens), F.col("value") == F.col("known"))
+    more = (tokens.join(known_values(values), F.col("value") == F.col("known"))
             .groupBy(F.col("row").alias("of_row")).agg(F.collect_set(span).alias("more")))
     return read.join(more, F.col("row") == F.col("of_row"), "left").select(
         "doc_id", "row", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(

@@ -179,6 +179,15 @@ def test_main_text(spark):
     assert found[2] == "Head & tail 2\nOne two\nthree <b>" and found[8] == found[9] == ""
 
 
+def test_numbers_are_found_by_the_labels_of_fixed_forms(spark):
+    # All numbers are made up for the test.
+    texts = ["account=4111111111111111 account=5500005555555559 account=12345678", "reach: +1 375 555 4393, reach: +1 375 555 4394",
+             "reach: 375-555-4395", "ssn: 078-05-1120 ssn: a@b.example ssn: c@d.example", "order: 12345679 order: 12345670"]
+    found = {r.doc_id: r.text for r in personal_data.redact(documents(spark, texts)).collect()}
+    assert found[0] == "account=[CARD] account=[CARD] account=[SECRET]" and found[2] == "reach: [SECRET]"
+    assert found[3] == "ssn: [SECRET] ssn: [EMAIL] ssn: [EMAIL]" and found[4] == texts[4]
+
+
 @pytest.mark.parametrize("outer", ["article", 'div class="post"'])
 def test_main_text_has_all_parts_of_an_article(outer):
     say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
