@@ -5,7 +5,7 @@ bootstrapping.  Candidates are tokens of at least eight characters with a digit.
 like keys (long hex strings, access key ids) and all values of a fixed form are the seeds; the label
 before a value (``password=``, ``ssn: ``) is its pattern.  A pattern's confidence is the share of known values among the
 different values that follow it; patterns above the limit make their other values known, which
-again raises the patterns those values have elsewhere.  The graph of patterns and values is scored
+again raises the patterns those values have elsewhere, until no value is added.  The graph of patterns and values is scored
 with joins and sums, so it may be as large as the corpus.
 """
 
@@ -29,7 +29,6 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z_/+-]{0,64}+[0-9][A-Za-z0-9_/+-]*+"
 LABEL = r"([A-Za-z_]{1,40}\s{0,3}[=:#\"'][^A-Za-z0-9]{0,8})$"
 SEED = r"^(?:[0-9a-f]{16,}|AKIA[0-9A-Z]{16})$"
-ROUNDS = 3
 CONFIDENCE = 0.6
 SUPPORT = 2  # known values that a pattern needs
 
@@ -103,18 +102,19 @@ def label_of(before: Column) -> Column:
     return F.lower(F.regexp_extract(before, LABEL, 1))
 
 
-def known_values(tokens: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE,
-                 support: int = SUPPORT) -> DataFrame:
+def known_values(tokens: DataFrame, confidence: float = CONFIDENCE, support: int = SUPPORT) -> DataFrame:
     """The values (column ``known``) that seeds and confident patterns mark, from (value, label, seed) rows."""
     edges = reliable_checkpoint(tokens.groupBy("value", "label").agg(F.max("seed").alias("seed")))
     known = edges.where("seed").select(F.col("value").alias("known")).distinct()
-    for _ in range(rounds):
+    before, size = -1, known.count()
+    while size > before:
         scored = edges.where("label <> ''").join(known, F.col("value") == F.col("known"), "left")
         patterns = (scored.groupBy(F.col("label").alias("pattern"))
                     .agg(F.count("known").alias("hits"), F.count("*").alias("all"))
                     .where((F.col("hits") >= support) & (F.col("hits") >= confidence * F.col("all"))))
         more = edges.join(patterns, F.col("label") == F.col("pattern"), "left_semi").select(F.col("value").alias("known"))
         known = reliable_checkpoint(known.union(more).distinct())
+        before, size = size, known.count()
     return known
 
 

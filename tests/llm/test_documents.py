@@ -188,6 +188,12 @@ def test_numbers_are_found_by_the_labels_of_fixed_forms(spark):
     assert found[3] == "ssn: [SECRET] ssn: [EMAIL] ssn: [EMAIL]" and found[4] == texts[4]
 
 
+def test_labels_are_followed_to_the_end(spark):
+    rows = [(f"value{k + i}", f"label{k}=", k + i < 2) for k in range(6) for i in range(3)]
+    known = personal_data.known_values(spark.createDataFrame(rows, "value string, label string, seed boolean"))
+    assert {r.known for r in known.collect()} == {f"value{k}" for k in range(8)}
+
+
 @pytest.mark.parametrize("outer", ["article", 'div class="post"'])
 def test_main_text_has_all_parts_of_an_article(outer):
     say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
