@@ -214,6 +214,14 @@ def test_main_text_within_a_layout_wrapper(wrapper, inner):
     assert main_text.text_under(found, main_text.best_path(found)[0]) == "the story is told here at some length"
 
 
+def test_language_samples_reach_the_end_of_long_texts(spark):
+    texts, _ = languages.sample(documents(spark, [" ".join(f"w{i}" for i in range(9000)), "a short one"]))
+    long, short = sorted(texts, key=len, reverse=True)
+    found = [int(w[1:]) for w in long.split()]
+    assert short == "a short one" and len(long) <= languages.SAMPLE_CHARS
+    assert found == sorted(found) and found[0] < 100 and found[-1] > 8900 and any(4000 < i < 5500 for i in found)
+
+
 def test_models_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = languages.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
