@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-POWERS_KEPT = 9 << 20
+SLICE_BYTES = 1 << 20
+HASH_BYTES = 1 << 18  # hashed together; a longer word is hashed alone
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
@@ -33,7 +33,7 @@ def _power(name: str, base: np.uint64, size: int) -> np.ndarray:
         have = np.full(size, base, np.uint64)
         have[0] = 1
         have = np.multiply.accumulate(have)
-        if size <= POWERS_KEPT:
+        if size <= HASH_BYTES + 1:
             _powers[name] = have
     return have[:size]
 
@@ -84,12 +84,18 @@ class Slice:
         return np.searchsorted(start, self.bounds)
 
     def hashes(self, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of every byte range; equal bytes give equal hashes anywhere."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWERED if lower else _VALUES)[self.data] * _power("up", _BASE, len(self.data)),
-                  out=sums[1:])
-        down = _power("down", _INVERSE, len(self.data) + 1)
-        return mix((sums[end] - sums[start]) * down[start])
+        """A 64-bit hash of every byte range, in rising order; equal bytes give equal hashes anywhere."""
+        table, out, done = _LOWERED if lower else _VALUES, np.empty(len(start), np.uint64), 0
+        while done < len(start):
+            base = int(start[done])
+            stop = max(done + 1, int(np.searchsorted(end, base + HASH_BYTES, "right")))
+            size = int(end[stop - 1]) - base
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(table[self.data[base:base + size]] * _power("up", _BASE, size), out=sums[1:])
+            a, b = start[done:stop] - base, end[done:stop] - base
+            out[done:stop] = mix((sums[b] - sums[a]) * _power("down", _INVERSE, size + 1)[a])
+            done = stop
+        return out
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
