@@ -37,6 +37,7 @@ from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
 
 GROWTH = 1.4  # between the size classes; at least 1 / similarity
+ROWS = 500  # whose shingles a task holds together
 FIRST_PIVOTS, MORE_PIVOTS = 1, 32  # of a region, and times as many in every further round
 
 
@@ -58,6 +59,13 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
             yield part.first_row + row, own
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of few rows, as a text's shingles and blocks take many times its own memory."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS):
+            yield batch.slice(row, ROWS)
+
+
 def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     """Hashes that two different sets share at least one of if their similarity is ``percent`` or more.
 
@@ -129,7 +137,7 @@ def node_of(own: np.ndarray) -> int | None:
 def nodes(docs: DataFrame, size: int) -> DataFrame:
     """key (of the row), doc_id, n_shingles, node (hash of the set; null if empty) and parities of every row."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             count, node, parity, parity_long = [], [], [], []
             for _, own in shingle_sets(batch.column("text"), size):
                 count.append(len(own))
@@ -149,7 +157,7 @@ def regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(region, node) for the blocks of every set; a task gives those of equal sets once."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in parts(batches):
             keys, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for _, own in shingle_sets(batch.column("text"), size):
                 node = node_of(own)
@@ -184,7 +192,7 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(node, own) with the shingle set of every wanted (key, node)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             own = _lists([x for _, x in shingle_sets(batch.column("text"), size)])
             yield pa.RecordBatch.from_arrays([batch.column("node"), own], ["node", "own"])
 

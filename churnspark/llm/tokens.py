@@ -3,12 +3,14 @@
 Both supported tokenizers split a text before they merge bytes, and never across the cuts made
 here: before white space, and between an ASCII letter or digit and ASCII punctuation.  So each
 distinct piece is encoded once and its ids are copied to every place where it stands.
-Strings of special tokens inside a text are ordinary text.
+Strings of special tokens inside a text are ordinary text: the cuts run through them.  So a special
+token can stand between pieces that are encoded together, which is faster than one call for each.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,8 @@ from churnspark.llm.words import SPACES, Slice, slices
 
 SLOTS = 1 << 20
 POOL = 12 << 20
-TOKEN_SLICE = 8 << 20
+TOKEN_SLICE = 2 << 20
+TOGETHER = 64  # pieces that are encoded as one text
 
 _WORD_END = np.zeros(256, bool)
 _WORD_END[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -42,7 +45,11 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = self.tokenizer.get_added_tokens_decoder()
+        if not special or not all(re.search(r"[A-Za-z0-9][^\sA-Za-z0-9']", x.content) for x in special.values()):
+            raise ValueError("every special token must hold a letter before a punctuation mark, where texts are cut")
+        self.between, token = max(special.items())
+        self.mark = token.content
         self.key = np.zeros(SLOTS, np.uint64)
         self.at = np.zeros(SLOTS, np.int64)
         self.size = np.full(SLOTS, -1, np.int32)
@@ -86,11 +93,14 @@ class Encoder:
             pieces = [body[a:b].decode("utf-8", "replace")
                       for a, b in zip(start[seen[new]].tolist(), end[seen[new]].tolist())]
             for k in range(0, len(pieces), 20_000):
-                ids = [x.ids for x in self.tokenizer.encode_batch_fast(
-                    pieces[k:k + 20_000], add_special_tokens=False)]
                 some = new[k:k + 20_000]
-                size[some] = np.fromiter(map(len, ids), np.int64, len(ids))
-                flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size[some].sum()))
+                lines = [self.mark.join([*pieces[j:min(j + TOGETHER, k + len(some))], ""])
+                         for j in range(k, k + len(some), TOGETHER)]
+                flat = np.concatenate([np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(
+                    lines, add_special_tokens=False)])
+                last = flat == self.between
+                size[some] = np.diff(np.flatnonzero(last), prepend=-1) - 1
+                flat = flat[~last]
                 if self.used + len(flat) > len(self.pool):
                     self.pool = np.concatenate([self.pool, np.empty(len(flat) + POOL, np.uint32)])
                 self.pool[self.used:self.used + len(flat)] = flat
