@@ -195,9 +195,13 @@ def _find_block(texts: DataFrame, block: Items, min_score: float) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaked = find_items(docs, benchmark, min_score).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    """The documents that hold no benchmark item; all columns stay, whatever their names.
+
+    Rows with the doc_id of a leaked document go with it; null texts and rows without a doc_id stay.
+    """
+    leaked = find_items(docs, benchmark, min_score).select(F.col("doc_id").alias("leaked")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("key"))
+    return rows.join(leaked, F.col("key") == F.col("leaked"), "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspark.llm.words import SPACES, Slice, forget_powers, slices
@@ -22,9 +22,8 @@ from churnspark.sources.tables import read_table
 
 STRETCH = 64
 BITS = 18
-SAMPLE_TEXTS = 4_000  # that a model is fitted on, at most
-SAMPLE_CHARS = 4_000  # of a text in the sample, at most
-SAMPLE_PARTS = 8  # that they are taken from in a longer text
+SAMPLE = 16_000  # stretches of text that a model is fitted on
+SAMPLE_CHARS = 500  # of such a stretch
 STEPS = 400
 BATCH = 96  # stretches
 HELD_OUT = "pmod(crc32(coalesce(cast(doc_id as string), '')), 3) = 1"
@@ -183,22 +182,21 @@ def label_texts(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, lang_pred string, score double")
 
 
-def spread(text: Column) -> Column:
-    """The text, or of a long one equal parts from its beginning to its end, without words cut in two."""
-    size = SAMPLE_CHARS // SAMPLE_PARTS
-    step = (F.length(text) - size) / (SAMPLE_PARTS - 1)
-    parts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PARTS - 1)), lambda k: F.regexp_replace(
-        F.substring(text, F.floor(k * step).cast("int") + 1, F.lit(size - 1)), r"^\S+\s|\s\S+$", ""))
-    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(parts, " "))
+def sample(docs: DataFrame, size: int = SAMPLE) -> tuple[list[str], list[str]]:
+    """About ``size`` stretches of text and their languages, as many of each language where it has them.
 
-
-def sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> tuple[list[str], list[str]]:
-    """At most ``size`` texts and languages, an even number of each language, chosen by hash."""
+    Stretches of all texts are drawn alike, by a hash, so only those drawn leave their task.
+    """
     known = docs.where("lang is not null and text is not null")
-    names = [r.lang for r in known.select("lang").distinct().collect()]
-    rows = [r for name in sorted(names) for r in known.where(F.col("lang") == name)
-            .select(F.xxhash64("doc_id", "text").alias("order"), spread(F.col("text")).alias("text"), "lang")
-            .orderBy("order").limit(size // len(names)).collect()]
+    there = {r.lang: r.n for r in known.groupBy("lang").agg(F.sum(1 + F.floor(F.length("text") / SAMPLE_CHARS)).alias("n")).collect()}
+    if not there:
+        return [], []
+    share = F.create_map(*(x for name, n in there.items() for x in (F.lit(name), F.lit(min(1.0, size / len(there) / n)))))
+    place = F.sequence(F.lit(0), F.floor(F.length("text") / SAMPLE_CHARS).cast("int"))
+    drawn = F.filter(place, lambda k: F.pmod(F.xxhash64("doc_id", F.length("text"), k), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    part = F.substring("text", F.col("place") * SAMPLE_CHARS + 1, F.lit(SAMPLE_CHARS))
+    cut = F.when(F.length("text") > SAMPLE_CHARS, F.regexp_replace(part, r"^\S+\s|\s\S+$", "")).otherwise(part)
+    rows = known.select("lang", "text", F.explode(drawn).alias("place")).select(cut.alias("text"), "lang").collect()
     return [r.text for r in rows], [r.lang for r in rows]
 
 

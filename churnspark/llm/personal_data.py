@@ -2,7 +2,7 @@
 
 Four kinds have fixed forms: email, ip, card and phone.  Identifiers without one are found by
 bootstrapping.  Candidates are tokens of at least eight characters with a digit.  Those that look
-like keys (long hex strings, access key ids) and all values of a fixed form are the seeds; the label
+like keys (long hex strings with a letter, access key ids) and all values of a fixed form are the seeds; the label
 before a value (``password=``, ``ssn: ``) is its pattern.  A pattern's confidence is the share of known values among the
 different values that follow it; patterns above the limit make their other values known, which
 again raises the patterns those values have elsewhere, until no value is added.  The graph of patterns and values is scored
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnspark.llm.expressions import let, row_key
+from churnspark.llm.expressions import let, row_key, whole_rows, with_text
 from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
 
@@ -26,9 +26,9 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z_/+-]{0,64}+[0-9][A-Za-z0-9_/+-]*+"
+TOKEN = r"(?<![A-Za-z0-9_/+-])[A-Za-z_/+-]*+[0-9][A-Za-z0-9_/+-]*+"
 LABEL = r"([A-Za-z_]{1,40}\s{0,3}[=:#\"'][^A-Za-z0-9]{0,8})$"
-SEED = r"^(?:[0-9a-f]{16,}|AKIA[0-9A-Z]{16})$"
+SEED = r"^(?:(?=[0-9]*[a-f])[0-9a-f]{16,}|AKIA[0-9A-Z]{16})$"
 CONFIDENCE = 0.6
 SUPPORT = 2  # known values that a pattern needs
 
@@ -152,23 +152,25 @@ def described(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """The documents with every span replaced by its kind in brackets; n_chars is that of the new text."""
+    """The documents with every span replaced by its kind in brackets; n_chars is that of the new text.
+
+    All rows and columns stay, whatever their names; null texts stay null.
+    """
     found = find_spans(docs).where(F.size("spans") > 0).groupBy(F.col("row").alias("of_row")).agg(
         F.first("spans").alias("spans"))
-    names = F.array(*(F.lit(f"[{x.upper()}]") for x in KINDS))
+    names, old = F.array(*(F.lit(f"[{x.upper()}]") for x in KINDS)), F.col("doc.text")
 
     def cover(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        gap = F.substring(old, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         name = F.when(span["start"] >= state["at"], F.get(names, span["kind"])).otherwise("")
         return F.struct(F.greatest(span["end"], state["at"]).alias("at"),
                         F.array_append(state["parts"], F.concat(gap, name)).alias("parts"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     covered = F.aggregate("spans", begin, cover, lambda x: F.concat(
-        F.array_join(x["parts"], ""), F.substring(F.col("text"), x["at"] + 1, F.length("text"))))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(covered)
-    return (docs.withColumn("_row", row_key("doc_id", "text")).join(found, F.col("_row") == F.col("of_row"), "left")
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+        F.array_join(x["parts"], ""), F.substring(old, x["at"] + 1, F.length(old))))
+    rows = whole_rows(docs).join(found, F.col("row") == F.col("of_row"), "left")
+    return with_text(rows, F.when(F.col("spans").isNull(), old).otherwise(covered), docs.columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

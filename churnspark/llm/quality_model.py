@@ -47,6 +47,7 @@ def statistics(docs: DataFrame) -> DataFrame:
 
                 words, size = np.diff(first), np.diff(part.bounds)
                 same = np.concatenate([[False], keys[1:] == keys[:-1]])[:len(keys)]
+                same[first[:-1][first[:-1] < len(keys)]] = False  # the word before a text's first is another text's
                 lines = per_text(part.data == 10, part.bounds) + 1
                 n, chars = np.maximum(words, 1), np.maximum(size, 1)
                 rows.append(np.stack([

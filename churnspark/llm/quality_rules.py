@@ -4,6 +4,8 @@ The rules on shape look at one document.  The line rule counts, for every host,
 hold a line (compared in lower case with single spaces).  Copies of one document hold the same
 lines without those being boilerplate, so documents with all lines equal count once.  Lines that
 enough different documents hold are removed, and a document of which too little is left is rejected.
+What such documents share must not vanish altogether, as near copies of one article share most of it:
+of all that are depleted by the same lines the first one stays whole.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnspark.llm.expressions import SPACE, let, row_key, words
+from churnspark.llm.expressions import let, row_key, whole_rows, with_text, words
 from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
 
@@ -72,10 +74,10 @@ def common_lines(measured: DataFrame, contents: int = LINE_CONTENTS) -> DataFram
 
 def judge(docs: DataFrame, host: str = "source", contents: int = LINE_CONTENTS,
           min_left: float = MIN_LEFT) -> DataFrame:
-    """The verdict on every document: its measures, base_failed, common (hashes of removed lines), kept.
+    """The verdict on every document: its measures, row (hash of key and text), base_failed, common, kept.
 
-    Null texts count as empty and fail the base rules.  Null hosts are one host.  A repeated row
-    gets the same verdict each time.
+    ``common`` has the hashes of the lines to remove.  Null texts count as empty and fail the base rules.
+    Null hosts are one host.  A repeated row gets the same verdict each time.
     """
     measured = reliable_checkpoint(measures(docs, host))
     lines = measured.select("host", "row", F.explode(F.array_distinct("lines.line")).alias("line"))
@@ -84,21 +86,32 @@ def judge(docs: DataFrame, host: str = "source", contents: int = LINE_CONTENTS,
                .groupBy(F.col("row").alias("of_row")).agg(F.collect_set("line").alias("common")))
     left = F.aggregate("lines", F.lit(0).cast("long"),
                        lambda n, x: n + F.when(F.array_contains("common", x["line"]), 0).otherwise(x["words"]))
-    return (measured.join(removed, F.col("row") == F.col("of_row"), "left").drop("of_row")
-            .withColumn("words_left", F.when(F.col("common").isNull(), F.col("n_words")).otherwise(left))
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_left * F.col("n_words"))))
+    judged = reliable_checkpoint(
+        measured.join(removed, F.col("row") == F.col("of_row"), "left")
+        .withColumn("words_left", F.when(F.col("common").isNull(), F.col("n_words")).otherwise(left)).drop("of_row", "lines")
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+        .withColumn("depleted", ~F.col("base_failed") & (F.col("words_left") < min_left * F.col("n_words"))))
+    first = (judged.where("depleted").groupBy("host", F.sort_array("common").alias("common"))
+             .agg(F.min(F.struct("doc_id", "row"))["row"].alias("of_row")).select("of_row").distinct())
+    whole = F.col("of_row").isNotNull()
+    return (judged.join(first, F.col("row") == F.col("of_row"), "left")
+            .withColumn("words_left", F.when(whole, F.col("n_words")).otherwise(F.col("words_left")))
+            .withColumn("common", F.when(~whole, F.col("common")))
+            .withColumn("kept", ~F.col("base_failed") & (whole | ~F.col("depleted"))).drop("of_row", "depleted"))
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass, without their common lines; n_chars is that of the new text."""
+    """The documents that pass, without their common lines; n_chars is that of the new text.
+
+    All columns stay, whatever their names.  Null and empty texts go; repeated rows stay or go together.
+    """
     verdict = judge(docs, host).where("kept").groupBy(F.col("row").alias("of_row")).agg(
         F.first("common").alias("common"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", line_hash(x))), "\n")
-    text = F.when(F.col("common").isNull(), F.col("text")).otherwise(rest)
-    kept = docs.withColumn("_row", row_key("doc_id", "text")).join(verdict, F.col("_row") == F.col("of_row"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    old = F.col("doc.text")
+    rest = F.array_join(F.filter(F.split(old, "\n"), lambda x: ~F.array_contains("common", line_hash(x))), "\n")
+    kept = whole_rows(docs).join(verdict, F.col("row") == F.col("of_row"))
+    return with_text(kept, F.when(F.col("common").isNull(), old).otherwise(rest), docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

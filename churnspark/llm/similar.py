@@ -278,10 +278,15 @@ def _renamed(rows: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of every group the one with the smallest doc_id stays."""
-    first = similar_groups(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """The documents without near copies: of every group the one with the smallest doc_id stays.
+
+    All columns stay, whatever their names.  Of rows with one doc_id one stays; rows without it all stay,
+    as do documents without words.
+    """
+    first = similar_groups(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("key"))
+    kept = rows.join(first, F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"])
+    return kept.union(rows.where("key is null")).select("doc.*")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

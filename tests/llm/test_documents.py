@@ -91,7 +91,51 @@ def test_common_lines_beside_copies_and_on_pages_of_little_else(spark):
     assert found.count() == 430 and found.where(F.col("text").contains(footer)).isEmpty()
     frame = "\n".join(body(f"menu{k}", 10) for k in range(19))
     rows = quality_rules.judge(documents(spark, [f"{frame}\n{body(f'own{k}', 10)}" for k in range(40)])).collect()
-    assert all(r.words_left == 10 and not r.base_failed and not r.kept for r in rows)
+    assert not any(r.base_failed for r in rows) and [r.doc_id for r in rows if r.kept] == [0]
+    assert all(r.words_left == (10 if r.doc_id else 200) for r in rows)
+
+
+@pytest.mark.parametrize("copies", [19, 25])
+@pytest.mark.parametrize("same_line", [True, False])
+def test_near_copies_keep_one(spark, copies, same_line):
+    """Copies of an article that differ in a line are no boilerplate: the rules and the join leave one."""
+    lines = [" ".join(f"p{k}x{i}" for i in range(20)) for k in range(40)]
+    texts = []
+    for c in range(copies):
+        own = list(lines)
+        own[5 if same_line else c % 40] = f"a line of copy {c} alone"
+        texts.append("\n".join(own))
+    good = quality_rules.keep_good(documents(spark, texts))
+    left = similar.keep_one_of_each(good).collect()
+    assert len(left) == 1 and left[0].text == texts[left[0].doc_id]
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = ["row", "common", "of_row", "spans", "doc", "key", "first", "leaked", "new", "_row", "_first", "_leaked", "base", "host", "lines"]
+    body = " ".join(f"own{i}" for i in range(70))
+    docs = documents(spark, [f"{body} a@b.example", f"{body} a@b.example", None, ""]).drop("row").select(
+        "*", *(F.lit(f"mine {x}").alias(x) for x in names))
+    benchmark = spark.createDataFrame([(1, "some words that stand in no text at all")], "item_id long, text string")
+    for stage, left in ((quality_rules.keep_good, 2), (similar.keep_one_of_each, 3), (personal_data.redact, 4),
+                        (lambda x: decontamination.drop_leaked(x, benchmark), 4)):
+        rows = stage(docs)
+        assert rows.columns == docs.columns and rows.count() == left
+        assert all(r[x] == f"mine {x}" for r in rows.collect() for x in names)
+        assert stage(docs.limit(0)).count() == 0
+
+
+def test_statistics_of_a_text_stand_alone(spark):
+    texts = ["b a", "a c", "c", None, "c c", ""]
+    together = {r.doc_id: r.stats for r in quality_model.statistics(documents(spark, texts).coalesce(1)).collect()}
+    for k, text in enumerate(texts):
+        assert quality_model.statistics(documents(spark, [text])).first().stats == together[k]
+
+
+def test_plain_numbers_are_no_keys(spark):
+    # All numbers are made up for the test.
+    texts = ["order 2026011012345678901 and order 2026011012345678902", f"token={'0' * 40}{'7' * 3}ab"]
+    found = [r.text for r in personal_data.redact(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [texts[0], "token=[SECRET]"]
 
 
 def test_chat_examples(spark):
@@ -214,12 +258,16 @@ def test_main_text_within_a_layout_wrapper(wrapper, inner):
     assert main_text.text_under(found, main_text.best_path(found)[0]) == "the story is told here at some length"
 
 
-def test_language_samples_reach_the_end_of_long_texts(spark):
-    texts, _ = languages.sample(documents(spark, [" ".join(f"w{i}" for i in range(9000)), "a short one"]))
-    long, short = sorted(texts, key=len, reverse=True)
-    found = [int(w[1:]) for w in long.split()]
-    assert short == "a short one" and len(long) <= languages.SAMPLE_CHARS
-    assert found == sorted(found) and found[0] < 100 and found[-1] > 8900 and any(4000 < i < 5500 for i in found)
+def test_language_samples_are_drawn_from_all_texts_alike(spark):
+    long = " ".join(f"w{i}" for i in range(90_000))
+    docs = documents(spark, [long, "a short one", None, ""])
+    texts, names = languages.sample(docs, 10_000)
+    found = [int(w[1:]) for t in texts if t.startswith("w") for w in t.split()]
+    assert "a short one" in texts and set(names) == {"en"} and max(map(len, texts)) <= languages.SAMPLE_CHARS
+    assert found == sorted(found) and found[0] < 100 and found[-1] > 89_900 and len(found) > 87_000
+    few = languages.sample(docs, 100)[0]
+    assert 50 < len(few) < 160 and any(int(t.split()[0][1:]) > 80_000 for t in few if t.startswith("w"))
+    assert languages.sample(docs.limit(0)) == ([], [])
 
 
 def test_models_on_held_out_rows(spark, sf001):
