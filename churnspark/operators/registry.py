@@ -11,13 +11,14 @@ number of registered models is handled in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 from pyspark.sql.window import Window
 
 from churnspark.functions.text import alias_name, strip_space
+from churnspark.operators.ranks import broadcast_if_small
 
 EVENT_SCHEMA = StructType([
     StructField("event_id", LongType()),
@@ -105,6 +106,37 @@ def resolve_alias(events: DataFrame, runs: DataFrame) -> DataFrame:
             .select("model_name", "alias", "version", "run_id", "artifact_uri"))
 
 
+def resolve_at(requests: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per request the version, run and stored model that its alias stood for when it was submitted.
+
+    ``requests`` has batch_id, file_name, submitted_at, model_name and alias (trimmed, any case; null
+    means production).  Only events up to that time count, in order of event time and id.  ``status`` is
+    bad_file for names that don't end in ``.csv``, no_model where the alias points nowhere, else ok.  An
+    alias has few events, so its history is one value, and requests of a busy model stay where they are.
+    """
+    def history(kept: DataFrame, keys: list[str], *values: str) -> DataFrame:
+        return broadcast_if_small(kept.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.struct("event_ts", "event_id", *values))).alias("_" + values[0])))
+
+    def latest(name: str) -> Column:
+        return F.try_element_at(F.filter(name, lambda x: x["event_ts"] <= F.col("submitted_at")), F.lit(-1))
+
+    moves = events.where(F.col("action").isin("set_alias", "delete_alias")).withColumn("alias", F.lower(strip_space("alias")))
+    made = events.where(F.col("action") == "register")
+    asked = requests.select("batch_id", "file_name", "submitted_at", "model_name",
+                            F.coalesce(F.lower(strip_space("alias")), F.lit("production")).alias("alias"))
+    last = F.col("_last")
+    found = (asked.join(history(moves, ["model_name", "alias"], "action", "version"), ["model_name", "alias"], "left")
+             .withColumn("_last", latest("_action"))
+             .withColumn("status", F.when(~F.lower("file_name").endswith(".csv"), "bad_file")
+                         .when(F.coalesce(last["action"] == "set_alias", F.lit(False)), "ok").otherwise("no_model"))
+             .withColumn("version", F.when(F.col("status") == "ok", last["version"])))
+    return (found.join(history(made, ["model_name", "version"], "run_id"), ["model_name", "version"], "left")
+            .withColumn("run_id", latest("_run_id")["run_id"])
+            .join(runs.select("run_id", "artifact_uri"), "run_id", "left")
+            .select("batch_id", "model_name", "alias", "status", "version", "run_id", "artifact_uri"))
+
+
 def _run_metrics(runs: DataFrame, prefix: str) -> DataFrame:
     return runs.select(
         F.col("run_id").alias(f"{prefix}_run_id"),

@@ -156,6 +156,12 @@ def resolve_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.resolve_alias(r.events, r.runs)
 
 
+def model_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model version, run and stored model behind every scoring request when it was submitted."""
+    r = _reg(spark, data_dir)
+    return R.resolve_at(read_table(spark, data_dir, "scoring_batches"), r.events, r.runs)
+
+
 def is_better(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's best run beats its production run."""
     r = _reg(spark, data_dir)

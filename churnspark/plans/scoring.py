@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from churnspark.operators.scoring import (BASELINE_SCORER, LinearScorer, predict
                                           score_with_model)
 from churnspark.operators.split import assign_split, select_features as select
 from churnspark.plans.common import cleaned_customers, uploads
-from churnspark.session import fresh_store_path
+from churnspark.session import fresh_store_path, reliable_checkpoint
 from churnspark.settings import DEFAULTS
 from churnspark.sources import csv_text as CSV
 from churnspark.sources.tables import TableStore, read_table
@@ -164,32 +165,58 @@ def batch_rows(batches: DataFrame, schema: StructType = SCORING_SCHEMA) -> tuple
     return good, bad_files.unionByName(bad_lines)
 
 
-def score_csv_batches(batches: DataFrame, scorer: LinearScorer, threshold: float | None = None):
-    """Prediction-log rows for every accepted scoring file; returns ``(log_rows, rejects)``."""
+def score_csv_batches(batches: DataFrame, scorer: LinearScorer | None = None, threshold: float | None = None,
+                      registry=None):
+    """Prediction-log rows for every accepted scoring file; returns ``(log_rows, rejects)``.
+
+    With a ``registry`` each file gets the model that its alias stood for when it was submitted, and the
+    log has that version.  A file that no saved model can score is a reject.  A ``scorer`` passed in
+    scores all files instead.
+    """
     threshold = DEFAULTS.monitor.scoring_threshold if threshold is None else threshold
     good, rejects = batch_rows(batches)
     meta = batches.select("batch_id", F.coalesce(strip_space("alias"), F.lit("Production")).alias("_alias"))
+    if registry is not None:
+        models = R.resolve_at(batches, registry.events, registry.runs).select(
+            "batch_id", F.col("version").alias("model_version"), "status", "artifact_uri")
+        meta = meta.join(models, "batch_id", "left")
+    elif scorer is None:
+        raise ValueError("scoring needs a registry or a scorer")
+    else:
+        meta = meta.withColumn("model_version", F.lit(None).cast("int"))
+    meta = reliable_checkpoint(meta)
     prepared, bad_values = prepare_scoring_input(
         good.drop("line_no", "malformed", "invalid"), label="churn",
         numeric_text=("totalcharges", "monthlycharges"), ignore=("_has_label",))
     # the label is unknown when the file has no label column
     prepared = prepared.join(good.select("batch_id", "_has_label").dropDuplicates(["batch_id"]), "batch_id")
-    prepared = prepared.withColumn("actual", F.when(F.col("_has_label"), F.col("actual")))
-    scored = score(prepared.join(F.broadcast(meta), "batch_id"), scorer, threshold)
-    log = prediction_log(scored, F.col("_alias"), threshold, extra=("batch_id",))
+    prepared = prepared.withColumn("actual", F.when(F.col("_has_label"), F.col("actual"))).join(F.broadcast(meta), "batch_id")
     rejects = rejects.unionByName(bad_values.select("batch_id", F.lit(None).cast("long").alias("line_no"), "reason"))
-    return log, rejects
+    if scorer is not None:
+        scored = score(prepared, scorer, threshold)
+    else:
+        uris = [r[0] for r in meta.where("artifact_uri is not null").select("artifact_uri").distinct().collect()]
+        parts = [score_with_model(prepared.where(F.col("artifact_uri") == uri), PipelineModel.load(uri), threshold) for uri in uris]
+        none = score(prepared.where(F.lit(False)), BASELINE_SCORER, threshold)
+        scored = reduce(DataFrame.unionByName, parts, none)
+        rejects = rejects.unionByName(meta.where("status <> 'bad_file' and artifact_uri is null").select(
+            "batch_id", F.lit(None).cast("long").alias("line_no"), F.lit("no saved model behind the alias").alias("reason")))
+    return prediction_log(scored, F.col("_alias"), threshold, extra=("batch_id", "model_version")), rejects
 
 
 def score_csv_batch(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Score every submitted CSV file with the baseline scorecard and append to the log."""
+    """Score every submitted CSV file with the baseline scorecard and append to the log.
+
+    The log also has the model version that each file's alias stood for; the rows of this call are returned.
+    """
+    from churnspark.plans.registry import Registry
     store = TableStore(spark, store_path or fresh_store_path(spark, "score_csv"))
-    batches = read_table(spark, data_dir, "scoring_batches")
-    log, rejects = score_csv_batches(batches, BASELINE_SCORER)
-    today = _dt.date.today()
-    store.append(log.withColumn("date", F.lit(today)), LOG_TABLE, check_schema=False)
+    log, rejects = score_csv_batches(read_table(spark, data_dir, "scoring_batches"), BASELINE_SCORER,
+                                     registry=Registry.from_dir(spark, data_dir))
+    log = reliable_checkpoint(log)
+    store.append(log.withColumn("date", F.lit(_dt.date.today())), LOG_TABLE, check_schema=False)
     store.append(rejects, REJECT_TABLE, check_schema=False)
-    return store.read(LOG_TABLE).select(*log.columns)
+    return log.drop("model_version")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from churnspark.functions.time import MICROS_PER_DAY, utc_micros
 from churnspark.operators import drift as D
 from churnspark.operators.clean import clean_rows
 from churnspark.operators.monitor import threshold_table
+from churnspark.session import reliable_checkpoint
 from churnspark.settings import DEFAULTS
 from churnspark.sources.tables import TableStore
 
@@ -54,75 +55,103 @@ def run(stream_writer, checkpoint: str, available_now: bool = True, timeout: flo
     return q
 
 
+def unseen(rows: DataFrame, store: TableStore, name: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` came in no other micro-batch, one of each; their keys are remembered under ``name``.
+
+    Rows may come late and in any order, so this compares with all keys stored so far, not with those
+    of a stretch of time.  A micro-batch that is run again gets the same rows again.
+    """
+    rows = rows.dropDuplicates(keys)
+    if store.exists(name):
+        before = store.read(name).where(F.col("batch") != batch_id).drop("batch")
+        rows = rows.join(before, keys, "left_anti")
+    rows = reliable_checkpoint(rows)
+    write_batch(rows.select(*keys), store, name, batch_id)
+    return rows
+
+
 # ---------------------------------------------------------------- accuracy per day
 
-def start_accuracy(stream: DataFrame, store: TableStore, lateness_days: int | None = None,
-                   dedupe_delay: str = "1 day", available_now: bool = True):
+def start_accuracy(stream: DataFrame, store: TableStore, lateness_days: int | None = None, available_now: bool = True):
     """Per micro-batch: count labelled rows per alias and UTC day, rows past the lateness bound aside.
 
-    Redelivered copies (same log_id, identical rows) are dropped with state
-    bounded by a watermark on arrival time.  A row counts when it arrives
-    before its day's end plus the allowed lateness; later rows go to the
-    ``late`` side table.
+    A row counts when it was logged before its day's end plus the allowed lateness, and once however
+    often it is delivered; later rows go to the ``accuracy_late`` side table.  A day is emitted when a row
+    logged after its bound arrives.  Should rows that still count arrive after that, as from files out of
+    order, the day is emitted anew and the latest emission holds.
     """
-    days = DEFAULTS.monitor.lateness_days if lateness_days is None else lateness_days
-    rows = stream.withWatermark("logged_at", dedupe_delay).dropDuplicatesWithinWatermark(["log_id"])
-    day_start = F.floor(F.unix_micros("scored_at") / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
-    rows = rows.withColumn("_start", day_start).withColumn(
-        "_bound", F.col("_start") + F.lit((1 + days) * MICROS_PER_DAY))
+    bound = (1 + (DEFAULTS.monitor.lateness_days if lateness_days is None else lateness_days)) * MICROS_PER_DAY
+    logged = F.unix_micros("logged_at")
+    day = F.floor(F.unix_micros("scored_at") / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull())
-        in_time = F.unix_micros("logged_at") < F.col("_bound")
-        parts = ok.where(in_time).groupBy(alias_name("model_name").alias("model_name"), "_start").agg(
-            F.count_if(F.col("predicted") == F.col("actual")).alias("correct"), F.count(F.lit(1)).alias("n"))
-        write_batch(parts, store, "accuracy_parts", batch_id)
-        write_batch(ok.where(~in_time).drop("_start", "_bound"), store, "accuracy_late", batch_id)
-        seen = batch.agg(F.max(F.unix_micros("logged_at")).alias("max_logged"))
-        write_batch(seen, store, "accuracy_progress", batch_id)
-        # windows whose lateness bound has passed are final: emit each once
-        progress = store.read("accuracy_progress").agg(F.max("max_logged")).first()[0]
-        if progress is not None:
-            done = store.read("accuracy_parts").where(
-                F.col("_start") + F.lit((1 + days) * MICROS_PER_DAY) <= F.lit(progress))
-            if store.exists("accuracy_emitted"):
-                before = store.read("accuracy_emitted").where(F.col("batch") != batch_id)
-                done = done.join(before.select("model_name", "_start"), ["model_name", "_start"], "left_anti")
-            closed = done.groupBy("model_name", "_start").agg(F.sum("correct").alias("correct"),
-                                                              F.sum("n").alias("n"))
-            write_batch(closed, store, "accuracy_emitted", batch_id)
-
-    return run(rows.writeStream.foreachBatch(each), store.path("_checkpoint_accuracy"), available_now)
-
-
-def accuracy_result(store: TableStore, thresholds: DataFrame) -> DataFrame:
-    """Accuracy, count, threshold and alert per alias and day, from all micro-batches' counts."""
-    parts = store.read("accuracy_parts").groupBy("model_name", "_start").agg(
-        F.sum("correct").alias("correct"), F.sum("n").alias("sample_count"))
+        known = batch.where(F.col("actual").isNotNull() & F.col("predicted").isNotNull()).withColumn("_start", day)
+        counted = unseen(known.where(logged < F.col("_start") + bound).select(
+            "_start", "log_id", alias_name("model_name").alias("model_name"), (F.col("predicted") == F.col("actual")).alias("right")),
+            store, "accuracy_seen", batch_id, ["_start", "log_id"])
+        write_batch(counted.groupBy("model_name", "_start").agg(
+            F.count_if("right").alias("correct"), F.count(F.lit(1)).alias("n")), store, "accuracy_parts", batch_id)
+        write_batch(known.where(logged >= F.col("_start") + bound).drop("_start"), store, "accuracy_late", batch_id)
+        write_batch(batch.agg(F.max(logged).alias("max_logged")), store, "accuracy_progress", batch_id)
+        due = accuracy_days(store).where(F.col("_start") + bound <= accuracy_progress(store))
+        if store.exists("accuracy_emitted"):
+            due = due.join(emitted_days(store, batch_id), ["model_name", "_start", "correct", "n"], "left_anti")
+        write_batch(reliable_checkpoint(due), store, "accuracy_emitted", batch_id)
+
+    return run(stream.writeStream.foreachBatch(each), store.path("_checkpoint_accuracy"), available_now)
+
+
+def accuracy_progress(store: TableStore) -> int:
+    """The latest time (in microseconds) at which a row that has arrived was logged."""
+    return store.read("accuracy_progress").agg(F.max("max_logged")).first()[0] or 0
+
+
+def accuracy_days(store: TableStore) -> DataFrame:
+    """Counts per alias and day, summed over the micro-batches."""
+    return store.read("accuracy_parts").groupBy("model_name", "_start").agg(
+        F.sum("correct").alias("correct"), F.sum("n").alias("n"))
+
+
+def emitted_days(store: TableStore, before: int | None = None) -> DataFrame:
+    """The latest emission of every alias and day, optionally of the micro-batches before one."""
+    rows = store.read("accuracy_emitted")
+    rows = rows if before is None else rows.where(F.col("batch") < before)
+    return rows.groupBy("model_name", "_start").agg(F.max(F.struct("batch", "correct", "n")).alias("last")).select(
+        "model_name", "_start", "last.correct", "last.n")
+
+
+def accuracy_result(store: TableStore, thresholds: DataFrame, lateness_days: int | None = None) -> DataFrame:
+    """Accuracy, count, threshold and alert per alias and day, and whether the day is closed.
+
+    Closed days are those the stream has emitted; days still open to late rows are given as they stand.
+    """
+    bound = (1 + (DEFAULTS.monitor.lateness_days if lateness_days is None else lateness_days)) * MICROS_PER_DAY
+    passed = F.col("_start") + bound <= accuracy_progress(store)
+    days = emitted_days(store).withColumn("closed", F.lit(True)).union(
+        accuracy_days(store).where(~passed).withColumn("closed", F.lit(False)))
     th = threshold_table(thresholds).select("model_name", "threshold")
-    return (parts.join(F.broadcast(th), "model_name", "left")
-            .select("model_name", F.timestamp_micros("_start").alias("window_start"),
-                    F.timestamp_micros(F.col("_start") + F.lit(MICROS_PER_DAY)).alias("window_end"),
-                    (F.col("correct") / F.col("sample_count")).alias("accuracy"), "sample_count", "threshold",
-                    F.coalesce((F.col("correct") / F.col("sample_count")) < F.col("threshold"), F.lit(False))
-                    .alias("alert")))
+    right = F.col("correct") / F.col("n")
+    return days.join(F.broadcast(th), "model_name", "left").select(
+        "model_name", F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(MICROS_PER_DAY)).alias("window_end"), right.alias("accuracy"),
+        F.col("n").alias("sample_count"), "threshold", F.coalesce(right < F.col("threshold"), F.lit(False)).alias("alert"), "closed")
 
 
 # ---------------------------------------------------------------- scoring
 
-def start_scoring(stream: DataFrame, store: TableStore, scorer, threshold: float | None = None,
-                  available_now: bool = True):
-    """Score each arriving file once; predictions go to the log, bad files and lines to rejects."""
+def start_scoring(stream: DataFrame, store: TableStore, scorer=None, threshold: float | None = None,
+                  available_now: bool = True, registry=None):
+    """Score each arriving file once; predictions go to the log, bad files and lines to rejects.
+
+    ``registry`` resolves the model that each file's alias stood for when it was submitted; a ``scorer``
+    passed in scores all files instead.
+    """
     from churnspark.plans.scoring import score_csv_batches
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        files = batch.dropDuplicates(["batch_id"])
-        if store.exists("scored_log"):
-            done = store.read("scored_log").where(F.col("batch") != batch_id).select("batch_id").distinct()
-            files = files.join(done, "batch_id", "left_anti")
-        log, rejects = score_csv_batches(files, scorer, threshold)
-        now = F.current_timestamp()
-        write_batch(log.withColumn("scored_at", now), store, "scored_log", batch_id)
+        files = unseen(batch, store, "scored_files", batch_id, ["batch_id"])
+        log, rejects = score_csv_batches(files, scorer, threshold, registry)
+        write_batch(log.withColumn("scored_at", F.current_timestamp()), store, "scored_log", batch_id)
         write_batch(rejects, store, "scoring_rejects", batch_id)
 
     return run(stream.writeStream.foreachBatch(each), store.path("_checkpoint_scoring"), available_now)
@@ -139,22 +168,26 @@ WEEK_OFFSET = "4 days"   # epoch day 0 is a Thursday; weeks start on Monday
 
 
 def start_drift(stream: DataFrame, store: TableStore, columns, first_window: _dt.date | None = None,
-                dedupe_delay: str = "1 day", available_now: bool = True):
-    """Per micro-batch: value counts of cleaned rows per weekly window of upload time."""
+                available_now: bool = True):
+    """Per micro-batch: value counts of cleaned rows per weekly window of upload time.
+
+    Rows equal in all but their load date count once, also when they arrive in different micro-batches.
+    """
     first = first_window or DEFAULTS.monitor.cutoff
-    rows = (stream.withWatermark("uploaded_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark([c for c in stream.columns if c != "date"]))
-    clean, _ = clean_rows(rows, keep=("uploaded_at",))
-    clean = clean.withColumn("_w", F.window("uploaded_at", "7 days", "7 days", WEEK_OFFSET).start)
-    clean = clean.where(F.unix_micros("_w") >= F.lit(utc_micros(first)))
+    compared = [c for c in stream.columns if c != "date"]
+    filled = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in compared] + [F.col(c).isNull() for c in compared]
+    rows = (stream.withColumn("_w", F.window("uploaded_at", "7 days", "7 days", WEEK_OFFSET).start)
+            .where(F.unix_micros("_w") >= F.lit(utc_micros(first)))
+            .withColumn("_one", F.xxhash64(*filled)).withColumn("_two", F.hash(*filled)))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        cells = D.cells(batch.withColumn("side", F.lit(D.CUR)), columns, "side", keys=["_w"])
-        counts = D.value_counts(cells, ["_w"])
-        write_batch(counts, store, "drift_counts", batch_id)
-        write_batch(batch.groupBy("_w").agg(F.count(F.lit(1)).alias("rows")), store, "drift_rows", batch_id)
+        new = unseen(batch, store, "drift_seen", batch_id, ["_w", "_one", "_two"]).drop("_one", "_two")
+        clean, _ = clean_rows(new, keep=("uploaded_at",))
+        cells = D.cells(clean.withColumn("side", F.lit(D.CUR)), columns, "side", keys=["_w"])
+        write_batch(D.value_counts(cells, ["_w"]), store, "drift_counts", batch_id)
+        write_batch(clean.groupBy("_w").agg(F.count(F.lit(1)).alias("rows")), store, "drift_rows", batch_id)
 
-    return run(clean.writeStream.foreachBatch(each), store.path("_checkpoint_drift"), available_now)
+    return run(rows.writeStream.foreachBatch(each), store.path("_checkpoint_drift"), available_now)
 
 
 def drift_result(store: TableStore, baseline: DataFrame, columns) -> DataFrame:
