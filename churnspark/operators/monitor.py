@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnspark.functions.text import alias_name, strip_space
+from churnspark.functions.text import alias_name, label_or_null, strip_space
 from churnspark.functions.time import before, utc_day
 from churnspark.operators import drift as D
 from churnspark.operators.metrics import accuracy, classification_metrics
+from churnspark.operators.ranks import broadcast_if_small, running_totals
+from churnspark.session import reliable_checkpoint
 from churnspark.settings import DEFAULTS
 
 
@@ -161,6 +163,44 @@ def monitoring_gauges(alerts: DataFrame, col_drift: DataFrame) -> DataFrame:
     return data.unionByName(perf).unionByName(flag).unionByName(val)
 
 
+def compare_versions(logs: DataFrame) -> DataFrame:
+    """Per registered model and version: how well its live probabilities rank and fit the known outcomes.
+
+    ``auc`` is the share of (churned, stayed) pairs in the right order, ties counting one half.  It comes
+    from running totals over counts of equal probabilities, so no version's rows are sorted in one task.
+    """
+    keys = ["registered_model", "model_version"]
+    p, y = F.col("probability"), F.col("actual")
+    rows = unique_logs(logs).where(y.isNotNull() & F.col("model_version").isNotNull() & p.isNotNull() & ~F.isnan(p))
+    counts = rows.groupBy(*keys, "probability").agg(F.sum("actual").alias("ones"), F.sum(1 - y).alias("zeros"))
+    below = F.col("cum_zeros") - F.col("zeros") / 2
+    ranked = running_totals(counts, keys, "probability", ["zeros"])
+    n, ones = F.sum(F.col("ones") + F.col("zeros")), F.sum("ones")
+    return ranked.groupBy(*keys).agg(
+        n.alias("n"), (ones / n).alias("churn_rate"), (F.sum(p * (F.col("ones") + F.col("zeros"))) / n).alias("mean_probability"),
+        (F.sum(F.col("ones") * (p - 1) ** 2 + F.col("zeros") * p ** 2) / n).alias("brier_score"),
+        F.try_divide(F.sum(F.col("ones") * below), ones * F.sum("zeros")).alias("auc"))
+
+
+def backfill_outcomes(logs: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The log, one row per log_id, with unknown outcomes taken from the customer's next upload; adds known_at.
+
+    The next upload is the earliest one after the scoring that has a known label; of several rows in it
+    one that churned counts.  Customers are compared without surrounding white space and case.  A customer has
+    few upload times, so their labels are one value, and a customer with very many log rows is no group.
+    """
+    known = (uploads.select(F.lower(strip_space("customerID")).alias("_customer"), "uploaded_at", label_or_null("Churn").alias("label"))
+             .where("label is not null and _customer is not null")
+             .groupBy("_customer", "uploaded_at").agg(F.max("label").alias("label"))
+             .groupBy("_customer").agg(F.sort_array(F.collect_list(F.struct("uploaded_at", "label"))).alias("_labels")))
+    rows = unique_logs(logs).drop("known_at").withColumn(
+        "_customer", F.when(F.col("actual").isNull(), F.lower(strip_space("customerid"))))
+    later = F.get(F.filter("_labels", lambda x: x["uploaded_at"] > F.col("scored_at")), F.lit(0))
+    found = rows.join(broadcast_if_small(reliable_checkpoint(known)), "_customer", "left").withColumn("_later", later)
+    return found.select(*(F.coalesce("actual", "_later.label").alias(c) if c == "actual" else F.col(c) for c in logs.columns if c != "known_at"),
+                        F.col("_later.uploaded_at").alias("known_at"))
+
+
 def evaluate_pair(logs: DataFrame, current: str = "Production", new: str = "Staging") -> DataFrame:
     """Metrics of two aliases on the same customers: each customer's latest labelled row per side."""
     rows = with_alias(labelled(logs)).where(F.col("alias").isin(current, new))

@@ -17,8 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -105,14 +104,6 @@ def forest(params: dict, seed: int, trees: int = 100) -> RandomForestClassifier:
                                   impurity=params["criterion"], seed=seed)
 
 
-def boosted(params: dict, seed: int, max_rounds: int = DEFAULTS.boost.max_rounds) -> GBTClassifier:
-    """Gradient-boosted trees on log loss, stopping early on the rows flagged for validation."""
-    return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic", maxIter=max_rounds,
-                         maxDepth=max(1, int(params["max_depth"])), stepSize=float(params["learning_rate"]),
-                         minInstancesPerNode=max(1, int(round(4 * float(params["min_child_weight"])))),
-                         validationIndicatorCol="_valid", validationTol=0.0, seed=seed)
-
-
 def fit(train: DataFrame, spec: FeatureSpec, estimator) -> PipelineModel:
     return Pipeline(stages=feature_stages(spec) + [estimator]).fit(train)
 
@@ -174,6 +165,7 @@ class FitResult:
     start_ms: int
     end_ms: int
     run_id: str = ""
+    losses: list | None = None   # validation loss of every round, for boosted trees
 
     def __post_init__(self):
         self.run_id = self.run_id or uuid.uuid4().hex

@@ -20,7 +20,7 @@ from churnspark.operators import monitor as M
 from churnspark.operators import profile as P
 from churnspark.operators.roles import categorical_features, numeric_features
 from churnspark.plans.common import cleaned_customers, uploads
-from churnspark.session import fresh_store_path
+from churnspark.session import fresh_store_path, reliable_checkpoint
 from churnspark.settings import DEFAULTS
 from churnspark.sources.tables import TableStore, read_table
 
@@ -97,6 +97,19 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dataset_drift(column_drift(spark, data_dir))
 
 
+def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and calibration of every model version on the prediction log."""
+    return M.compare_versions(read_table(spark, data_dir, "prediction_logs"))
+
+
+def backfill_outcomes(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Complete the log with later known outcomes, and store it for the accuracy jobs."""
+    store = TableStore(spark, store_path or fresh_store_path(spark, "outcomes"))
+    done = reliable_checkpoint(M.backfill_outcomes(read_table(spark, data_dir, "prediction_logs"), uploads(spark, data_dir)))
+    store.merge(done, "prediction_logs", ["log_id"], ["date"])
+    return done.select("log_id", "customerid", "model_name", "scored_at", "predicted", "actual", "known_at")
+
+
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift of outcome and prediction in the production log between scoring periods."""
     logs = M.unique_logs(M.model_logs(read_table(spark, data_dir, "prediction_logs"), "Production"))

@@ -8,12 +8,17 @@ the runs table of a store.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, MapType, StringType, StructField, StructType)
 
 from churnspark import settings
+from churnspark.operators import boosting as B
+from churnspark.operators import exact_tree
 from churnspark.operators import train as T
+from churnspark.operators.metrics import classification_metrics, with_scores
 from churnspark.operators.ranks import ordinal
 from churnspark.operators.split import assign_split, split_hash
 from churnspark.plans.common import cleaned_customers
@@ -32,6 +37,7 @@ RUNS_SCHEMA = StructType([
     StructField("artifact_uri", StringType()),
 ])
 
+METRICS = ("accuracy_score", "precision_score", "recall_score", "f1_score")
 FAMILIES = ("linearmodel", "decisiontree", "randomforest", "xgboost")
 
 # Training rows per partition of the cached feature vectors.
@@ -62,16 +68,21 @@ class TrainingData:
         return cls(cleaned_customers(spark, data_dir))
 
 
-def log_runs(store: TableStore, results: list, model_name: str, experiment_id: str = "churnspark",
+def log_runs(store: TableStore, results: list, model_name: str = settings.MODEL_NAME, experiment_id: str = "churnspark",
              developer: str = "churnspark") -> DataFrame:
-    """Append one run per fit (params, tags, metrics, times, model location); return the rows."""
+    """Save every model and append one run per fit (params, tags, metrics, times, model location); return the rows.
+
+    The runs are appended in one write after all models are saved, so no logged run lacks its model.
+    """
     spark = store.spark
+
+    def save(r) -> str:
+        uri = f"{store.root}/models/{r.run_id}"
+        r.model.write().overwrite().save(uri)
+        return uri
+
     rows = []
-    for r in results:
-        uri = None
-        if r.model is not None:
-            uri = f"{store.root}/models/{r.run_id}"
-            r.model.write().overwrite().save(uri)
+    for r, uri in zip(results, T.run_trials(save, results)):
         rows.append((r.run_id, experiment_id, model_name, r.family, "FINISHED", "active", r.start_ms, r.end_ms,
                      {k: str(v) for k, v in r.params.items()}, {"model": r.family, "developer": developer},
                      r.metrics["f1_score"], r.metrics["accuracy_score"], r.metrics["precision_score"],
@@ -97,14 +108,22 @@ def search_trees(data: TrainingData, family: str = "decisiontree", trials: int |
                                               make(p, seed)), params)
 
 
+def boosted_fits(data: TrainingData, params: list[dict], max_rounds: int | None = None, patience: int | None = None) -> list:
+    """Boosted trees for every configuration, each with its own patience, scored on all test rows."""
+    rounds = DEFAULTS.boost.max_rounds if max_rounds is None else max_rounds
+    start = int(time.time() * 1000)
+    fits = B.fit_all(data.train_vec, data.n_train, params, rounds, DEFAULTS.boost.patience if patience is None else patience)
+    found = {r.id: r for r in with_scores(B.confusion_of_all(data.test_vec, [m for m, _ in fits]), 4).collect()}
+    end = int(time.time() * 1000)
+    return [T.FitResult("xgboost", p, {k: float(found[i][k]) if i in found else 0.0 for k in METRICS},
+                        T.combine(data.features, model), start, end, losses=losses)
+            for i, (p, (model, losses)) in enumerate(zip(params, fits))]
+
+
 def search_boosted(data: TrainingData, trials: int | None = None, seed: int | None = None,
                    max_rounds: int | None = None) -> list:
     trials = DEFAULTS.boost.trials if trials is None else trials
-    seed = DEFAULTS.boost.seed if seed is None else seed
-    rounds = DEFAULTS.boost.max_rounds if max_rounds is None else max_rounds
-    params = T.draw_boost_params(trials, seed)
-    return T.run_trials(lambda p: T.timed_fit("xgboost", p, data.train_vec, data.test_vec, data.features,
-                                              T.boosted(p, seed, rounds)), params)
+    return boosted_fits(data, T.draw_boost_params(trials, DEFAULTS.boost.seed if seed is None else seed), max_rounds)
 
 
 def best_index(results: list) -> int:
@@ -118,13 +137,13 @@ def trials_frame(spark: SparkSession, results: list, keys) -> DataFrame:
     return spark.createDataFrame(rows, ["trial", *keys, "f1_score", "best"])
 
 
-def train_models_job(data: TrainingData, store: TableStore, families="linearmodel", model_name: str = "churn",
+def train_models_job(data: TrainingData, store: TableStore, families="linearmodel", model_name: str = settings.MODEL_NAME,
                      trials: int | None = None) -> DataFrame:
     """Train the requested families, log a run per fit, save the models; returns the logged runs.
 
     ``families`` is a list or comma-separated text (case ignored): linearmodel
     (the logistic sweep), decisiontree and randomforest (tree searches),
-    xgboost (boosted-tree search).  Searches save their best model.
+    xgboost (boosted-tree search).
     """
     if isinstance(families, str):
         families = [f for f in families.split(",")]
@@ -137,12 +156,7 @@ def train_models_job(data: TrainingData, store: TableStore, families="linearmode
         if fam == "linearmodel":
             results += sweep_logistic_fits(data)
         else:
-            found = search_boosted(data, trials) if fam == "xgboost" else search_trees(data, fam, trials)
-            best = best_index(found)
-            for i, r in enumerate(found):
-                if i != best:
-                    r.model = None
-            results += found
+            results += search_boosted(data, trials) if fam == "xgboost" else search_trees(data, fam, trials)
     logged = reliable_checkpoint(log_runs(store, results, model_name))
     return logged.select("run_id", "model_family", "params", "accuracy_score", "precision_score",
                          "recall_score", "f1_score")
@@ -194,7 +208,7 @@ def sweep_logistic(spark: SparkSession, data_dir: str, store_path: str | None =
     data = TrainingData.from_dir(spark, data_dir)
     results = sweep_logistic_fits(data)
     store = TableStore(spark, store_path or fresh_store_path(spark, "sweep"))
-    log_runs(store, results, "churn")
+    log_runs(store, results)
     return spark.createDataFrame([(int(r.params["C"]), *[r.metrics[k] for k in
                                   ("accuracy_score", "precision_score", "recall_score", "f1_score")])
                                   for r in results],
@@ -202,14 +216,15 @@ def sweep_logistic(spark: SparkSession, data_dir: str, store_path: str | None =
                                  "f1_score double")
 
 
+def _metrics_row(spark: SparkSession, r) -> DataFrame:
+    return spark.createDataFrame(
+        [(r.family, {k: str(v) for k, v in r.params.items()}, *[r.metrics[k] for k in METRICS])],
+        "model_family string, params map<string,string>, " + ", ".join(f"{k} double" for k in METRICS))
+
+
 def _single(spark, data_dir, family, params, estimator_of):
     data = TrainingData.from_dir(spark, data_dir)
-    r = T.timed_fit(family, params, data.train_vec, data.test_vec, data.features, estimator_of(params))
-    return spark.createDataFrame(
-        [(family, {k: str(v) for k, v in params.items()}, *[r.metrics[k] for k in
-          ("accuracy_score", "precision_score", "recall_score", "f1_score")])],
-        "model_family string, params map<string,string>, accuracy_score double, precision_score double, "
-        "recall_score double, f1_score double")
+    return _metrics_row(spark, T.timed_fit(family, params, data.train_vec, data.test_vec, data.features, estimator_of(params)))
 
 
 DEFAULT_TREE = {"max_depth": 5, "min_split": 2, "min_leaf": 1, "criterion": "gini"}
@@ -221,14 +236,25 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "decisiontree", DEFAULT_TREE, lambda p: T.tree(p, DEFAULTS.trees.seed))
 
 
+def train_decision_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of the exact greedy tree with the default depth."""
+    clean = assign_split(cleaned_customers(spark, data_dir))
+    spec = T.FeatureSpec.of(clean.drop("split"))
+    rows = reliable_checkpoint(exact_tree.as_features(clean, list(spec.numeric), list(spec.categorical), settings.LABEL)
+                               .select("split", "y", "numbers", "kinds"))
+    scored = exact_tree.fit_and_score(*(rows.where(F.col("split") == side) for side in ("train", "test")), DEFAULT_TREE["max_depth"])
+    found = classification_metrics(scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int")), actual="y")
+    return found.select("n", *METRICS)
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree forest with square-root feature sampling, scored on the test rows."""
     return _single(spark, data_dir, "randomforest", DEFAULT_TREE, lambda p: T.forest(p, DEFAULTS.trees.seed))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees (up to 1000 rounds, early stopping on validation rows), scored on the test rows."""
-    return _single(spark, data_dir, "xgboost", DEFAULT_BOOST, lambda p: T.boosted(p, DEFAULTS.boost.seed))
+    """Boosted trees (up to 1000 rounds, 50 of them without validation gain end it), scored on the test rows."""
+    return _metrics_row(spark, boosted_fits(TrainingData.from_dir(spark, data_dir), [DEFAULT_BOOST])[0])
 
 
 def tune_trees(spark: SparkSession, data_dir: str, family: str = "decisiontree",
@@ -236,28 +262,28 @@ def tune_trees(spark: SparkSession, data_dir: str, family: str = "decisiontree",
     """50 seeded tree configurations; one row per trial with its test F1 and the best flagged."""
     data = TrainingData.from_dir(spark, data_dir)
     results = search_trees(data, family)
-    best = best_index(results)
-    for i, r in enumerate(results):
-        if i != best:
-            r.model = None
-    log_runs(TableStore(spark, store_path or fresh_store_path(spark, "tune_trees")), results, "churn")
+    log_runs(TableStore(spark, store_path or fresh_store_path(spark, "tune_trees")), results)
     return trials_frame(spark, results, ["max_depth", "min_split", "min_leaf", "criterion"]).select(
         F.col("trial").cast("int"), F.col("max_depth").cast("int"), F.col("min_split").cast("int"),
         F.col("min_leaf").cast("int"), "criterion", "f1_score", "best")
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """50 seeded boosted-tree configurations (depth, learning rate, child weight); the best flagged."""
+def tune_boosted_trees_rows(spark: SparkSession, data_dir: str, store_path: str | None = None,
+                            max_rounds: int | None = None) -> DataFrame:
+    """50 seeded boosted-tree configurations with the rounds they took and their test F1; the best flagged."""
     data = TrainingData.from_dir(spark, data_dir)
-    results = search_boosted(data)
+    results = search_boosted(data, max_rounds=max_rounds)
+    log_runs(TableStore(spark, store_path or fresh_store_path(spark, "tune_boost")), results)
     best = best_index(results)
-    for i, r in enumerate(results):
-        if i != best:
-            r.model = None
-    log_runs(TableStore(spark, store_path or fresh_store_path(spark, "tune_boost")), results, "churn")
-    return trials_frame(spark, results, ["max_depth", "learning_rate", "min_child_weight"]).select(
-        F.col("trial").cast("int"), F.col("max_depth").cast("int"), "learning_rate", "min_child_weight",
-        "f1_score", "best")
+    rows = [(i + 1, r.params["max_depth"], r.params["learning_rate"], r.params["min_child_weight"],
+             r.losses.index(min(r.losses)) + 1, len(r.losses), r.metrics["f1_score"], i == best) for i, r in enumerate(results)]
+    return spark.createDataFrame(rows, "trial int, max_depth int, learning_rate double, min_child_weight double, "
+                                       "best_round int, rounds int, f1_score double, best boolean")
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """50 seeded boosted-tree configurations (depth, learning rate, child weight); the best flagged."""
+    return tune_boosted_trees_rows(spark, data_dir, store_path).drop("best_round", "rounds")
 
 
 def train_models(spark: SparkSession, data_dir: str, families="linearmodel", store_path: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ UPLOAD_TIME = "uploaded_at"
 NOTES = "notes"
 CHARGES_TEXT = "totalcharges"
 
+# Registered model that training runs are logged for, unless named otherwise.
+MODEL_NAME = "Churn_models"
+
 # Columns that describe a load, not a customer.
 METADATA = (JOB, LOAD_DATE, UPLOAD_TIME)
 

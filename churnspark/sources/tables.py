@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnspark.operators.ranks import broadcast_if_small
+from churnspark.session import reliable_checkpoint
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{data_dir}/{name}.parquet``."""
@@ -88,6 +91,21 @@ class TableStore:
          .partitionBy(*partition_by).parquet(self.path(name)))
 
 
+    def merge(self, df: DataFrame, name: str, keys: list[str], partition_by: list[str]) -> None:
+        """Put ``df`` in place of the stored rows with its ``keys``, and add the rows whose keys are new.
+
+        Only partitions that ``df`` touches are written again.  A row's partition must not change.
+        """
+        if not self.exists(name):
+            return self.append(df, name, partition_by)
+        df = reliable_checkpoint(df)
+        if df.isEmpty():
+            return None
+        touched = self.read(name).join(broadcast_if_small(df.select(*partition_by).distinct()), partition_by, "left_semi")
+        kept = touched.join(df.select(*keys), keys, "left_anti")
+        return self.replace_partitions(reliable_checkpoint(kept.unionByName(df)), name, partition_by)
+
+
 def append_table(store: TableStore, batch: DataFrame, name: str, load_date: _dt.date,
                  date_col: str = "date") -> DataFrame:
     """Stamp ``batch`` with the load date and append it to table ``name``.
