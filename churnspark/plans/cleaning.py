@@ -294,13 +294,13 @@ FROM r
 """
 
 # Task type per request from its job's target column.
-INFER_TASK_TYPE_SQL = """
+INFER_TASK_TYPE_SQL = r"""
 WITH req AS (
   SELECT request_id, lower(job_id) AS job, lower(replace(target_column, ' ', '_')) AS target
   FROM preprocess_requests),
 jobs AS (SELECT lower(job_id) AS job, count(*) AS n FROM customer_uploads GROUP BY 1),
 cells AS (
-  SELECT lower(job_id) AS job, t.name AS target, lower(replace(t.v, ' ', '_')) AS v
+  SELECT lower(job_id) AS job, t.name AS target, lower(replace(regexp_replace(t.v, '^\s+|\s+$', '', 'g'), ' ', '_')) AS v
   FROM customer_uploads,
        UNNEST([{'name': 'customerid', 'v': customerID}, {'name': 'partner', 'v': Partner},
                {'name': 'dependents', 'v': Dependents}, {'name': 'phoneservice', 'v': PhoneService},

@@ -66,8 +66,13 @@ def test_a_job_without_clean_rows_loses_its_earlier_ones(spark, sf0001):
 
 
 def test_onehot_holds_any_number_of_categories(spark):
-    df = spark.range(12_000).select("id", F.col("id").cast("string").alias("a"),
-                                    F.when(F.col("id") > 0, "x").alias("b"))
-    rows = preprocess.onehot_sparse(df, ["a", "b"]).where("id < 2").orderBy("id").collect()
-    assert [r["indicators"] for r in rows] == [["a=0"], ["a=1", "b=x"]]
-    assert preprocess.onehot_sparse(df, []).first()["indicators"] == []
+    made = spark.range(12_000).select(
+        F.col("id").cast("string").alias("customerID"), F.concat(F.lit("kind "), F.format_string("%05d", "id")).alias("Contract"),
+        F.when(F.col("id") % 2 == 0, "yes").otherwise("no").alias("Churn"), F.lit("j").alias("job_id"))
+    request = spark.createDataFrame([(1, "j", "churn", "mean", "onehot", "standard", None)],
+                                    "request_id long, job_id string, target_column string, handling_missing string, encoding string, "
+                                    "scaling string, drop_cols array<string>")
+    cells, _ = preprocess.preprocess(request, made, TableStore(spark, fresh_store_path(spark, "onehot")))
+    one = cells.where("role = 'indicator'")
+    assert one.count() == one.select("position").distinct().count() == 12_000 and one.agg(F.max("position")).first()[0] == 12_002
+    assert one.where("position = 3").first().column_name == "contract_kind_00000"
