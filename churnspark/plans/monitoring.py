@@ -43,28 +43,30 @@ def _periods(spark, data_dir):
 
 def _stats(spark, data_dir, kind):
     clean = _periods(spark, data_dir)
-    cols = numeric_features(clean) if kind == "num" else categorical_features(clean)
-    return D.drift_statistics(D.value_counts(D.cells(clean, cols))), cols
+    cols = numeric_features(clean) if kind == "num" else categorical_features(clean) if kind == "cat" else feature_columns(clean)
+    found = D.drift_statistics(D.value_counts(D.cells(clean, cols)))
+    # a column without any value has no counts, but still a row in the result
+    return spark.createDataFrame([(c,) for c in cols], "column string").join(found, "column", "left")
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test per numeric cleaned column between the periods."""
-    s, cols = _stats(spark, data_dir, "num")
+    s = _stats(spark, data_dir, "num")
     p = F.col("ks_p_value")
-    return s.select("column", "n_ref", "n_cur", F.col("ks_statistic").alias("statistic"), p.alias("p_value"),
+    return s.select("column", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_ref", "n_cur")), F.col("ks_statistic").alias("statistic"), p.alias("p_value"),
                     F.coalesce(p <= DEFAULTS.monitor.p_value, F.lit(False)).alias("drift"))
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized Wasserstein distance per numeric cleaned column."""
-    s, _ = _stats(spark, data_dir, "num")
+    s = _stats(spark, data_dir, "num")
     w = F.col("wasserstein")
     return s.select("column", w.alias("score"), F.coalesce(w >= DEFAULTS.monitor.distance, F.lit(False)).alias("drift"))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square goodness of fit of current category counts against reference shares."""
-    s, _ = _stats(spark, data_dir, "cat")
+    s = _stats(spark, data_dir, "cat")
     p = F.col("chi_p_value")
     return s.select("column", F.col("chi_statistic").alias("statistic"), F.col("chi_df").alias("df"),
                     p.alias("p_value"), F.coalesce(p < DEFAULTS.monitor.p_value, F.lit(False)).alias("drift"))
@@ -72,17 +74,16 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jensen-Shannon distance of category shares per categorical cleaned column."""
-    s, _ = _stats(spark, data_dir, "cat")
+    s = _stats(spark, data_dir, "cat")
     js = F.col("jensen_shannon")
     return s.select("column", js.alias("score"), F.coalesce(js >= DEFAULTS.monitor.distance, F.lit(False)).alias("drift"))
 
 
 def drift_z(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled two-proportion z-test for every feature with at most two values over both periods."""
-    clean = _periods(spark, data_dir)
-    s = D.drift_statistics(D.value_counts(D.cells(clean, feature_columns(clean))))
+    s = _stats(spark, data_dir, "all")
     p = F.col("z_p_value")
-    return s.where(F.col("distinct_all") <= 2).select(
+    return s.where(F.coalesce("distinct_all", F.lit(0)) <= 2).select(
         "column", "z", p.alias("p_value"), F.coalesce(p < DEFAULTS.monitor.p_value, F.lit(False)).alias("drift"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnspark.operators import drift as D
 from churnspark.operators.monitor import retraining_needed
+from churnspark.session import fresh_store_path
 
 
 def sides(spark, ref, cur, kind="double"):
@@ -72,3 +73,16 @@ def test_retraining_reasons(spark):
     assert got["Archived"] == (True, "drift")
     assert got["Empty"] == (False, "no_data")
     assert got["Shadow"] == (False, "unconfigured")
+
+
+def test_columns_without_values_have_a_row(spark, sf0001):
+    from churnspark.plans import monitoring
+    folder = fresh_store_path(spark, "empty-columns")
+    table = spark.read.parquet(f"{sf0001}/customer_uploads.parquet")
+    none = {c: F.lit(None).cast(table.schema[c].dataType) for c in ("SupportCalls", "Contract")}
+    table.withColumns(none).write.parquet(f"{folder}/customer_uploads.parquet")
+    for query, column, value in ((monitoring.drift_ks, "supportcalls", "statistic"), (monitoring.drift_wasserstein, "supportcalls", "score"),
+                                 (monitoring.drift_chi_square, "contract", "statistic"), (monitoring.drift_jensen_shannon, "contract", "score"),
+                                 (monitoring.drift_z, "contract", "z")):
+        rows = {r["column"]: r for r in query(spark, folder).collect()}
+        assert rows[column][value] is None and rows[column].drift is False and len(rows) > 1
