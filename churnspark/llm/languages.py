@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnspark.llm.expressions import let
 from churnspark.llm.words import SPACES, Slice, forget_powers, slices
 from churnspark.sources.tables import read_table
 
@@ -192,8 +193,10 @@ def sample(docs: DataFrame, size: int = SAMPLE) -> tuple[list[str], list[str]]:
     if not there:
         return [], []
     share = F.create_map(*(x for name, n in there.items() for x in (F.lit(name), F.lit(min(1.0, size / len(there) / n)))))
-    place = F.sequence(F.lit(0), F.floor(F.length("text") / SAMPLE_CHARS).cast("int"))
-    drawn = F.filter(place, lambda k: F.pmod(F.xxhash64("doc_id", F.length("text"), k), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    # the length and the language's share are found once a text, not once a stretch
+    drawn = let(F.struct(F.length("text").alias("size"), (share[F.col("lang")] * (1 << 30)).alias("most")), lambda x: F.filter(
+        F.sequence(F.lit(0), F.floor(x["size"] / SAMPLE_CHARS).cast("int")),
+        lambda k: F.pmod(F.xxhash64("doc_id", x["size"], k), F.lit(1 << 30)) < x["most"]))
     part = F.substring("text", F.col("place") * SAMPLE_CHARS + 1, F.lit(SAMPLE_CHARS))
     cut = F.when(F.length("text") > SAMPLE_CHARS, F.regexp_replace(part, r"^\S+\s|\s\S+$", "")).otherwise(part)
     rows = known.select("lang", "text", F.explode(drawn).alias("place")).select(cut.alias("text"), "lang").collect()
