@@ -262,7 +262,7 @@ def test_language_samples_are_drawn_from_all_texts_alike(spark):
     long = " ".join(f"w{i}" for i in range(90_000))
     docs = documents(spark, [long, "a short one", None, ""])
     texts, names = languages.sample(docs, 10_000)
-    found = [int(w[1:]) for t in texts if t.startswith("w") for w in t.split()]
+    found = [int(w[1:]) for t in texts if t != "a short one" for w in t.split()]
     assert "a short one" in texts and set(names) == {"en"} and max(map(len, texts)) <= languages.SAMPLE_CHARS
     assert found == sorted(found) and found[0] < 100 and found[-1] > 89_900 and len(found) > 87_000
     few = languages.sample(docs, 100)[0]
