@@ -3,8 +3,8 @@
 Running totals over sorted values are the core of empirical CDFs, exact
 quantiles and row numbering.  A plain window ``partitionBy(key).orderBy(v)``
 would put every row of a key into one task; instead the values of each key
-are first cut into buckets at approximate quantile boundaries, totals are
-taken per bucket (a table of at most ``buckets`` rows per key), and the
+are first cut into buckets at approximate quantile boundaries, as many as
+the largest key needs, totals are taken per bucket, and the
 running sum inside a bucket is added to the bucket's offset.  Every window
 therefore spans one bucket, and repeated values are collapsed by a
 map-side aggregate before any shuffle.
@@ -28,8 +28,8 @@ def _keys_or_constant(df: DataFrame, keys):
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-# Keys with at most this many distinct values are ordered by one window per key.
-DIRECT_LIMIT = 1_000_000
+# About as many distinct values of a key are ordered together.
+BUCKET_VALUES = 200_000
 
 
 def max_values_per_key(counts: DataFrame, keys) -> int:
@@ -39,8 +39,8 @@ def max_values_per_key(counts: DataFrame, keys) -> int:
     return per_key.agg(F.max("count")).first()[0] or 0
 
 
-def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: int = 256,
-                   few_keys: bool = False, accuracy: int = 10_000, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def running_totals(counts: DataFrame, keys, order_col: str, weights, few_keys: bool = False,
+                   bucket_values: int = BUCKET_VALUES) -> DataFrame:
     """Add inclusive running sums of ``weights`` ordered by ``order_col`` within ``keys``.
 
     ``counts`` holds one row per (keys, order_col) value.  Adds ``cum_<w>``
@@ -53,23 +53,13 @@ def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: in
     weights = list(weights)
     counts = reliable_checkpoint(counts)
     counts, keys = _keys_or_constant(counts, keys)
-    if max_values_per_key(counts, keys) <= direct_limit:
-        # every key's value list is bounded: one window per key holds at most direct_limit rows
-        w = Window.partitionBy(*keys).orderBy(order_col)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        out = counts.select(*counts.columns,
-                            *[F.sum(x).over(upto).alias(f"cum_{x}") for x in weights],
-                            *[F.sum(x).over(whole).alias(f"total_{x}") for x in weights],
-                            F.lead(order_col).over(w).alias("next_value"))
-        return out.drop(_ALL) if _ALL in out.columns else out
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    if few_keys:
-        bounds = F.broadcast(bounds)
-    b = counts.join(bounds, keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda x: x < F.col(order_col)))).drop("_bounds")
+    buckets = -(-max_values_per_key(counts, keys) // bucket_values)
+    b = counts.withColumn("_bucket", F.lit(0))
+    if buckets > 1:
+        bounds = counts.groupBy(*keys).agg(F.percentile_approx(
+            order_col, [i / buckets for i in range(1, buckets)], max(10_000, 10 * buckets)).alias("_bounds"))
+        b = counts.join(F.broadcast(bounds) if few_keys else bounds, keys).withColumn(
+            "_bucket", F.size(F.filter("_bounds", lambda x: x < F.col(order_col)))).drop("_bounds")
     per_bucket = b.groupBy(*keys, "_bucket").agg(
         F.min(order_col).alias("_bmin"), *[F.sum(w).alias(f"_bt_{w}") for w in weights])
     wk = Window.partitionBy(*keys).orderBy("_bucket")
@@ -93,26 +83,19 @@ def running_totals(counts: DataFrame, keys, order_col: str, weights, buckets: in
 
 
 def exact_quantiles(values: DataFrame, keys, value_col: str, probs, few_keys: bool = False,
-                    prefix: str = "q", direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+                    prefix: str = "q", bucket_values: int = BUCKET_VALUES) -> DataFrame:
     """Quantiles interpolated linearly at position p*(n-1) of the sorted values, per key.
 
     Nulls and NaN are ignored.  Repeats are first collapsed into a value-count
-    table (combined map-side).  When every key has a bounded number of
-    distinct values the quantiles come from ``percentile`` weighted by the
-    counts; otherwise from bucketed running totals.  Both are exact.
+    table (combined map-side), whose running totals give the values at the
+    positions around each quantile.
     Returns one row per key with ``n`` and a column ``{prefix}{i}`` per
     probability (null when the key has no values).
     """
     keys = list(keys)
     v = F.col(value_col)
-    counts = reliable_checkpoint(values.where(v.isNotNull() & ~F.isnan(v))
-                                 .groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("n")))
-    if max_values_per_key(counts, keys) <= direct_limit:
-        aggs = [F.sum("n").alias("n"),
-                F.percentile(value_col, [float(p) for p in probs], F.col("n")).alias("_q")]
-        grouped = counts.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
-        return grouped.select(*keys, "n", *[F.col("_q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
-    ecdf = running_totals(counts, keys, value_col, ["n"], few_keys=few_keys, direct_limit=0)
+    counts = values.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("n"))
+    ecdf = running_totals(counts, keys, value_col, ["n"], few_keys, bucket_values)
     total = F.col("total_n")
     aggs = [F.max("total_n").alias("n")]
     for i, p in enumerate(probs):

@@ -14,23 +14,23 @@ from churnspark.sources.tables import SchemaMismatch, append_table
 from tests.conftest import rows
 
 
-def test_quantile_paths_agree(spark):
+def test_quantiles_do_not_depend_on_buckets(spark):
     data = [("a", float(x % 37) * 1.5) for x in range(500)] + [("b", float(x)) for x in (1, 2, 3, 10)] + [("c", None)]
     df = spark.createDataFrame(data, "k string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    direct = {r[0]: tuple(r[1:]) for r in exact_quantiles(df, ["k"], "v", probs).collect()}
-    bucketed = {r[0]: tuple(r[1:]) for r in exact_quantiles(df, ["k"], "v", probs, direct_limit=0).collect()}
-    assert direct.keys() == bucketed.keys()
-    for k in direct:
-        assert direct[k] == pytest.approx(bucketed[k])
-    assert direct["b"] == pytest.approx((4, 1.0, 1.75, 2.5, 4.75, 10.0))
+    whole = {r[0]: tuple(r[1:]) for r in exact_quantiles(df, ["k"], "v", probs).collect()}
+    bucketed = {r[0]: tuple(r[1:]) for r in exact_quantiles(df, ["k"], "v", probs, bucket_values=5).collect()}
+    assert whole.keys() == bucketed.keys()
+    for k in whole:
+        assert whole[k] == pytest.approx(bucketed[k])
+    assert whole["b"] == pytest.approx((4, 1.0, 1.75, 2.5, 4.75, 10.0))
 
 
-def test_running_totals_paths_agree(spark):
+def test_running_totals_do_not_depend_on_buckets(spark):
     data = [("a", float(v), 1 + v % 3) for v in range(300)] + [("b", 5.0, 2)]
     counts = spark.createDataFrame(data, "k string, v double, n bigint")
     a = sorted(rows(running_totals(counts, ["k"], "v", ["n"]), "k", "v", "cum_n", "total_n", "next_value"))
-    b = sorted(rows(running_totals(counts, ["k"], "v", ["n"], buckets=7, direct_limit=0),
+    b = sorted(rows(running_totals(counts, ["k"], "v", ["n"], bucket_values=40),
                     "k", "v", "cum_n", "total_n", "next_value"))
     assert a == b
 
