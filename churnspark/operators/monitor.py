@@ -106,11 +106,14 @@ def time_window(joined: DataFrame, start, end) -> DataFrame:
 
 
 def alias_drift(features: DataFrame, logs: DataFrame, columns, cutoff=None) -> tuple[DataFrame, DataFrame]:
-    """Column drift and dataset drift per alias on the joined rows, sides split at the cutoff."""
+    """Column drift and dataset drift per alias on the joined rows, sides split at the cutoff.
+
+    The joined rows and the drift of each column are stored, as several results follow from them.
+    """
     cutoff = cutoff or DEFAULTS.monitor.cutoff
-    joined = joined_all_aliases(features, logs).withColumn(
-        "side", F.when(before("scored_at", cutoff), D.REF).otherwise(D.CUR))
-    col = D.column_drift(joined, columns, "side", keys=["alias"])
+    joined = reliable_checkpoint(joined_all_aliases(features, logs).select("alias", *columns, F.when(
+        before("scored_at", cutoff), D.REF).otherwise(D.CUR).alias("side")))
+    col = reliable_checkpoint(D.column_drift(joined, columns, "side", keys=["alias"]))
     sides = joined.groupBy("alias").agg(F.count_if(F.col("side") == D.REF).alias("_r"),
                                         F.count_if(F.col("side") == D.CUR).alias("_c"))
     ds = D.dataset_drift(col, ["alias"]).join(sides, "alias").withColumn(
@@ -118,12 +121,11 @@ def alias_drift(features: DataFrame, logs: DataFrame, columns, cutoff=None) -> t
     return col, ds
 
 
-def model_alerts(thresholds: DataFrame, logs: DataFrame, features: DataFrame, columns, cutoff=None) -> DataFrame:
-    """Per configured alias: accuracy against its threshold, and the drift alert."""
+def model_alerts(thresholds: DataFrame, logs: DataFrame, drift: DataFrame) -> DataFrame:
+    """Per configured alias: accuracy against its threshold, and the alert from its dataset ``drift``."""
     th = threshold_table(thresholds)
     acc = model_accuracy(logs)
-    _, ds = alias_drift(features, logs, columns, cutoff)
-    ds = ds.select(F.col("alias").alias("model_name"), F.col("drift_detected").alias("_dd"))
+    ds = drift.select(F.col("alias").alias("model_name"), F.col("drift_detected").alias("_dd"))
     out = th.join(acc, "model_name", "left").join(ds, "model_name", "left")
     return out.select(
         "name", "threshold", "accuracy", F.coalesce("sample_count", F.lit(0)).cast("long").alias("sample_count"),

@@ -44,7 +44,8 @@ def retrain_and_deploy(spark: SparkSession, data_dir: str, store_path: str | Non
     """Monitoring decides; training and deployment follow for the registered model with a production alias."""
     clean = cleaned_customers(spark, data_dir)
     logs = read_table(spark, data_dir, "prediction_logs")
-    alerts = M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, clean, feature_columns(clean))
+    _, drift = M.alias_drift(clean, logs, feature_columns(clean))
+    alerts = M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, drift)
     decisions = M.retraining_needed(alerts, logs)
     store = TableStore(spark, store_path or fresh_store_path(spark, "retrain"))
     reg = Registry.from_dir(spark, data_dir, store)

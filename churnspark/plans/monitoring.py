@@ -90,7 +90,9 @@ def drift_z(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned feature: the test chosen by type, size and distinct count, its score and flag."""
     clean = _periods(spark, data_dir)
-    return D.column_drift(clean, feature_columns(clean))
+    columns = feature_columns(clean)
+    # stored once: values and sample sizes are both counted from these rows
+    return D.column_drift(reliable_checkpoint(clean.select("side", *columns)), columns)
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +195,9 @@ def current_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _alerts(spark, data_dir):
     clean = cleaned_customers(spark, data_dir)
-    return M.model_alerts(read_table(spark, data_dir, "model_thresholds"), _logs(spark, data_dir), clean,
-                          feature_columns(clean))
+    logs = _logs(spark, data_dir)
+    _, drift = M.alias_drift(clean, logs, feature_columns(clean))
+    return M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, drift)
 
 
 def model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,21 +215,20 @@ def monitoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaned_customers(spark, data_dir)
     cols = feature_columns(clean)
     logs = _logs(spark, data_dir)
-    alerts = M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, clean, cols)
-    col_drift, _ = M.alias_drift(clean, logs, cols)
+    col_drift, drift = M.alias_drift(clean, logs, cols)
+    alerts = M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, drift)
     return M.monitoring_gauges(alerts, col_drift)
 
 
 def monitor_models(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Monitoring job: alerts for every configured alias, gauges appended with the check time."""
-    from churnspark.session import reliable_checkpoint
     store = TableStore(spark, store_path or fresh_store_path(spark, "monitor"))
     clean = cleaned_customers(spark, data_dir)
     cols = feature_columns(clean)
     logs = _logs(spark, data_dir)
     checked_at = spark.range(1).select(F.current_timestamp().alias("t")).first()[0]
-    alerts = reliable_checkpoint(M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, clean, cols))
-    col_drift, _ = M.alias_drift(clean, logs, cols)
+    col_drift, drift = M.alias_drift(clean, logs, cols)
+    alerts = reliable_checkpoint(M.model_alerts(read_table(spark, data_dir, "model_thresholds"), logs, drift))
     gauges = M.monitoring_gauges(alerts, col_drift).withColumn("checked_at", F.lit(checked_at).cast("timestamp"))
     store.append(gauges, GAUGE_TABLE)
     return alerts.select("name", "threshold", "accuracy", "sample_count", "accuracy_alert", "drift_alert",
