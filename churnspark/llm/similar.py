@@ -6,6 +6,7 @@ so regions are opened only around documents that may be close at all:
 
 * A set is cut into blocks by hash.  Two sets within the limit differ in fewer shingles than there
   are blocks, so they agree on a whole block; documents that share a block form a region.
+  Some spare blocks let every set leave its most crowded regions.
 * A region's pivot is compared with all its members; those within the limit are linked.  The first
   pivot is the member with the most shared blocks, as the source of edited copies has.
 * If the region then still lies in several components, it is joined again without those pivots.
@@ -37,6 +38,7 @@ from churnspark.session import reliable_checkpoint
 from churnspark.sources.tables import read_table
 
 GROWTH = 1.4  # between the size classes; at least 1 / similarity
+SPARE = 4  # a set has a spare block for every so many shingles that may differ
 ROWS = 500  # whose shingles a task holds together
 FIRST_PIVOTS, MORE_PIVOTS = 1, 32  # of a region, and times as many in every further round
 
@@ -66,17 +68,20 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(row, ROWS)
 
 
-def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes that two different sets share at least one of if their similarity is ``percent`` or more.
+def block_keys(own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set, and how many of them it can do without.
+
+    Two different sets whose similarity is ``percent`` or more share more hashes than either of them
+    can do without.
 
     Sets of sizes m and n within the limit differ in at most (m + n) * (100 - p) / (100 + p)
     shingles.  Sets of a size class are cut into more blocks than that, plus some spare ones, as
-    equal blocks that are empty say nothing.  A set with more empty blocks than spare ones also
-    gives its smallest hashes, as many as one of them must be shared.  A set near the upper end of
-    its class joins the next class too.
+    equal blocks that are empty say nothing; a set can do without the spare ones that aren't empty.  A
+    set with more empty blocks than spare ones also gives its smallest hashes, as many as one of them
+    must be shared.  A set near the upper end of its class joins the next class too.
     """
-    size, found = len(own), []
-    limit, differ = 1.0, 0
+    size, found, extra = len(own), [], []
+    limit = 1.0
     while limit < size:
         limit = max(limit * GROWTH, limit + 1)
     classes = [limit] + ([max(limit * GROWTH, limit + 1)] if size * 100 / percent >= int(limit) + 1 else [])
@@ -85,15 +90,16 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * upper * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = 1 + differ // 32
+        spare = 2 + differ // SPARE
         blocks = differ + 1 + spare
         block = ((own >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
         label = block[first] + np.uint64(upper << 20)
         found.append(mix(np.add.reduceat(mix(own + label.repeat(np.diff(np.append(first, size)))), first) ^ label))
+        extra.append(max(0, spare - blocks + len(first)))
         if blocks - len(first) > spare:
             found.append(mix(own[:size - -(-percent * size // 100) + 1] ^ np.uint64(upper << 20 | 1 << 60)))
-    return np.concatenate(found) if found else own[:0]
+    return (np.concatenate(found), min(extra)) if found else (own[:0], 0)
 
 
 def parities(own: np.ndarray, subsets: int = 256) -> np.ndarray:
@@ -154,21 +160,38 @@ def nodes(docs: DataFrame, size: int) -> DataFrame:
 
 
 def regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(region, node) for the blocks of every set; a task gives those of equal sets once."""
+    """(region, node, extra) for the blocks of every set; a task gives those of equal sets once."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in parts(batches):
-            keys, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            keys, names, extra = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for _, own in shingle_sets(batch.column("text"), size):
                 node = node_of(own)
                 if node is not None and node not in seen:
                     seen.add(node)
-                    keys.append(block_keys(own, percent))
-                    names.append(np.full(len(keys[-1]), node))
+                    found, without = block_keys(own, percent)
+                    keys.append(found)
+                    names.append(np.full(len(found), node))
+                    extra.append(np.full(len(found), without, np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(names))], ["region", "node"])
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(names)), pa.array(np.concatenate(extra))],
+                ["region", "node", "extra"])
+
+    return docs.select("text").mapInArrow(read, "region long, node long, extra int")
 
-    return docs.select("text").mapInArrow(read, "region long, node long")
+
+def members_of_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(region, node) of the regions with several documents, without the most crowded ones that a set can do without.
+
+    Those hold what unrelated documents quote alike.  Of the regions that two close sets share, the least
+    crowded one stays for both, as each shares more than it leaves.
+    """
+    # the blocks are many times as many as the documents: found twice rather than stored
+    rows = regions(docs, size, percent)
+    crowded = reliable_checkpoint(rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "region"))
+    return (rows.join(crowded, "region").distinct().withColumn("place", place).where("place > extra")
+            .select("region", "node"))
 
 
 def bounded(pairs: DataFrame, one: DataFrame, percent: int) -> DataFrame:
@@ -212,10 +235,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     one = reliable_checkpoint(all_nodes.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("key").alias("key"),
         *[F.first(c).alias(c) for c in ("n_shingles", "parity", "parity_long")]))
-    # the blocks are many times as many as the documents: found twice rather than stored
-    rows = regions(docs, size, percent)
-    crowded = reliable_checkpoint(rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region"))
-    members = reliable_checkpoint(rows.join(crowded, "region").distinct())
+    members = reliable_checkpoint(members_of_regions(docs, size, percent))
     # close documents share many blocks: of the regions with the same members one is enough
     different = (members.groupBy("region").agg(F.count("*").alias("n"), F.min("node").alias("least"),
                                                F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")

@@ -177,6 +177,18 @@ def test_similar_groups_are_exact(spark):
     assert [found[i] for i in range(len(texts))] == grouped(texts, 3, 80)
 
 
+def test_a_common_quotation_makes_no_large_region(spark):
+    dice = random.Random(8)
+    own = lambda n: [f"w{dice.randrange(10**6)}" for _ in range(n)]
+    quoted = own(150)
+    texts = [" ".join(own(150) + quoted + own(150)) for _ in range(150)]
+    texts.append(texts[0] + " end")
+    members = similar.members_of_regions(documents(spark, texts), 5, 80)
+    assert members.groupBy("region").count().agg(F.max("count")).first()[0] < 50
+    found = similar.similar_groups(documents(spark, texts), 5, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 150 for i in range(151)}
+
+
 def test_benchmark_items_are_found_where_edited(spark):
     dice = random.Random(5)
     words = lambda n: [f"v{dice.randrange(4000)}" for _ in range(n)]
