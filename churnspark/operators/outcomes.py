@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspark.functions.text import alias_name, nan_to_null, strip_space
@@ -29,20 +29,30 @@ def with_known_features(logs: DataFrame, uploads: DataFrame) -> DataFrame:
     """Log rows with a known outcome, once per log_id, with the features known when they were scored.
 
     Features are those of the customer's latest cleaned upload up to the scoring; rows without one are left
-    out.  Of different rows of one upload time the least counts (columns in order, nulls first).  A
-    customer has few upload times, so they are one value, and a customer with very many log rows is no group.
+    out.  Of different rows of one upload time the least counts (columns in order, nulls first).  Uploads and
+    log rows are read together in order of time, a customer's day at a time: what was known before the day is
+    looked up once, so neither many uploads nor many log rows of a customer meet each other.
     """
     # as bytes the key passes the cleaning of text unchanged
     clean, _ = clean_uploads(uploads.withColumn("_person", person("customerID").cast("binary")), keep=("uploaded_at",))
     history = (clean.groupBy(F.col("_person").cast("string").alias("_person"), "uploaded_at")
-               .agg(F.min(F.struct(*FEATURES)).alias("f")).where("_person is not null")
-               .groupBy("_person").agg(F.sort_array(F.collect_list(F.struct("uploaded_at", "f")), asc=False).alias("_history")))
-    rows = unique_logs(logs.where("actual is not null")).withColumn("_person", person("customerid"))
-    last = F.get(F.filter("_history", lambda x: x["uploaded_at"] <= F.col("scored_at")), F.lit(0))
-    found = rows.join(broadcast_if_small(reliable_checkpoint(history)), "_person").withColumn("_last", last)
+               .agg(F.min(F.struct(*FEATURES)).alias("f")).where("_person is not null"))
+    rows = unique_logs(logs.where("actual is not null")).select(
+        person("customerid").alias("_person"), F.col("scored_at").alias("_time"),
+        F.struct("log_id", "scored_at", "actual", "model_name", "predicted").alias("_log"))
+    known = history.select("_person", F.col("uploaded_at").alias("_time"), F.struct("uploaded_at", "f").alias("_known"))
+    events = reliable_checkpoint(rows.unionByName(known, allowMissingColumns=True).withColumn("_day", F.to_date("_time")))
+    earlier = Window.partitionBy("_person").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy("_person", "_day").agg(F.max("_known").alias("_latest"))
+            .select("_person", "_day", F.max("_latest").over(earlier).alias("_before")))
+    # an upload comes before the log rows of its time
+    so_far = (Window.partitionBy("_person", "_day").orderBy("_time", F.col("_log").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (events.withColumn("_today", F.max("_known").over(so_far)).where("_log is not null").join(days, ["_person", "_day"])
+             .withColumn("_last", F.coalesce("_today", "_before")))
     return found.where("_last is not null").select(
-        "log_id", F.col("_person").alias("customerid"), "scored_at", "_last.uploaded_at", *(f"_last.f.{c}" for c in FEATURES),
-        F.col("actual").cast("int").alias("churn"), "model_name", "predicted")
+        "_log.log_id", F.col("_person").alias("customerid"), "_log.scored_at", "_last.uploaded_at", *(f"_last.f.{c}" for c in FEATURES),
+        F.col("_log.actual").cast("int").alias("churn"), "_log.model_name", "_log.predicted")
 
 
 def weak_segments(rows: DataFrame) -> DataFrame:

@@ -63,6 +63,19 @@ def known_features(made):
     return found
 
 
+def test_a_customer_with_very_many_uploads_and_predictions(spark):
+    """Ten uploads a day and a hundred predictions a day: each has the upload just before it, also of an earlier day."""
+    uploads = spark.range(3000).selectExpr(
+        "'c1' customerID", "0L SeniorCitizen", *[f"'yes' {c}" for c in ("Partner", "Dependents")], "id tenure",
+        *[f"'yes' {c}" for c in ("PhoneService", "InternetService", "Contract", "PaperlessBilling", "PaymentMethod")], "1D MonthlyCharges",
+        "'1' TotalCharges", "1L SupportCalls", "'' Notes", "'yes' Churn", "'j' job_id", "timestamp_seconds(id * 8640 + 5000) uploaded_at",
+        "date'2026-02-01' date")
+    logs = spark.range(30000).selectExpr("id log_id", "timestamp_seconds(id * 864 + 5000) scored_at", "'C1 ' customerid", "'a' model_name",
+                                         "1 predicted", "1 actual")
+    found = O.with_known_features(logs, uploads)
+    assert found.count() == 30000 and found.where("tenure <> floor(log_id / 10)").isEmpty()
+
+
 def test_features_are_those_known_at_scoring(made, frames):
     want = known_features(made)
     got = O.with_known_features(frames[1], frames[0]).collect()
