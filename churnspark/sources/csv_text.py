@@ -2,7 +2,7 @@
 
 Each input row holds one whole file.  A file is parsed inside one task with
 Python's standard ``csv`` module (RFC 4180 quoting, fields spanning lines),
-through ``mapInPandas`` so rows leave the task in Arrow batches.  Everything
+and its rows leave the task in Arrow batches of bounded size.  Everything
 after parsing -- mapping header names to columns, typing, cleaning -- is
 ordinary column expressions.
 """
@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
@@ -32,6 +35,8 @@ HEADER = StructType([
     StructField("name", StringType()),
 ])
 
+ROWS = 2000  # that a task holds parsed at a time
+
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -47,19 +52,18 @@ def _records(text: str):
             yield rec
 
 
-def _parse_partition(batches, id_col: str, text_col: str):
-    import pandas as pd
-    for pdf in batches:
-        for batch_id, text in zip(pdf[id_col], pdf[text_col]):
-            if text is None:
-                continue
-            records = _records(text)
-            header = next(records, None)
-            if header is None:
-                continue
-            rows = [(int(batch_id), i, header, rec) for i, rec in enumerate(records, start=1)]
-            if rows:
-                yield pd.DataFrame(rows, columns=["batch_id", "line_no", "header", "fields"])
+def _parse_partition(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
+    texts = pa.list_(pa.string())
+    for batch in batches:
+        for batch_id, text in zip(batch.column(id_col), batch.column(text_col)):
+            records = _records(text.as_py() or "")
+            header, line = next(records, None), 1
+            while rows := list(islice(records, ROWS)):
+                n = len(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch_id.as_py()] * n, pa.int64()), pa.array(range(line, line + n), pa.int64()),
+                     pa.array([header] * n, texts), pa.array(rows, texts)], PARSED.names)
+                line += n
 
 
 def parse_payloads(files: DataFrame, id_col: str = "batch_id", text_col: str = "csv_text") -> DataFrame:
@@ -69,7 +73,7 @@ def parse_payloads(files: DataFrame, id_col: str = "batch_id", text_col: str = "
     lines appear each time; a short record has fewer fields than the header.
     """
     src = files.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
-    return src.mapInPandas(lambda it: _parse_partition(it, id_col, text_col), PARSED)
+    return src.mapInArrow(lambda it: _parse_partition(it, id_col, text_col), PARSED)
 
 
 def _headers_partition(batches, id_col: str, text_col: str):

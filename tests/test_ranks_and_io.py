@@ -4,11 +4,13 @@ import datetime as dt
 import json
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from churnspark.operators.ranks import exact_quantiles, ordinal, running_totals
 from churnspark.operators.tables import json_records
+from churnspark.sources import csv_text
 from churnspark.sources.csv_text import export_csv, parse_payloads, payload_rows, typed_scan
 from churnspark.sources.tables import SchemaMismatch, append_table
 from tests.conftest import rows
@@ -93,3 +95,12 @@ def test_append_table(spark, store):
     with pytest.raises(SchemaMismatch):
         append_table(store, spark.createDataFrame([(1,)], "k int"), "t", dt.date(2026, 5, 2))
     assert store.read("t").count() == 2
+
+
+def test_a_long_file_is_parsed_in_batches_of_bounded_size():
+    n = 2 * csv_text.ROWS + 5
+    file = pa.RecordBatch.from_pydict({"batch_id": [7, 8], "csv_text": ["a,b\r\n" + "".join(f"{i},x\n" for i in range(n)), None]})
+    parts = list(csv_text._parse_partition(iter([file]), "batch_id", "csv_text"))
+    assert [x.num_rows for x in parts] == [csv_text.ROWS, csv_text.ROWS, 5]
+    found = [r for x in parts for r in x.to_pylist()]
+    assert found == [{"batch_id": 7, "line_no": i + 1, "header": ["a", "b"], "fields": [str(i), "x"]} for i in range(n)]
