@@ -2,7 +2,8 @@
 
 Each input row holds one whole file.  A file is parsed inside one task with
 Python's standard ``csv`` module (RFC 4180 quoting, fields spanning lines),
-and its rows leave the task in Arrow batches of bounded size.  Everything
+which gets it line by line, and its rows leave the task in Arrow batches of
+bounded size.  Everything
 after parsing -- mapping header names to columns, typing, cleaning -- is
 ordinary column expressions.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, groupby, islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,35 +36,61 @@ HEADER = StructType([
     StructField("name", StringType()),
 ])
 
+LINE = ("batch_id", "line", "place")  # columns of a table of lines
 ROWS = 2000  # that a task holds parsed at a time
 
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def _records(text: str):
-    """CSV records of one file: byte-order mark dropped, CRLF read as LF, empty lines skipped."""
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    text = text.replace("\r\n", "\n")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # an unclosed quote makes one long field
-    for rec in csv.reader(io.StringIO(text, newline=""), strict=False):
-        if rec:
-            yield rec
+def _lines(pieces: Iterator[tuple[int, str]]) -> Iterator[str]:
+    """Lines of one file: byte-order mark dropped, CRLF read as LF."""
+    for place, text in pieces:
+        text = text or ""
+        if place == 0 and text.startswith("\ufeff"):
+            text = text[1:]
+        yield from io.StringIO(text.replace("\r\n", "\n"), newline="")
 
 
-def _parse_partition(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str) -> Iterator[pa.RecordBatch]:
+def _files(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str,
+           place_col: str | None) -> Iterator[tuple[int | None, Iterator[list[str]]]]:
+    """(batch_id, CSV records without empty lines) of every file; its text is read as the records are taken.
+
+    ``place_col`` counts the pieces of each file from 0; without it every row is a whole file.
+    """
+    csv.field_size_limit(2**31 - 1)  # an unclosed quote makes one long field
+    rows = (row for batch in batches for row in zip(
+        batch.column(id_col).to_pylist(), batch.column(place_col).to_pylist() if place_col else repeat(0),
+        batch.column(text_col).to_pylist()))
+    number = 0
+
+    def file_of(row: tuple) -> int:
+        nonlocal number
+        number += row[1] == 0
+        return number
+
+    for _, own in groupby(rows, file_of):
+        first = next(own)
+        yield first[0], filter(None, csv.reader(_lines(row[1:] for row in chain([first], own)), strict=False))
+
+
+def _parse_partition(batches: Iterator[pa.RecordBatch], id_col: str, text_col: str,
+                     place_col: str | None = None) -> Iterator[pa.RecordBatch]:
     texts = pa.list_(pa.string())
-    for batch in batches:
-        for batch_id, text in zip(batch.column(id_col), batch.column(text_col)):
-            records = _records(text.as_py() or "")
-            header, line = next(records, None), 1
-            while rows := list(islice(records, ROWS)):
-                n = len(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch_id.as_py()] * n, pa.int64()), pa.array(range(line, line + n), pa.int64()),
-                     pa.array([header] * n, texts), pa.array(rows, texts)], PARSED.names)
-                line += n
+    for batch_id, records in _files(batches, id_col, text_col, place_col):
+        header, line = next(records, None), 1
+        while rows := list(islice(records, ROWS)):
+            n = len(rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch_id] * n, pa.int64()), pa.array(range(line, line + n), pa.int64()),
+                 pa.array([header] * n, texts), pa.array(rows, texts)], PARSED.names)
+            line += n
+
+
+def _text_lines(files: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(batch_id, place, line) of every file, in order: files reach Python line by line, however long they are."""
+    return files.select(F.col(id_col).cast("long").alias("batch_id"),
+                        F.posexplode(F.split(text_col, r"(?<=\n)")).alias("place", "line"))
 
 
 def parse_payloads(files: DataFrame, id_col: str = "batch_id", text_col: str = "csv_text") -> DataFrame:
@@ -72,26 +99,20 @@ def parse_payloads(files: DataFrame, id_col: str = "batch_id", text_col: str = "
     ``line_no`` counts the file's non-empty data records from 1; repeated
     lines appear each time; a short record has fewer fields than the header.
     """
-    src = files.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
-    return src.mapInArrow(lambda it: _parse_partition(it, id_col, text_col), PARSED)
+    return _text_lines(files, id_col, text_col).mapInArrow(lambda it: _parse_partition(it, *LINE), PARSED)
 
 
-def _headers_partition(batches, id_col: str, text_col: str):
-    import pandas as pd
-    for pdf in batches:
-        out = []
-        for batch_id, text in zip(pdf[id_col], pdf[text_col]):
-            header = next(_records(text or ""), None)
-            for pos, name in enumerate(header or [], start=1):
-                out.append((int(batch_id), pos, name))
-        if out:
-            yield pd.DataFrame(out, columns=["batch_id", "position", "name"])
+def _headers_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch_id, records in _files(batches, *LINE):
+        names = next(records, [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([batch_id] * len(names), pa.int64()), pa.array(range(1, len(names) + 1), pa.int64()), pa.array(names, pa.string())],
+            HEADER.names)
 
 
 def header_names(files: DataFrame, id_col: str = "batch_id", text_col: str = "csv_text") -> DataFrame:
     """Header names of every file: (batch_id, position, name), unquoted, byte-order mark removed."""
-    src = files.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
-    return src.mapInPandas(lambda it: _headers_partition(it, id_col, text_col), HEADER)
+    return _text_lines(files, id_col, text_col).mapInArrow(_headers_partition, HEADER)
 
 
 def accepted(files: DataFrame, name_col: str = "file_name") -> F.Column:

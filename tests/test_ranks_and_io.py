@@ -104,3 +104,15 @@ def test_a_long_file_is_parsed_in_batches_of_bounded_size():
     assert [x.num_rows for x in parts] == [csv_text.ROWS, csv_text.ROWS, 5]
     found = [r for x in parts for r in x.to_pylist()]
     assert found == [{"batch_id": 7, "line_no": i + 1, "header": ["a", "b"], "fields": [str(i), "x"]} for i in range(n)]
+
+
+def test_csv_rows_leave_before_the_end_of_their_file():
+    taken = []
+
+    def batches():
+        for place in range(0, 50_000, 1000):
+            taken.append(place)
+            yield pa.RecordBatch.from_pydict({"batch_id": [1] * 1000, "place": list(range(place, place + 1000)), "line": ["a,b\n"] * 1000})
+
+    assert next(csv_text._parse_partition(batches(), *csv_text.LINE)).num_rows == csv_text.ROWS
+    assert len(taken) < 5
