@@ -1,5 +1,6 @@
 """Steps that store what they decide, streams over folders, and inputs with an empty side."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -76,3 +77,19 @@ def test_onehot_holds_any_number_of_categories(spark):
     one = cells.where("role = 'indicator'")
     assert one.count() == one.select("position").distinct().count() == 12_000 and one.agg(F.max("position")).first()[0] == 12_002
     assert one.where("position = 3").first().column_name == "contract_kind_00000"
+
+
+def test_an_uploaded_file_may_span_batches(spark, store):
+    # made-up customers; a field of the first line spans lines
+    lines = "customerID,tenure\n\"a\n\n\",1\nb\n\nb\nc,3"
+    files = spark.createDataFrame([(1, "a.csv", lines), (2, "b.csv", lines), (3, "c.csv", ""), (4, "d.txt", lines)],
+                                  "batch_id long, file_name string, csv_text string").withColumn("submitted_at", F.current_timestamp()).coalesce(1)
+    schema = spark.createDataFrame([], "customerID string, tenure long, job_id string, uploaded_at timestamp, date date").schema
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        report = ingest.upload_files(files, store, schema, dt.date(2026, 1, 1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.batch_id: r.row_count for r in report} == {1: 4, 2: 4, 3: 0, 4: None}
+    stored = sorted((r.customerID, r.tenure or 0) for r in store.read(ingest.UPLOAD_TABLE).collect())
+    assert stored == sorted(2 * [("a\n\n", 1), ("b", 0), ("b", 0), ("c", 3)])
