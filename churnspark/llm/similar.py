@@ -7,6 +7,8 @@ so regions are opened only around documents that may be close at all:
 * A set is cut into blocks by hash.  Two sets within the limit differ in fewer shingles than there
   are blocks, so they agree on a whole block; documents that share a block form a region.
   Some spare blocks let every set leave its most crowded regions.
+* Copies of one text share most of their blocks, so they meet in many regions that differ by a few
+  members.  Regions with the same first pivot become one where that leaves fewer pairs.
 * A region's pivot is compared with all its members; those within the limit are linked.  The first
   pivot is the member with the most shared blocks, as the source of edited copies has.
 * If the region then still lies in several components, it is joined again without those pivots.
@@ -194,6 +196,17 @@ def members_of_regions(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .select("region", "node"))
 
 
+def united(members: DataFrame) -> DataFrame:
+    """``members`` with the regions of one first pivot as one region, unless that makes more pairs than they had."""
+    first = members.groupBy("region").agg(F.min(F.struct("rank", "node")).alias("first"), F.count("*").alias("n"))
+    named = members.join(first.select("region", F.col("first.node").alias("first"), "n"), "region")
+    fewer = (named.groupBy("first", "node").agg(F.sum("n").alias("pairs")).groupBy("first")
+             .agg(F.count("*").alias("n_all"), F.sum("pairs").alias("pairs")).where("n_all * n_all <= pairs")
+             .select("first", F.col("first").alias("union")))
+    return (named.join(fewer, "first", "left").withColumn("region", F.coalesce("union", "region"))
+            .select(*members.columns).dropDuplicates(["region", "node"]))
+
+
 def bounded(pairs: DataFrame, one: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with low, the least distance that their parities allow, and maybe: whether they may link."""
     sizes = one.select("node", "n_shingles", "parity_long")
@@ -242,7 +255,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                  .groupBy("n", "least", "all").agg(F.min("region").alias("region")).select("region"))
     shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
         one.select("node", "n_shingles", "parity"), "node")
-    members = reliable_checkpoint(members.join(reliable_checkpoint(different), "region").join(shared, "node").withColumns(
+    members = reliable_checkpoint(members.join(reliable_checkpoint(different), "region").join(shared, "node"))
+    members = reliable_checkpoint(united(members).withColumns(
         {"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"), "component": F.col("node")}))
     merges = []  # of every round: the components that became part of another
     window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS

@@ -189,6 +189,16 @@ def test_a_common_quotation_makes_no_large_region(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 150 for i in range(151)}
 
 
+def test_regions_of_the_same_copies_become_one(spark):
+    copies = {r: [n for n in range(20) if n == 0 or n % 10 != r % 10] for r in range(1, 31)}
+    unrelated = {r: [100, *range(10 * r, 10 * r + 4)] for r in range(101, 106)}  # have only their first pivot in common
+    rows = [(r, n, float(n)) for r, found in {**copies, **unrelated}.items() for n in found]
+    left = {}
+    for r in similar.united(spark.createDataFrame(rows, "region long, node long, rank double")).collect():
+        left.setdefault(r.region, []).append(r.node)
+    assert sorted(map(sorted, left.values())) == [list(range(20)), *unrelated.values()]
+
+
 def test_benchmark_items_are_found_where_edited(spark):
     dice = random.Random(5)
     words = lambda n: [f"v{dice.randrange(4000)}" for _ in range(n)]
