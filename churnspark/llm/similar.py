@@ -11,8 +11,12 @@ so regions are opened only around documents that may be close at all:
   members.  Regions with the same first pivot become one where that leaves fewer pairs.
 * A region's pivot is compared with all its members; those within the limit are linked.  The first
   pivot is the member with the most shared blocks, as the source of edited copies has.
-* If the region then still lies in several components, it is joined again without those pivots.
-  The members closest to the last first pivot are the next ones, and a member is compared with one
+* Many edited copies lie just beyond the limit from their source, so they share its blocks but not its
+  component.  Members of regions that still lie in several components form new regions around their
+  rarest shingles: two sets within the limit share one of those, while the rarest shingles of such a
+  copy are its own edits.
+* A new region that still lies in several components after its first pivot is joined again without
+  it.  The members closest to the last first pivot are the next ones, and a member is compared with one
   only if their distances to that pivot, or the bounds known of them, may differ by no more than the
   limit (the window that the triangle inequality leaves).
 * Two more bounds keep pairs from being compared: the sizes of the sets, which are their distances to
@@ -42,6 +46,7 @@ from churnspark.sources.tables import read_table
 GROWTH = 1.4  # between the size classes; at least 1 / similarity
 SPARE = 4  # a set has a spare block for every so many shingles that may differ
 ROWS = 500  # whose shingles a task holds together
+ANY_SIZE = 1 << 62  # for members of regions that don't bound the other's size
 FIRST_PIVOTS, MORE_PIVOTS = 1, 32  # of a region, and times as many in every further round
 
 
@@ -207,6 +212,44 @@ def united(members: DataFrame) -> DataFrame:
             .select(*members.columns).dropDuplicates(["region", "node"]))
 
 
+def different(members: DataFrame, *order: str) -> DataFrame:
+    """The regions with several members; of those with the same members the first by ``order``."""
+    return (members.groupBy(*order).agg(F.count("*").alias("n"), F.min("node").alias("least"),
+                                        F.bit_xor(F.xxhash64("node")).alias("all"))
+            .where("n > 1").groupBy("n", "least", "all").agg(F.min(F.struct(*order)).alias("first")).select("first.region"))
+
+
+def rare_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """(region, node, most) for the rarest shingles of every set (node, own) that others hold too.
+
+    All sets are sorted alike, from the rarest shingle to the commonest.  If a shingle is the first that
+    two sets share, they share no more than either has from there on, so for each there is a largest
+    size of the other, ``most``, at which they can be within the limit.  Two such sets always meet in the
+    region of that shingle, where the larger size is within the ``most`` of the smaller set.
+    """
+    cells = sets.select("node", F.size("own").alias("size"), F.explode("own").alias("region"))
+    held = cells.groupBy("region").agg(F.count("*").alias("held")).where("held > 1")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("held"), F.desc("region")))
+    rare = reliable_checkpoint(
+        cells.join(held, "region").withColumn("most", F.floor(left * (100 + percent) / percent) - F.col("size"))
+        .where(f"100 * most >= {percent} * size").select("held", "region", "node", "size", "most"))
+    # of regions with the same members the rarest shingle leaves every member the largest bound
+    return reliable_checkpoint(rare.join(different(rare, "held", "region"), "region").select("region", "node", "most"))
+
+
+def ranked(members: DataFrame, one: DataFrame) -> DataFrame:
+    """node, rank (the lower, the more regions it is in), n_shingles and parity of all members."""
+    return members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
+        one.select("node", "n_shingles", "parity"), "node")
+
+
+def unfinished(members: DataFrame, count: int) -> DataFrame:
+    """The regions that lie in several components and had more than ``count`` possible pivots, so that pairs are left."""
+    return (members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"),
+                                          F.count_if(F.col("most") >= F.col("n_shingles")).alias("able"))
+            .where((F.col("a") != F.col("b")) & (F.col("n") > count + 1) & (F.col("able") > count)).select("region"))
+
+
 def bounded(pairs: DataFrame, one: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with low, the least distance that their parities allow, and maybe: whether they may link."""
     sizes = one.select("node", "n_shingles", "parity_long")
@@ -250,26 +293,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         *[F.first(c).alias(c) for c in ("n_shingles", "parity", "parity_long")]))
     members = reliable_checkpoint(members_of_regions(docs, size, percent))
     # close documents share many blocks: of the regions with the same members one is enough
-    different = (members.groupBy("region").agg(F.count("*").alias("n"), F.min("node").alias("least"),
-                                               F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
-                 .groupBy("n", "least", "all").agg(F.min("region").alias("region")).select("region"))
-    shared = members.groupBy("node").agg((-F.count("*")).cast("double").alias("rank")).join(
-        one.select("node", "n_shingles", "parity"), "node")
-    members = reliable_checkpoint(members.join(reliable_checkpoint(different), "region").join(shared, "node"))
+    shared = ranked(members, one)
+    members = reliable_checkpoint(members.join(reliable_checkpoint(different(members, "region")), "region").join(shared, "node"))
+    unknown = {"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double")}
     members = reliable_checkpoint(united(members).withColumns(
-        {"low": F.lit(None).cast("double"), "high": F.lit(None).cast("double"), "component": F.col("node")}))
+        {"most": F.lit(ANY_SIZE).cast("long"), "component": F.col("node"), **unknown}))
     merges = []  # of every round: the components that became part of another
-    window, count = 1 - percent / 100 + 1e-9, FIRST_PIVOTS
+    window, count, rare = 1 - percent / 100 + 1e-9, FIRST_PIVOTS, False
     while not members.isEmpty():
         place = F.row_number().over(Window.partitionBy("region").orderBy("rank", "node"))
-        pivots = members.withColumn("place", place).where(F.col("place") <= count).select(
+        # of two close sets the smaller one can be a pivot in the region of the first shingle that they share
+        pivots = members.where("most >= n_shingles").withColumn("place", place).where(F.col("place") <= count).select(
             "region", "place", F.col("node").alias("pivot"), F.col("low").alias("pivot_low"), F.col("high").alias("pivot_high"),
             F.col("component").alias("pivot_component"), F.col("n_shingles").alias("pivot_size"),
-            F.col("parity").alias("pivot_parity"))
+            F.col("most").alias("pivot_most"), F.col("parity").alias("pivot_parity"))
         near = F.coalesce((F.col("low") - F.col("pivot_high") <= window)
                           & (F.col("pivot_low") - F.col("high") <= window), F.lit(True))
         differ = F.greatest(bits_apart("parity", "pivot_parity"), F.abs(F.col("n_shingles") - F.col("pivot_size")))
-        maybe = differ * (100 + percent) <= (F.col("n_shingles") + F.col("pivot_size")) * (100 - percent)
+        maybe = ((differ * (100 + percent) <= (F.col("n_shingles") + F.col("pivot_size")) * (100 - percent))
+                 & (F.col("n_shingles") <= F.col("pivot_most")) & (F.col("pivot_size") <= F.col("most")))
         candidates = (
             members.join(pivots, "region").where((F.col("component") != F.col("pivot_component")) & near & maybe)
             .select(F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot"),
@@ -284,17 +326,24 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         if not links.isEmpty():
             merges.append(components(links))
             members = _renamed(members, merges[-1])
-        mixed = (members.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-                 .where((F.col("a") != F.col("b")) & (F.col("n") > count + 1)).select("region"))
+        mixed = members.join(unfinished(members, count), "region")
+        if not rare:
+            rare = True
+            left = reliable_checkpoint(mixed.select("node", "component").distinct())
+            wanted = reliable_checkpoint(one.select("key", "node").join(left.select("node"), "node"))
+            found = rare_regions(reliable_checkpoint(sets_of(docs, wanted, size)), percent)
+            members = reliable_checkpoint(found.join(ranked(found, one), "node").join(left, "node").withColumns(unknown))
+            members = reliable_checkpoint(members.join(unfinished(members, 0), "region"))
+            continue
         exact = 1 - F.col("shared") / F.col("total")
         far = measured.select(F.col("node").alias("a"), F.col("pivot").alias("b"), exact.alias("low"), exact.alias("high")).union(
             checked.where("not maybe").select("node", "pivot", "low", F.lit(1.0)))
-        rest = (members.drop("low", "high").join(mixed, "region")
+        rest = (mixed.drop("low", "high")
                 .join(pivots.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
                 .join(pivots.where("place = 1").select("region", "pivot"), "region"))
         members = reliable_checkpoint(
             rest.join(far, (F.greatest("node", "pivot") == F.col("a")) & (F.least("node", "pivot") == F.col("b")), "left")
-            .select("region", "node", "n_shingles", "parity", F.coalesce("low", F.lit(2.0)).alias("rank"), "low", "high", "component"))
+            .select("region", "node", "n_shingles", "parity", "most", F.coalesce("low", F.lit(2.0)).alias("rank"), "low", "high", "component"))
         count *= MORE_PIVOTS
     named = one.select("node", "doc_id", F.col("node").alias("component"))
     for merge in merges:

@@ -199,6 +199,25 @@ def test_regions_of_the_same_copies_become_one(spark):
     assert sorted(map(sorted, left.values())) == [list(range(20)), *unrelated.values()]
 
 
+def test_copies_beyond_the_limit_are_not_compared_with_each_other(spark):
+    dice, texts = random.Random(5), []
+    base = [f"w{dice.randrange(10**6)}" for _ in range(400)]
+    for copy in range(60):
+        edited = list(base)
+        for place in dice.sample(range(5, 395, 6), 12):
+            edited[place] = f"own{copy}_{place}"
+        texts += [" ".join(edited)] + ([" ".join(edited[:-6])] if copy % 10 == 0 else [])
+    own = [set(x.view(np.int64).tolist()) for _, x in similar.shingle_sets(pa.array(texts), 5)]
+    sets = spark.createDataFrame([(i, list(x)) for i, x in enumerate(own)], "node long, own array<long>")
+    regions = defaultdict(list)
+    for r in similar.rare_regions(sets, 80).collect():
+        regions[r.region].append((r.node, r.most))
+    met = {(a, b) for found in regions.values() for a, most in found for b, other in found
+           if a < b and len(own[a]) <= other and len(own[b]) <= most}
+    close = {(a, b) for b in range(len(own)) for a in range(b) if 100 * len(own[a] & own[b]) >= 80 * len(own[a] | own[b])}
+    assert len(close) == 6 and met == close
+
+
 def test_benchmark_items_are_found_where_edited(spark):
     dice = random.Random(5)
     words = lambda n: [f"v{dice.randrange(4000)}" for _ in range(n)]
